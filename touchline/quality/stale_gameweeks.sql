@@ -1,0 +1,35 @@
+WITH earlier AS (
+    SELECT * FROM usable WHERE landed_at < TIMESTAMPTZ '2023-02-01 00:00:00+00'
+    QUALIFY row_number() OVER (
+        PARTITION BY feed, season_id, gameweek, manager_id ORDER BY sequence DESC) = 1
+),
+changed AS (
+    SELECT n.feed, n.season_id, n.gameweek, n.manager_id, e.fetch_id IS NULL AS is_new
+    FROM current_responses n
+    LEFT JOIN earlier e ON e.feed = n.feed AND e.season_id = n.season_id
+        AND e.gameweek = n.gameweek AND e.manager_id IS NOT DISTINCT FROM n.manager_id
+    WHERE e.body IS DISTINCT FROM n.body
+),
+earlier_snapshot AS (
+    SELECT season_id, id, first_name, second_name, full_name, team_id, position, team_name
+    FROM player_versions LEFT JOIN team_versions USING (season_id, fetch_id, team_id)
+    WHERE fetch_id IN (SELECT fetch_id FROM earlier WHERE feed = 'bootstrap')
+),
+differences AS (
+    (FROM player_snapshot EXCEPT ALL FROM earlier_snapshot)
+    UNION ALL
+    (FROM earlier_snapshot EXCEPT ALL FROM player_snapshot)
+),
+flagged AS (
+    SELECT p.season_id, p.gameweek,
+           count(*) FILTER (feed = 'live' AND c.gameweek = p.gameweek AND c.is_new) > 0 AS is_new,
+           count(*) FILTER (feed = 'live' AND c.gameweek = p.gameweek) > 0 AS live_changed,
+           count(*) FILTER (manager_id = my_manager_id AND c.gameweek = p.gameweek) > 0 AS picks_changed,
+           count(*) FILTER (feed = 'fixtures' AND c.gameweek - p.gameweek BETWEEN 1 AND 5) > 0
+               AS fixtures_changed,
+           p.season_id IN (SELECT season_id FROM differences) AS players_changed
+    FROM played p LEFT JOIN seasons USING (season_id) LEFT JOIN changed c USING (season_id)
+    GROUP BY p.season_id, p.gameweek
+)
+SELECT * FROM flagged
+WHERE is_new OR live_changed OR picks_changed OR fixtures_changed OR players_changed
