@@ -53,7 +53,9 @@ def _solve_knapsack(key: tuple, candidates: pd.DataFrame) -> pd.DataFrame:
         best = worth[places]
 
     cost = int(best.argmax())
-    squads = [(*key, int(best[cost]), cost, _retrace(decisions, cost))] if best[cost] > -np.inf else []
+    squads = []
+    if np.isfinite(best[cost]):
+        squads.append((*key, int(best[cost]), cost, _retrace(decisions, cost)))
     return pd.DataFrame(squads, columns=["season_id", "points", "cost", "player_ids"])
 
 

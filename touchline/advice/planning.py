@@ -1,6 +1,6 @@
 """A plan of transfers, line-ups and captains for each manager's next five gameweeks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,15 @@ from touchline.advice.trading import Market, best_transfers
 from touchline.functions.arrays import id_text
 from touchline.functions.gameweeks import span
 from touchline.functions.values import metric_total, or_zero
-from touchline.game import GAMEWEEK_KEY, HORIZON, LAST_GAMEWEEK, LINE_KEY, PLAYER_KEY, SQUAD_KEY
+from touchline.game import (
+    GAMEWEEK_KEY,
+    HORIZON,
+    LAST_GAMEWEEK,
+    LINE_KEY,
+    PLAYER_KEY,
+    SQUAD_KEY,
+    SQUAD_SIZE,
+)
 from touchline.operators.lineups import with_best_eleven
 from touchline.operators.players import positioned_players
 from touchline.operators.schedule import matches_in, with_calendar
@@ -88,25 +96,28 @@ def _outlooks(players: DataFrame, live: DataFrame, squads: DataFrame) -> DataFra
 
 
 def _trade(squads: pd.DataFrame, players: pd.DataFrame) -> pd.DataFrame:
-    """Take a shard's squads through the coming gameweeks; one row per squad and `step`."""
+    """Take a shard's squads through the coming gameweeks; one row per squad and `step`.
+
+    An oversized squad is planned on its own, so that it doesn't widen everyone's arrays.
+    """
     market = Market.of(players, also_held=np.concatenate(squads["held"]))
-    places, bank = market.places_of(squads["held"]), np.zeros(len(squads), np.int64)
-    steps = []
+    batch = np.where(squads["held"].map(len) > SQUAD_SIZE, squads.index, -1)
+    rows = [row for _, alike in squads.groupby(batch) for row in _steps(alike, market)]
+    return pd.DataFrame(rows, columns=[*SQUAD_KEY, "step", "held", *_MOVE], dtype=object)
+
+
+def _steps(squads: pd.DataFrame, market: Market) -> Iterator[tuple]:
+    keys = squads[SQUAD_KEY].to_numpy().tolist()
+    places, bank = market.places_of(list(squads["held"])), np.zeros(len(keys), np.int64)
     for step in range(market.expected.shape[1]):
-        slot, bought, worthwhile = best_transfers(market, places, bank, step)
-        sold = places[np.arange(len(squads)), slot]
-        places[worthwhile, slot[worthwhile]] = bought[worthwhile]
-        bank = bank + np.where(worthwhile, market.cost[sold] - market.cost[bought], 0)
-        steps.append(
-            squads[SQUAD_KEY].assign(
-                step=step,
-                held=[market.ids[squad[squad != market.nobody]] for squad in places],
-                transfer_out=pd.arrays.IntegerArray(market.ids[sold], ~worthwhile),
-                transfer_in=pd.arrays.IntegerArray(market.ids[bought], ~worthwhile),
-                bank=bank,
-            )
-        )
-    return pd.concat(steps)
+        moves = zip(keys, *best_transfers(market, places, bank, step), strict=True)
+        for row, (key, slot, bought, worthwhile) in enumerate(moves):
+            squad, move = places[row], (None, None)
+            if worthwhile:
+                move = market.ids[[squad[slot], bought]].tolist()
+                bank[row] += market.cost[squad[slot]] - market.cost[bought]
+                squad[slot] = bought
+            yield *key, step, market.ids[squad[squad != market.nobody]], *move, int(bank[row])
 
 
 def _line_ups(steps: DataFrame, market: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from touchline.game import FEWEST_STARTERS, MOST_PER_TEAM, MOST_STARTERS, STARTE
 
 
 class Market(NamedTuple):
-    """A gameweek's players as parallel arrays. The last place is `nobody`, who pads short squads."""
+    """A gameweek's players as parallel arrays. The last one, `nobody`, pads short squads."""
 
     ids: np.ndarray
     position: np.ndarray
@@ -45,9 +45,9 @@ class Market(NamedTuple):
         """The place that stands for an empty slot."""
         return len(self.ids) - 1
 
-    def places_of(self, held: pd.Series) -> np.ndarray:
+    def places_of(self, held: list[np.ndarray]) -> np.ndarray:
         """Lists of ids as a matrix of places, with one row per squad."""
-        sizes = held.map(len).to_numpy()
+        sizes = np.array([len(ids) for ids in held])
         places = np.full((len(held), max(sizes.max(), STARTERS)), self.nobody)
         filled = np.arange(places.shape[1]) < sizes[:, None]
         places[filled] = np.searchsorted(self.ids[:-1], np.concatenate(held))
@@ -67,14 +67,14 @@ def best_transfers(
     allowed = _allowed_swaps(market, places, bank)[:, :, by_promise]
     offers = np.where(allowed.any(axis=2), by_promise[allowed.argmax(axis=2)], places)
 
+    squads, slots = places.shape
+    swapped = np.where(np.eye(slots, dtype=bool), offers[:, None], places[:, None])
+    swapped = swapped.reshape(squads * slots, slots)
     as_is = _line_up_points(market.position[places], expected[places])
-    gains = np.empty(places.shape)
-    for slot in range(places.shape[1]):
-        swapped = places.copy()
-        swapped[:, slot] = offers[:, slot]
-        gains[:, slot] = _line_up_points(market.position[swapped], expected[swapped]) - as_is
+    gains = _line_up_points(market.position[swapped], expected[swapped]).reshape(squads, slots)
+    gains -= as_is[:, None]
     best = gains.argmax(axis=1)
-    return best, offers[np.arange(len(places)), best], gains.max(axis=1) > 1e-9
+    return best, offers[np.arange(squads), best], gains.max(axis=1) > 1e-9
 
 
 def _allowed_swaps(market: Market, places: np.ndarray, bank: np.ndarray) -> np.ndarray:

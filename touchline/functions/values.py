@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain decimal notation. The limit on leading digits keeps the number finite as a double.
-_DECIMAL = r"[+-]?+(?:[0-9]{1,308}+(?:\.[0-9]*+)?+|\.[0-9]++)"
-_DECIMALS_AS_JSON = rf'^\[(?:(?:"(?:{_DECIMAL})?+"|null),?+)*+\]$'
+# Texts that are empty or in plain decimal notation, each ended by a semicolon. The limit on
+# leading digits keeps every number finite as a double.
+_DECIMALS = r"^(?:[+-]?+[0-9]{1,308}+(?:;|\.[0-9]*+;)|[+-]?+\.[0-9]++;|;)*+\z"
 
 _SECONDS_PER_DAY = 86_400
 _METRIC_SUM_DIGITS = 10
@@ -18,12 +18,13 @@ def full_name(first_name: Column | str, second_name: Column | str) -> Column:
     return F.concat(first_name, F.lit(" "), second_name)
 
 
-def all_decimal(texts: Column) -> Column:
-    """Whether every text of an array is null, empty or a decimal number.
+def all_decimal(*arrays: Column | str) -> Column:
+    """Whether every text in the arrays is null, empty or a decimal number.
 
-    One match over the serialized array is several times faster than one match per text.
+    One match over the joined texts is several times faster than one match per text.
     """
-    return F.to_json(texts).rlike(_DECIMALS_AS_JSON)
+    has_semicolon = F.concat_ws("", *arrays).contains(";")
+    return ~has_semicolon & F.concat_ws(";", *arrays, F.lit("")).rlike(_DECIMALS)
 
 
 def metric_numbers(texts: Column) -> Column:

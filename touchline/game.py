@@ -33,6 +33,7 @@ KEEPER, DEFENDER, MIDFIELDER, FORWARD = POSITIONS = (1, 2, 3, 4)
 SQUAD_PLACES = {KEEPER: 2, DEFENDER: 5, MIDFIELDER: 5, FORWARD: 3}
 FEWEST_STARTERS = {KEEPER: 1, DEFENDER: 3, MIDFIELDER: 2, FORWARD: 1}
 MOST_STARTERS = {KEEPER: 1, DEFENDER: 5, MIDFIELDER: 5, FORWARD: 3}
+SQUAD_SIZE = 15
 STARTERS = 11
 MOST_PER_TEAM = 3
 BUDGET = 1000

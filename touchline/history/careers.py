@@ -38,7 +38,7 @@ def team_at_the_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each stat line with the player's team when it was first recorded, beside the present one."""
     landing = Landing.of(spark, source)
     lists = packed("id", "total_points")
-    roster = F.struct(F.col("elements.id").alias("ids"), F.col("elements.team").alias("teams"))
+    roster = "named_struct('ids', elements.id, 'teams', elements.team) AS roster"
     gameweeks, rosters = checkpoint_all(
         landing.usable(LIVE)
         .groupBy(*GAMEWEEK_KEY)
@@ -47,7 +47,7 @@ def team_at_the_time(spark: SparkSession, source: Source) -> DataFrame:
             F.max_by(F.struct(*lists.values()), response_order()).alias("live"),
         )
         .select(*GAMEWEEK_KEY, "recorded_at", "live.*"),
-        landing.usable(BOOTSTRAP).select("season_id", "fetch_id", "fetched_at", roster.alias("roster")),
+        landing.usable(BOOTSTRAP).selectExpr("season_id", "fetch_id", "fetched_at", roster),
     )
     present = newest(rosters, ["season_id"]).selectExpr("season_id", "roster AS present")
     dated = _with_roster_then(gameweeks, rosters).join(present, "season_id", "left")

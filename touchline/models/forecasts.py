@@ -62,8 +62,8 @@ def forecast_appearances(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def _fit_and_predict(landing: Landing, label: Column, family: str) -> tuple[DataFrame, float]:
     """The held-out lines with `actual` and `prediction`, and the mean training label."""
-    examples = checkpoint(_with_features(landing).select(*LINE_KEY, label.alias("actual"), "inputs"))
-    examples = examples.withColumn("features", array_to_vector("inputs"))
+    examples = _with_features(landing).select(*LINE_KEY, label.alias("actual"), "inputs")
+    examples = checkpoint(examples).withColumn("features", array_to_vector("inputs"))
     is_early = F.col("gameweek") <= LAST_TRAINING_GAMEWEEK
     training, held_out = examples.where(is_early & F.isnotnull("actual")), examples.where(~is_early)
 

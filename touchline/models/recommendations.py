@@ -46,7 +46,7 @@ def recommend_players(
     model = copy_to_shards(co_holdings(early, shards), shards, ["season_id"])
     ranked = (
         by_manager_shard(early, shards)
-        .cogroup(model.select("season_id", "shard", "id_a", "id_b", "managers").groupBy("season_id", "shard"))
+        .cogroup(model.drop("together", "members", "shards").groupBy("season_id", "shard"))
         .applyInArrow(_rank_candidates, _SCHEMA)
     )
     judged = checkpoint(

@@ -29,7 +29,7 @@ def by_manager_shard(squads: DataFrame, shards: DataFrame) -> GroupedData:
 
 
 def co_holdings(squads: DataFrame, shards: DataFrame) -> DataFrame:
-    """Per season and players `id_a <= id_b`: squads holding them `together`, and their `managers`."""
+    """Per season and players `id_a <= id_b`: the squads and `managers` with both `together`."""
     return (
         by_manager_shard(squads.where(F.size("held") > 0), shards)
         .applyInArrow(_count_pairs, _PAIRS_SCHEMA)

@@ -21,8 +21,8 @@ def band_buckets(tokens: Column | str) -> Column:
 
 def _buckets(token_hashes: pd.Series) -> pd.Series:
     """Multiplying by an odd number permutes 64-bit integers; each multiplier is one ordering."""
-    random = np.random.default_rng(_SEED)
-    multipliers, mixers = random.integers(2**64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
+    shape = (2, BANDS * HASHES_PER_BAND)
+    multipliers, mixers = np.random.default_rng(_SEED).integers(0, 2**64, shape, np.uint64) | 1
 
     def buckets(hashes: np.ndarray) -> np.ndarray:
         signature = np.multiply.outer(hashes.view(np.uint64), multipliers).min(axis=0)

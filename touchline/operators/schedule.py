@@ -7,6 +7,7 @@ and a team with two (a double) lists both opponents in one slot.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import lookup
 from touchline.functions.gameweeks import each_gameweek, span
 from touchline.game import HORIZON, LAST_GAMEWEEK, TEAM_GAMEWEEK_KEY, TEAM_KEY
 
@@ -59,7 +60,8 @@ def opponent_lists(named_sides: DataFrame) -> DataFrame:
 
     The list is null if any opponent has no name, because a shorter list would hide a match.
     """
-    by_event = named_sides.groupBy("season_id", "event", "team_id")
+    # Partitioning by team serves this grouping and the one in `ticker` with a single shuffle.
+    by_event = named_sides.repartition(*TEAM_KEY).groupBy("season_id", "event", "team_id")
     return by_event.agg(_whole_list("team_to_play").alias("team_to_play"))
 
 
@@ -81,13 +83,25 @@ def at_offset(offset: int) -> Column:
 
 
 def ticker(lists: DataFrame) -> DataFrame:
-    """Per gameweek and team with a match ahead: the five lists, and whether they are `complete`."""
+    """Per gameweek and team with a match ahead: the five lists, and whether they are `complete`.
+
+    A team's events are gathered into one row first, so no list is shuffled five times.
+    """
+    schedule = F.collect_list(F.struct("event", "team_to_play")).alias("schedule")
+    unnamed = F.collect_list(F.when(F.isnull("team_to_play"), F.col("event"))).alias("unnamed")
+    teams = lists.groupBy(*TEAM_KEY).agg(schedule, unnamed)
+    gameweek = F.col("gameweek")
+    ahead = span(gameweek + 1, gameweek + HORIZON)
     slots = [
-        F.max(F.when(at_offset(offset), F.col("team_to_play"))).alias(column)
+        lookup("events", "schedule", gameweek + offset)["team_to_play"].alias(column)
         for offset, column in enumerate(OPPONENT_COLUMNS, start=1)
     ]
-    complete = F.bool_and(F.isnotnull("team_to_play")).alias("complete")
-    return look_ahead(lists).groupBy(*TEAM_GAMEWEEK_KEY).agg(*slots, complete)
+    return (
+        teams.withColumn("events", F.col("schedule.event"))
+        .withColumn("gameweek", each_gameweek())
+        .where(F.arrays_overlap(ahead, "events"))
+        .select(*TEAM_GAMEWEEK_KEY, *slots, (~F.arrays_overlap(ahead, "unnamed")).alias("complete"))
+    )
 
 
 def match_counts(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
@@ -110,7 +124,7 @@ def match_counts(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def with_calendar(players: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Add each player's `calendar`: their team's match counts in all gameweeks, for `matches_in`."""
+    """Add each player's `calendar` for `matches_in`: their team's match count per gameweek."""
     teams = players.select(*TEAM_KEY).dropna().distinct().withColumn("gameweek", each_gameweek())
     calendar = F.sort_array(F.collect_list(F.struct("gameweek", "matches", "home_matches")))
     calendars = match_counts(fixtures, teams).groupBy(*TEAM_KEY).agg(calendar.alias("calendar"))

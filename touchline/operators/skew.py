@@ -42,6 +42,8 @@ def deal_to_shards(
 
 def copy_to_shards(rows: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Repeat each row once for every `shard` of its group."""
+    # Fresh aliases let Spark cogroup these rows with rows that were dealt by the same counts.
+    counts = counts.toDF(*counts.columns)
     shard = F.explode(span(0, F.col("shards") - 1))
     return splittable_join(rows, counts, group).withColumn("shard", shard)
 

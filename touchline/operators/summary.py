@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.game import GAMEWEEK_KEY, LINE_KEY, PLAYER_KEY, TEAM_GAMEWEEK_KEY
 from touchline.operators.players import team_entries
-from touchline.operators.schedule import (
-    all_team_names,
-    look_ahead,
-    match_sides,
-    name_opponents,
-    opponent_lists,
-    ticker,
-)
+from touchline.operators.schedule import all_team_names, match_sides, name_opponents, opponent_lists
 from touchline.operators.squads import ROLE_COLUMNS
 
 WRITTEN = "written"
@@ -29,22 +22,18 @@ def summary_opponents(fixtures: DataFrame, bootstrap: DataFrame) -> DataFrame:
     return opponent_lists(name_opponents(match_sides(fixtures), teams))
 
 
-def with_status(gameweeks: DataFrame, bootstrap: DataFrame, opponents: DataFrame) -> DataFrame:
+def with_status(gameweeks: DataFrame, bootstrap: DataFrame, ticker: DataFrame) -> DataFrame:
     """Add `status`: whether a gameweek's summary is `written`, or why it must be refused."""
     described = bootstrap.select("season_id", F.lit(True).alias("described"))
-    unnamed_ahead = (
-        look_ahead(opponents.where(F.isnull("team_to_play")))
-        .select(*GAMEWEEK_KEY, F.lit(True).alias("unnamed_ahead"))
-        .distinct()
-    )
+    incomplete = ticker.where("NOT complete").select(*GAMEWEEK_KEY, "complete").distinct()
     status = (
         F.when(F.isnull("described"), "no_bootstrap")
-        .when(F.col("unnamed_ahead"), "unknown_opponent")
+        .when(~F.col("complete"), "unknown_opponent")
         .otherwise(WRITTEN)
     )
     return (
         gameweeks.join(described, "season_id", "left")
-        .join(unnamed_ahead, GAMEWEEK_KEY, "left")
+        .join(incomplete, GAMEWEEK_KEY, "left")
         .select(*gameweeks.columns, status.alias("status"))
     )
 
@@ -61,6 +50,6 @@ def with_roles(rows: DataFrame, my_picks: DataFrame | None) -> DataFrame:
     return rows.join(my_picks.select(*LINE_KEY, *ROLE_COLUMNS), LINE_KEY, "left")
 
 
-def with_opponents(rows: DataFrame, opponents: DataFrame) -> DataFrame:
+def with_opponents(rows: DataFrame, ticker: DataFrame) -> DataFrame:
     """Add the opponents of each row's team in the next five gameweeks, in a single join."""
-    return rows.join(ticker(opponents).drop("complete"), TEAM_GAMEWEEK_KEY, "left")
+    return rows.join(ticker.drop("complete"), TEAM_GAMEWEEK_KEY, "left")

@@ -24,7 +24,7 @@ def compact(landing: Landing, target: str) -> DataFrame:
 
 
 def _compact_feed(landing: Landing, feed: Feed, target: str) -> DataFrame:
-    """Judge each body once, keeping only verdicts; then copy the winners without parsing."""
+    """Parse each body once, keeping only verdicts; then copy the winners without parsing."""
     verdicts = checkpoint(
         landing.decoded(feed)
         .groupBy(*feed.request, "fetch_id", "fetched_at", "fault")

@@ -10,6 +10,7 @@ from touchline.plans.intake import take_in
 from touchline.plans.publish import publish
 from touchline.plans.snapshot import refresh_players
 from touchline.plans.summary import inputs_around, store_summary
+from touchline.session import run_together
 from touchline.sources.feeds import LIVE, OPEN_LIVE
 from touchline.sources.landing import Landing
 from touchline.storage.scratch import checkpoint
@@ -22,8 +23,11 @@ def update_latest(landing: Landing, warehouse: Warehouse) -> DataFrame:
     The rows carry `stored_gameweeks`, the number of gameweeks now published for the season. If
     the latest gameweek is refused, no earlier one stands in.
     """
-    refresh_players(landing, warehouse)
-    latest = _latest_live(landing, warehouse)
+    _, latest = run_together(
+        warehouse.spark,
+        lambda: refresh_players(landing, warehouse),
+        lambda: _latest_live(landing, warehouse),
+    )
     store_summary(inputs_around(latest, landing, warehouse), warehouse)
     publish(warehouse)
 

@@ -14,9 +14,8 @@ from touchline.storage.warehouse import Warehouse
 
 def set_aside(screened: dict[Feed, DataFrame], warehouse: Warehouse) -> None:
     """Store broken responses with their bodies. One that is already there gets no second copy."""
-    faulty = union_by_name(
-        faulty_rows(rows, feed, "fetched_at", "landed_at", "body") for feed, rows in screened.items()
-    )
+    delivery = ("fetched_at", "landed_at", "body")
+    faulty = union_by_name(faulty_rows(rows, feed, *delivery) for feed, rows in screened.items())
     warehouse.quarantine.replace(faulty, keys=faulty)
 
 

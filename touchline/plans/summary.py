@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import span
 from touchline.game import GAMEWEEK_KEY, HORIZON, LINE_KEY, STATS
+from touchline.operators.schedule import ticker
 from touchline.operators.skew import splittable_join
 from touchline.operators.squads import pick_rows
 from touchline.operators.stats import stat_entries
@@ -25,6 +26,7 @@ from touchline.operators.summary import (
 )
 from touchline.plans.intake import take_in
 from touchline.plans.snapshot import store_players
+from touchline.session import run_together
 from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, OPEN_LIVE, PICKS
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
@@ -63,38 +65,62 @@ def inputs_around(live: DataFrame, landing: Landing, warehouse: Warehouse) -> Su
 
 def store_summary(inputs: SummaryInputs, warehouse: Warehouse) -> None:
     """Replace the stored gameweeks of `inputs.live` in one write, using the stored snapshot."""
-    rows, gameweeks = _described_entries(inputs, warehouse, [*STATS, "other_stats"])
-    rows = rows.withColumn("other_stats", F.coalesce("other_stats", F.create_map()))
-    warehouse.summary.replace(with_roles(rows, pick_rows(inputs.picks)), gameweeks)
+    _write_summary(inputs, _clear_for_writing(inputs, warehouse), warehouse)
+
+
+def store_players_and_summary(inputs: SummaryInputs, warehouse: Warehouse) -> None:
+    """Like `store_summary`, but refresh the snapshot of the inputs' seasons first."""
+    _write_summary(inputs, _clear_beside_snapshot(inputs, warehouse), warehouse)
 
 
 def rebuild_summary(landing: Landing, warehouse: Warehouse) -> None:
     """Refresh the player snapshot, then every played gameweek of `landing`."""
-    inputs = summary_inputs(landing, warehouse)
-    store_players(inputs.bootstrap, warehouse)
-    store_summary(inputs, warehouse)
+    store_players_and_summary(summary_inputs(landing, warehouse), warehouse)
 
 
 def rebuild_manager_summary(landing: Landing, warehouse: Warehouse) -> None:
     """Like `rebuild_summary`, but store the picked rows of every manager instead."""
     inputs = SummaryInputs(*take_in(landing, warehouse, LIVE, BOOTSTRAP, FIXTURES, PICKS))
-    store_players(inputs.bootstrap, warehouse)
-    entries, gameweeks = _described_entries(inputs, warehouse, ["minutes", "total_points"])
+    cleared = _clear_beside_snapshot(inputs, warehouse)
+    entries = _described_entries(inputs.live, ["minutes", "total_points"], cleared, warehouse)
     picked = splittable_join(pick_rows(inputs.picks).drop("seq"), entries, LINE_KEY)
-    warehouse.manager_summary.replace(picked, gameweeks)
+    warehouse.manager_summary.replace(picked, cleared.gameweeks)
 
 
-def _described_entries(
-    inputs: SummaryInputs, warehouse: Warehouse, stats: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The entries that may be written, with player and opponents, and their gameweeks."""
-    opponents = checkpoint(summary_opponents(inputs.fixtures, inputs.bootstrap))
-    played = inputs.live.select(*GAMEWEEK_KEY)
-    statuses = checkpoint(with_status(played, inputs.bootstrap, opponents))
+class _Cleared(NamedTuple):
+    gameweeks: DataFrame
+    ticker: DataFrame
+
+
+def _clear_for_writing(inputs: SummaryInputs, warehouse: Warehouse) -> _Cleared:
+    """Work out the coming opponents and the gameweeks that may be written; report the others."""
+    ahead = checkpoint(ticker(summary_opponents(inputs.fixtures, inputs.bootstrap)))
+    statuses = checkpoint(with_status(inputs.live.select(*GAMEWEEK_KEY), inputs.bootstrap, ahead))
     warehouse.report(REFUSED_GAMEWEEKS, statuses.where(F.col("status") != WRITTEN))
-    accepted = statuses.where(F.col("status") == WRITTEN).drop("status")
-    entries = stat_entries(inputs.live.join(accepted, GAMEWEEK_KEY, "semi"), stats)
-    return with_opponents(with_players(entries, warehouse.player_info.read()), opponents), accepted
+    return _Cleared(statuses.where(F.col("status") == WRITTEN).drop("status"), ahead)
+
+
+def _clear_beside_snapshot(inputs: SummaryInputs, warehouse: Warehouse) -> _Cleared:
+    _, cleared = run_together(
+        warehouse.spark,
+        lambda: store_players(inputs.bootstrap, warehouse),
+        lambda: _clear_for_writing(inputs, warehouse),
+    )
+    return cleared
+
+
+def _write_summary(inputs: SummaryInputs, cleared: _Cleared, warehouse: Warehouse) -> None:
+    rows = _described_entries(inputs.live, [*STATS, "other_stats"], cleared, warehouse)
+    rows = rows.withColumn("other_stats", F.coalesce("other_stats", F.create_map()))
+    warehouse.summary.replace(with_roles(rows, pick_rows(inputs.picks)), cleared.gameweeks)
+
+
+def _described_entries(
+    live: DataFrame, stats: list[str], cleared: _Cleared, warehouse: Warehouse
+) -> DataFrame:
+    entries = stat_entries(live.join(cleared.gameweeks, GAMEWEEK_KEY, "semi"), stats)
+    players = warehouse.player_info.read_near(cleared.gameweeks)
+    return with_opponents(with_players(entries, players), cleared.ticker)
 
 
 def stored_summary(warehouse: Warehouse) -> DataFrame:

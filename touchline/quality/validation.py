@@ -11,7 +11,7 @@ from touchline.operators.entries import first_entries, unpack
 from touchline.operators.players import known_players, player_entries, team_entries
 from touchline.operators.ranking import top_per_group
 from touchline.operators.responses import current, response_order
-from touchline.operators.schedule import match_sides
+from touchline.operators.schedule import match_sides, ticker
 from touchline.operators.squads import pick_entries, valid_squads
 from touchline.operators.stats import stat_entries
 from touchline.operators.summary import summary_opponents, with_status
@@ -25,7 +25,7 @@ def gameweek_run_status(spark: SparkSession, source: Source) -> DataFrame:
     """For every season and gameweek: is its summary written, skipped or refused, and why."""
     landing = Landing.of(spark, source)
     bootstrap = checkpoint(landing.current(BOOTSTRAP).select("season_id", "teams"))
-    opponents = summary_opponents(landing.current(FIXTURES), bootstrap)
+    opponents = ticker(summary_opponents(landing.current(FIXTURES), bootstrap))
     calendar = landing.table("seasons").select("season_id", each_gameweek().alias("gameweek"))
 
     line_count = F.size(distinct_ids("id_list")).cast("bigint")

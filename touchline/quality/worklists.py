@@ -76,11 +76,11 @@ def stale_gameweeks(
     """The played gameweeks whose inputs changed since `last_run`, and which inputs did."""
     landing = Landing.of(spark, source).only_my_picks()
     live, picks, fixtures = (_changes(landing, feed, last_run) for feed in (LIVE, PICKS, FIXTURES))
-    fixtures_ahead = look_ahead(fixtures.where("fixtures_changed"))
+    ahead = look_ahead(fixtures.where("fixtures_changed"))
     flags = ["is_new", "live_changed", "picks_changed", "fixtures_changed", "players_changed"]
     return (
         live.join(picks.select(*GAMEWEEK_KEY, "picks_changed"), GAMEWEEK_KEY, "left")
-        .join(fixtures_ahead.select(*GAMEWEEK_KEY, "fixtures_changed").distinct(), GAMEWEEK_KEY, "left")
+        .join(ahead.select(*GAMEWEEK_KEY, "fixtures_changed").distinct(), GAMEWEEK_KEY, "left")
         .join(_changed_snapshots(landing, last_run), "season_id", "left")
         .fillna(False, flags)
         .where(F.greatest(*flags))

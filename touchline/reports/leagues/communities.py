@@ -24,8 +24,9 @@ def mini_league_communities(spark: SparkSession, source: Source) -> DataFrame:
         F.min("anchor").alias("home"),
         F.count_if(F.col("anchor") == F.col("manager_id")).alias("leagues_anchored"),
     )
-    links = splittable_join(anchored, managers, ["manager_id"]).selectExpr("home AS a", "anchor AS b")
-    labelled = checkpoint(with_component(managers, "home", links))
+    links = splittable_join(anchored, managers, ["manager_id"])
+    edges = links.selectExpr("home AS a", "anchor AS b")
+    labelled = checkpoint(with_component(managers, "home", edges))
     communities = labelled.groupBy("component").agg(
         F.min("manager_id").alias("community_id"),
         F.count("*").alias("managers"),

@@ -17,7 +17,8 @@ from touchline.storage.scratch import checkpoint
 
 def memberships(landing: Landing) -> DataFrame:
     """Each league's distinct managers."""
-    return landing.table("mini_league_members").select(*LEAGUE_KEY, "manager_id").dropna().distinct()
+    listed = landing.table("mini_league_members")
+    return listed.select(*LEAGUE_KEY, "manager_id").dropna().distinct()
 
 
 def mini_league_standings(spark: SparkSession, source: Source) -> DataFrame:

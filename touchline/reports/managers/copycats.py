@@ -76,7 +76,8 @@ def _sharing_a_bucket(distinct: DataFrame, tile_size: int) -> DataFrame:
 
 def _verified(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
     for side in "ab":
-        candidates = splittable_join(candidates, _side(distinct, side, "record"), [f"digest_{side}"])
+        records = _side(distinct, side, "record")
+        candidates = splittable_join(candidates, records, [f"digest_{side}"])
     in_either = F.size("record_a") + F.size("record_b") - F.col("shared")
     return (
         candidates.withColumn("shared", F.size(F.array_intersect("record_a", "record_b")))

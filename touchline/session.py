@@ -19,6 +19,11 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # Responses cross shuffles packed in arrays and grow again afterwards.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Each batch of a stream repeats the same plans; these let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Listing a season block's 38 gameweek folders is not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "40",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

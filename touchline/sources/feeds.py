@@ -117,11 +117,11 @@ class LiveFeed(Feed):
     )
 
     def _fault(self) -> Column:
-        metrics = F.concat(*(f"document.elements.stats.{metric}" for metric in METRICS))
+        metrics = (f"document.elements.stats.{metric}" for metric in METRICS)
         return (
             F.when(F.isnull("document.elements"), WRONG_SHAPE)
             .when(F.size("document.elements") == 0, UNPLAYED)
-            .when(~all_decimal(metrics), BAD_METRIC)
+            .when(~all_decimal(*metrics), BAD_METRIC)
         )
 
     def _contents(self) -> dict[str, Column]:
@@ -163,13 +163,30 @@ class PicksFeed(Feed):
         element: bigint, position: int, multiplier: int,
         is_captain: boolean, is_vice_captain: boolean>>>"""
 
+    # A null value is allowed and an absent key is not. A struct reads both as null, so the few
+    # bodies that have a null are read again as maps.
+    _VERDICT = f"""CASE
+        WHEN document.picks IS NULL THEN 'no_picks'
+        WHEN size(document.picks) = 0 THEN 'empty'
+        WHEN exists(document.picks, p -> p.is_captain IS NULL OR p.is_vice_captain IS NULL)
+            THEN 'bad_pick'
+        WHEN NOT exists(
+            document.picks, p -> p.element IS NULL OR p.position IS NULL OR p.multiplier IS NULL)
+            THEN '{SQUAD_OK}'
+        WHEN forall(
+            from_json(body, 'picks array<map<string, string>>').picks,
+            p -> size(array_except(array('element', 'position', 'multiplier'), map_keys(p))) = 0)
+            THEN '{SQUAD_OK}'
+        ELSE 'bad_pick'
+    END"""
+
     def _fault(self) -> Column:
         return F.lit(None).cast("string")
 
     def _contents(self) -> dict[str, Column]:
         picks = F.col("document.picks")
         return {
-            "verdict": self._verdict(picks),
+            "verdict": F.expr(self._VERDICT),
             "id_list": picks["element"],
             "my_team_position_list": picks["position"],
             "multiplier_list": picks["multiplier"],
@@ -177,32 +194,6 @@ class PicksFeed(Feed):
             "is_vice_captain_list": flag_numbers(picks["is_vice_captain"]),
         }
 
-    @staticmethod
-    def _verdict(picks: Column) -> Column:
-        def lacks_flag(pick: Column) -> Column:
-            return pick["is_captain"].isNull() | pick["is_vice_captain"].isNull()
-
-        def lacks_value(pick: Column) -> Column:
-            return (
-                pick["element"].isNull() | pick["position"].isNull() | pick["multiplier"].isNull()
-            )
-
-        def lacks_key(pick: Column) -> Column:
-            required = F.lit(["element", "position", "multiplier"])
-            return F.size(F.array_except(required, F.map_keys(pick))) > 0
-
-        # A null value is allowed and an absent key is not. A struct reads both as null, so the
-        # few bodies with a null are read again as maps.
-        as_maps = F.from_json("body", "picks array<map<string, string>>")["picks"]
-        return (
-            F.when(picks.isNull(), "no_picks")
-            .when(F.size(picks) == 0, "empty")
-            .when(F.exists(picks, lacks_flag), "bad_pick")
-            .when(~F.exists(picks, lacks_value), SQUAD_OK)
-            .when(F.exists(as_maps, lacks_key), "bad_pick")
-            .otherwise(SQUAD_OK)
-        )
-
 
 def sent_stats() -> Column:
     """Per entry of a live `body`, its whole stats object as a map from key to text."""

@@ -31,7 +31,7 @@ def read_drifted(spark: SparkSession, folder: str, declared: str) -> DataFrame:
     parts = []
     for paths in _files_by_schema(spark, folder):
         part = spark.read.option("recursiveFileLookup", True).parquet(*paths)
-        parts.append(part.select(*(_conform(field, types.get(field.name)) for field in part.schema)))
+        parts.append(part.select([_conform(field, types.get(field.name)) for field in part.schema]))
     if not parts:
         raise FileNotFoundError(f"no Parquet files below {folder}")
     rows = union_by_name(parts)

@@ -36,10 +36,10 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
     seasons_per_folder: int = SEASONS_PER_FOLDER
 
-    @cached_property
+    @property
     def columns(self) -> list[str]:
         """The table's columns, in order."""
-        return StructType.fromDDL(self.schema).names
+        return self._fields.names
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -64,6 +64,8 @@ class KeyedTable:
 
         `keys` must cover `rows` and be cheap to read twice. A key without rows is deleted.
         """
+        casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields)
+        rows = rows.selectExpr(*casts)
         self.finish_pending()
         if not self.exists():
             self._overwrite_folders(rows)
@@ -76,7 +78,7 @@ class KeyedTable:
             self._overwrite_folders(rows)
             return
         neighbours = stored.join(keys.select(*self.key), list(self.key), "anti")
-        self._write_pending(neighbours.unionByName(rows.select(*self.columns)), touched)
+        self._write_pending(neighbours.unionByName(rows), touched)
         self.finish_pending()
 
     def finish_pending(self) -> None:
@@ -94,6 +96,10 @@ class KeyedTable:
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         write_note(self.spark, self._pending_note, "")
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def _pending_rows(self) -> str:
         return f"{self.path}/_pending/rows"
@@ -138,9 +144,8 @@ class KeyedTable:
 
     def _overwrite_folders(self, rows: DataFrame) -> None:
         """Rebalancing gives a small folder one file and spreads a large one over many tasks."""
-        typed = rows.to(StructType.fromDDL(self.schema))
         (
-            self._with_block(typed)
+            self._with_block(rows)
             .hint("rebalance", *self._folder_columns)
             .sortWithinPartitions(*dict.fromkeys([*self._folder_columns, *self.key]))
             .write.mode("overwrite")

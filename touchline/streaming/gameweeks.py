@@ -8,8 +8,7 @@ from touchline.operators.responses import current_and_unusable, usable
 from touchline.operators.stats import player_lines
 from touchline.plans.intake import take_in
 from touchline.plans.quarantine import set_aside
-from touchline.plans.snapshot import store_players
-from touchline.plans.summary import inputs_around, store_summary
+from touchline.plans.summary import inputs_around, store_players_and_summary
 from touchline.session import run_together
 from touchline.sources.feeds import LIVE, OPEN_LIVE
 from touchline.sources.landing import Landing, Source
@@ -62,8 +61,7 @@ def follow_summary(inbox: Inbox, other_tables: Source, warehouse: Warehouse) ->
         (arrived,) = take_in(as_landing(spark, {LIVE: batch}), warehouse, OPEN_LIVE)
         live = newer_than_applied(arrived, applied)
         inputs = inputs_around(live, Landing.of(spark, other_tables), warehouse)
-        store_players(inputs.bootstrap, warehouse)
-        store_summary(inputs, warehouse)
+        store_players_and_summary(inputs, warehouse)
         applied.replace(live, keys=live)
 
     progress = progress_folder(warehouse, "summary")

@@ -24,7 +24,9 @@ _SCHEMA = (
 def stored_health(warehouse: Warehouse) -> DataFrame:
     """Per feed and UTC day of fetching, the responses counted so far."""
     spark, path = warehouse.spark, _health_path(warehouse)
-    return spark.read.schema(_SCHEMA).parquet(path) if exists(spark, path) else no_rows(spark, _SCHEMA)
+    if not exists(spark, path):
+        return no_rows(spark, _SCHEMA)
+    return spark.read.schema(_SCHEMA).parquet(path)
 
 
 def follow_health(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:

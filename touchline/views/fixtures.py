@@ -70,5 +70,5 @@ def join_upcoming(spark: SparkSession, source: Source) -> DataFrame:
     landing = Landing.of(spark, source)
     bootstrap = checkpoint(landing.current(BOOTSTRAP))
     entries = with_players(stat_entries(landing.current(LIVE), []), player_dimension(bootstrap))
-    opponents = summary_opponents(landing.current(FIXTURES), bootstrap)
+    opponents = ticker(summary_opponents(landing.current(FIXTURES), bootstrap))
     return with_opponents(entries.select(*LINE_KEY, "team_id"), opponents)
