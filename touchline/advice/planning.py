@@ -100,15 +100,16 @@ def _trade(squads: pd.DataFrame, players: pd.DataFrame) -> pd.DataFrame:
 
     An oversized squad is planned on its own, so that it doesn't widen everyone's arrays.
     """
-    market = Market.of(players, also_held=np.concatenate(squads["held"]))
     batch = np.where(squads["held"].map(len) > SQUAD_SIZE, squads.index, -1)
-    rows = [row for _, alike in squads.groupby(batch) for row in _steps(alike, market)]
+    rows = [row for _, alike in squads.groupby(batch) for row in _steps(alike, players)]
     return pd.DataFrame(rows, columns=[*SQUAD_KEY, "step", "held", *_MOVE], dtype=object)
 
 
-def _steps(squads: pd.DataFrame, market: Market) -> Iterator[tuple]:
+def _steps(squads: pd.DataFrame, players: pd.DataFrame) -> Iterator[tuple]:
+    held = list(squads["held"])
+    market = Market.of(players, also_held=np.concatenate(held))
     keys = squads[SQUAD_KEY].to_numpy().tolist()
-    places, bank = market.places_of(list(squads["held"])), np.zeros(len(keys), np.int64)
+    places, bank = market.places_of(held), np.zeros(len(keys), np.int64)
     for step in range(market.expected.shape[1]):
         moves = zip(keys, *best_transfers(market, places, bank, step), strict=True)
         for row, (key, slot, bought, worthwhile) in enumerate(moves):

@@ -35,14 +35,15 @@ def is_json(text: Column) -> Column:
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add `document` (null unless `text` is one value that fits `schema`) and `is_json`.
 
-    The parse sits in a generator because Spark copies a projected expression into every filter
-    that uses it, which would parse each text several times. Only texts that do not fit the
-    schema are scanned again, to tell foreign JSON from broken JSON.
+    The parsed value passes through a generator, because Spark copies a projected expression into
+    every filter that uses it, which would parse each text several times. Only texts that do not
+    fit the schema are scanned again, to tell foreign JSON from broken JSON.
     """
     wrapped = _parse_wrapped(text, _AS_ITEM, f"items array<{schema}>")
     fits = F.expr("wrapped.closed AND wrapped.corrupt IS NULL AND size(wrapped.items) = 1")
     return (
-        rows.withColumn("wrapped", F.explode(F.array(wrapped)))
+        rows.withColumn("wrapped", wrapped)
+        .withColumn("wrapped", F.explode(F.array("wrapped")))
         .withColumns(
             {
                 "document": F.when(fits, F.get("wrapped.items", 0)),

@@ -55,9 +55,10 @@ def tiled_join(
 
     Adaptive execution only weighs a join's input, so it can't see a key whose output explodes.
     """
-    counts = shard_counts(left, keys, tile_size).drop("members")
-    tile = [*keys, "shard"]
+    counts = shard_counts(left, keys, tile_size)
+    tile = F.struct(*keys, "shard").alias("tile")
+    dealt = deal_to_shards(left, counts, keys, member).select(*left.columns, tile)
+    copied = copy_to_shards(right, counts, keys).select(*right.drop(*keys).columns, tile)
+    # A fixed number of partitions and a merge join keep Spark from packing the tiles together.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = deal_to_shards(left, counts, keys, member).drop("shards").repartition(tasks, *tile)
-    copied = copy_to_shards(right, counts, keys).drop("shards")
-    return dealt.join(copied.hint("merge"), tile).drop("shard")
+    return dealt.repartition(tasks, "tile").join(copied.hint("merge"), "tile").drop("tile")
