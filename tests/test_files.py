@@ -35,6 +35,7 @@ def test_the_summary_from_one_file_per_response(league, warehouse, tmp_path):
         "live/season_id=1/gameweek=2/b.json": numbers({1: 0}),
         "live/season_id=1/gameweek=2/a.json": numbers({1: 3}),
         "live/season_id=1/gameweek=3/response.json": {"detail": "busy"},
+        "live/season_id=1/gameweek=gw4/response.json": numbers({1: 0}),
         "live/bundles/damaged.json": "no envelope",
     }
     for modified, (name, body) in enumerate(files.items(), start=1):
@@ -51,6 +52,7 @@ def test_the_summary_from_one_file_per_response(league, warehouse, tmp_path):
         (2, 3, "Åsa", None, None),
     ]
     assert values(warehouse.read_report(REJECTED_RESPONSES), "gameweek", "reason") == [
+        (None, "not_json"),
         (None, "not_json"),
         (3, "wrong_shape"),
     ]

@@ -1,14 +1,11 @@
-"""Players worth bringing in.
-
-Where players are gathered into one array, they are those of one position in one bootstrap
-response, so the array is smaller than a row that was already read.
-"""
+"""Players worth bringing in."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.values import or_zero
 from touchline.game import GAMEWEEK_KEY, LINE_KEY, PLAYER_KEY, SQUAD_KEY, TEAM_GAMEWEEK_KEY
+from touchline.operators.neighbours import nearest_peers
 from touchline.operators.players import known_players, positioned_players
 from touchline.operators.ranking import top_per_group
 from touchline.operators.schedule import look_ahead, match_sides
@@ -76,7 +73,10 @@ def _market(landing: Landing, live: DataFrame, squads: DataFrame) -> DataFrame:
 
 
 def _shortlists(market: DataFrame) -> DataFrame:
-    """For each player with a `depth`, as `out`, that many of their best replacements."""
+    """For each player with a `depth`, as `out`, that many of their best replacements.
+
+    The offers gathered in one row are the players of one position in a single response.
+    """
     offer = F.struct("form", "matches_ahead", F.negative("id"), "id", "now_cost", "depth")
     best_first = F.sort_array(F.collect_list(offer), asc=False).alias("offers")
 
@@ -98,21 +98,7 @@ def similar_players(spark: SparkSession, source: Source) -> DataFrame:
     profiles = style_profiles(landing.current(LIVE)).join(
         positioned_players(landing.current(BOOTSTRAP)), PLAYER_KEY
     )
-
-    def measured(peer: Column) -> Column:
-        gaps = [peer[rate] - F.col("player")[rate] for rate in STYLE_RATES]
-        distance = F.sqrt(sum(gap * gap for gap in gaps))
-        return F.struct(distance.alias("distance"), peer["id"].alias("similar_id"))
-
-    others = F.filter("peers", lambda peer: peer["id"] != F.col("player.id"))
-    nearest = F.slice(F.sort_array(F.transform(others, measured)), 1, NEIGHBOURS)
-    return (
-        profiles.groupBy("season_id", "position")
-        .agg(F.collect_list(F.struct("id", *STYLE_RATES)).alias("peers"))
-        .withColumn("player", F.explode("peers"))
-        .select("season_id", "player.id", F.posexplode(nearest).alias("seq", "peer"))
-        .selectExpr(*PLAYER_KEY, "seq + 1 AS place", "peer.similar_id", "peer.distance")
-    )
+    return nearest_peers(profiles, "position", STYLE_RATES, NEIGHBOURS)
 
 
 def differential_players(spark: SparkSession, source: Source) -> DataFrame:

@@ -28,8 +28,11 @@ def all_decimal(*arrays: Column | str) -> Column:
 
 
 def metric_numbers(texts: Column) -> Column:
-    """An array of decimal texts as doubles; empty text becomes null."""
-    return texts.try_cast("array<double>")
+    """An array of decimal texts as doubles; empty text becomes null.
+
+    Casting eight whole arrays instead generates a method too large for the JVM to compile.
+    """
+    return F.transform(texts, lambda text: text.try_cast("double"))
 
 
 def flag_numbers(flags: Column) -> Column:

@@ -34,6 +34,20 @@ def player_history(spark: SparkSession, source: Source) -> DataFrame:
     return listed.select(*PLAYER_KEY, "version", "after.*", "valid_from", "valid_to")
 
 
+def price_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every rise or fall of a player's price from one bootstrap response to the next."""
+    bootstrap = Landing.of(spark, source).usable(BOOTSTRAP)
+    price = {"cost": PLAYER_FIELDS["now_cost"]}
+    changes = entry_changes(bootstrap, BOOTSTRAP.request, PLAYER_FIELDS["id"], price)
+    return changes.where("before.cost <> after.cost").selectExpr(
+        *PLAYER_KEY,
+        "fetch_id",
+        "fetched_at AS changed_at",
+        "before.cost AS cost_before",
+        "after.cost AS cost_after",
+    )
+
+
 def team_at_the_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each stat line with the player's team when it was first recorded, beside the present one."""
     landing = Landing.of(spark, source)

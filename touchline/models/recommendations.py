@@ -10,6 +10,7 @@ from touchline.game import MANAGER_KEY
 from touchline.models import LAST_TRAINING_GAMEWEEK
 from touchline.operators.holdings import (
     MANAGERS_PER_SHARD,
+    SHARD_KEY,
     by_manager_shard,
     co_holdings,
     held_cells,
@@ -46,7 +47,7 @@ def recommend_players(
     model = copy_to_shards(co_holdings(early, shards), shards, ["season_id"])
     ranked = (
         by_manager_shard(early, shards)
-        .cogroup(model.drop("together", "members", "shards").groupBy("season_id", "shard"))
+        .cogroup(model.drop("together", "members", "shards").groupBy(*SHARD_KEY))
         .applyInArrow(_rank_candidates, _SCHEMA)
     )
     judged = checkpoint(

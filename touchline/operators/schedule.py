@@ -7,7 +7,6 @@ and a team with two (a double) lists both opponents in one slot.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import lookup
 from touchline.functions.gameweeks import each_gameweek, span
 from touchline.game import HORIZON, LAST_GAMEWEEK, TEAM_GAMEWEEK_KEY, TEAM_KEY
 
@@ -60,7 +59,7 @@ def opponent_lists(named_sides: DataFrame) -> DataFrame:
 
     The list is null if any opponent has no name, because a shorter list would hide a match.
     """
-    # Partitioning by team serves this grouping and the one in `ticker` with a single shuffle.
+    # Partitioning by team serves this grouping and that of `team_schedules` with one shuffle.
     by_event = named_sides.repartition(*TEAM_KEY).groupBy("season_id", "event", "team_id")
     return by_event.agg(_whole_list("team_to_play").alias("team_to_play"))
 
@@ -82,25 +81,29 @@ def at_offset(offset: int) -> Column:
     return F.col("gw_to_play") == offset
 
 
-def ticker(lists: DataFrame) -> DataFrame:
-    """Per gameweek and team with a match ahead: the five lists, and whether they are `complete`.
+def team_schedules(lists: DataFrame) -> DataFrame:
+    """One row per team with its `schedule`: a map from each event to its opponent list."""
+    schedule = F.map_from_entries(F.collect_list(F.struct("event", "team_to_play")))
+    return lists.groupBy(*TEAM_KEY).agg(schedule.alias("schedule"))
 
-    A team's events are gathered into one row first, so no list is shuffled five times.
-    """
-    schedule = F.collect_list(F.struct("event", "team_to_play")).alias("schedule")
-    unnamed = F.collect_list(F.when(F.isnull("team_to_play"), F.col("event"))).alias("unnamed")
-    teams = lists.groupBy(*TEAM_KEY).agg(schedule, unnamed)
-    gameweek = F.col("gameweek")
-    ahead = span(gameweek + 1, gameweek + HORIZON)
-    slots = [
-        lookup("events", "schedule", gameweek + offset)["team_to_play"].alias(column)
+
+def with_opponents(rows: DataFrame) -> DataFrame:
+    """Replace each row's `schedule` by the lists of the five events after its `gameweek`."""
+    slots = {
+        column: F.try_element_at("schedule", F.col("gameweek") + offset)
         for offset, column in enumerate(OPPONENT_COLUMNS, start=1)
-    ]
-    return (
-        teams.withColumn("events", F.col("schedule.event"))
-        .withColumn("gameweek", each_gameweek())
-        .where(F.arrays_overlap(ahead, "events"))
-        .select(*TEAM_GAMEWEEK_KEY, *slots, (~F.arrays_overlap(ahead, "unnamed")).alias("complete"))
+    }
+    return rows.withColumns(slots).drop("schedule")
+
+
+def ticker(lists: DataFrame) -> DataFrame:
+    """Per gameweek and team with a match ahead: the five lists, and whether they are `complete`."""
+    ahead = span(F.col("gameweek") + 1, F.col("gameweek") + HORIZON)
+    due = F.size(F.array_intersect(F.map_keys("schedule"), ahead))
+    gameweeks = team_schedules(lists).withColumn("gameweek", each_gameweek()).withColumn("due", due)
+    named = sum(F.isnotnull(slot).cast("int") for slot in OPPONENT_COLUMNS)
+    return with_opponents(gameweeks.where("due > 0")).select(
+        *TEAM_GAMEWEEK_KEY, *OPPONENT_COLUMNS, (named == F.col("due")).alias("complete")
     )
 
 

@@ -48,6 +48,11 @@ def copy_to_shards(rows: DataFrame, counts: DataFrame, group: Sequence[str]) ->
     return splittable_join(rows, counts, group).withColumn("shard", shard)
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` for work that is heavy for its bytes, which Spark would pack together."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], member: str, tile_size: int
 ) -> DataFrame:
@@ -59,6 +64,4 @@ def tiled_join(
     tile = F.struct(*keys, "shard").alias("tile")
     dealt = deal_to_shards(left, counts, keys, member).select(*left.columns, tile)
     copied = copy_to_shards(right, counts, keys).select(*right.drop(*keys).columns, tile)
-    # A fixed number of partitions and a merge join keep Spark from packing the tiles together.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, "tile").join(copied.hint("merge"), "tile").drop("tile")
+    return spread_by(dealt, ["tile"]).join(copied.hint("merge"), "tile").drop("tile")

@@ -8,9 +8,17 @@ hot, because all rows of one key come from at most one response per gameweek.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.game import GAMEWEEK_KEY, LINE_KEY, PLAYER_KEY, TEAM_GAMEWEEK_KEY
+from touchline.game import GAMEWEEK_KEY, PLAYER_KEY, TEAM_KEY
 from touchline.operators.players import team_entries
-from touchline.operators.schedule import all_team_names, match_sides, name_opponents, opponent_lists
+from touchline.operators.schedule import (
+    all_team_names,
+    look_ahead,
+    match_sides,
+    name_opponents,
+    opponent_lists,
+    team_schedules,
+    with_opponents,
+)
 from touchline.operators.squads import ROLE_COLUMNS
 
 WRITTEN = "written"
@@ -22,18 +30,22 @@ def summary_opponents(fixtures: DataFrame, bootstrap: DataFrame) -> DataFrame:
     return opponent_lists(name_opponents(match_sides(fixtures), teams))
 
 
-def with_status(gameweeks: DataFrame, bootstrap: DataFrame, ticker: DataFrame) -> DataFrame:
+def with_status(gameweeks: DataFrame, bootstrap: DataFrame, opponents: DataFrame) -> DataFrame:
     """Add `status`: whether a gameweek's summary is `written`, or why it must be refused."""
     described = bootstrap.select("season_id", F.lit(True).alias("described"))
-    incomplete = ticker.where("NOT complete").select(*GAMEWEEK_KEY, "complete").distinct()
+    unnamed_ahead = (
+        look_ahead(opponents.where(F.isnull("team_to_play")))
+        .select(*GAMEWEEK_KEY, F.lit(True).alias("unnamed_ahead"))
+        .distinct()
+    )
     status = (
         F.when(F.isnull("described"), "no_bootstrap")
-        .when(~F.col("complete"), "unknown_opponent")
+        .when(F.col("unnamed_ahead"), "unknown_opponent")
         .otherwise(WRITTEN)
     )
     return (
         gameweeks.join(described, "season_id", "left")
-        .join(incomplete, GAMEWEEK_KEY, "left")
+        .join(unnamed_ahead, GAMEWEEK_KEY, "left")
         .select(*gameweeks.columns, status.alias("status"))
     )
 
@@ -43,13 +55,26 @@ def with_players(stats: DataFrame, players: DataFrame) -> DataFrame:
     return stats.join(players, PLAYER_KEY, "left")
 
 
+def with_players_and_opponents(
+    stats: DataFrame, players: DataFrame, opponents: DataFrame
+) -> DataFrame:
+    """Like `with_players`, plus the opponents of the player's team in the next five gameweeks.
+
+    Each player brings their team's schedule along, so the stats are shuffled only once. The hint
+    rules out a broadcast, because Spark's size estimate takes no account of the schedules.
+    """
+    scheduled = players.join(team_schedules(opponents), TEAM_KEY, "left")
+    return with_opponents(with_players(stats, scheduled.hint("merge")))
+
+
 def with_roles(rows: DataFrame, my_picks: DataFrame | None) -> DataFrame:
     """Add each player's role in one manager's squad; null, not zero, outside the squad."""
     if my_picks is None:
         return rows.withColumns(dict.fromkeys(ROLE_COLUMNS, F.lit(None).cast("int")))
-    return rows.join(my_picks.select(*LINE_KEY, *ROLE_COLUMNS), LINE_KEY, "left")
-
-
-def with_opponents(rows: DataFrame, ticker: DataFrame) -> DataFrame:
-    """Add the opponents of each row's team in the next five gameweeks, in a single join."""
-    return rows.join(ticker.drop("complete"), TEAM_GAMEWEEK_KEY, "left")
+    picks = my_picks.selectExpr(
+        "season_id AS pick_season", "id AS pick_id", "gameweek AS pick_gameweek", *ROLE_COLUMNS
+    )
+    # As a difference, the gameweek stays out of the join key. Rows that are already partitioned
+    # and sorted by player then need neither again, and meet only that player's few picks.
+    matches = F.expr("season_id = pick_season AND id = pick_id AND gameweek - pick_gameweek = 0")
+    return rows.join(picks, matches, "left").select(*rows.columns, *ROLE_COLUMNS)

@@ -1,4 +1,4 @@
-"""A copy of the landing with one response per request, on which every job gives the same rows."""
+"""A copy of the feeds with one response per request, which is all that the summary needs."""
 
 from functools import partial
 

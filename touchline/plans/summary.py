@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import span
 from touchline.game import GAMEWEEK_KEY, HORIZON, LINE_KEY, STATS
-from touchline.operators.schedule import ticker
 from touchline.operators.skew import splittable_join
 from touchline.operators.squads import pick_rows
 from touchline.operators.stats import stat_entries
 from touchline.operators.summary import (
     WRITTEN,
     summary_opponents,
-    with_opponents,
-    with_players,
+    with_players_and_opponents,
     with_roles,
     with_status,
 )
@@ -89,15 +87,16 @@ def rebuild_manager_summary(landing: Landing, warehouse: Warehouse) -> None:
 
 class _Cleared(NamedTuple):
     gameweeks: DataFrame
-    ticker: DataFrame
+    opponents: DataFrame
 
 
 def _clear_for_writing(inputs: SummaryInputs, warehouse: Warehouse) -> _Cleared:
     """Work out the coming opponents and the gameweeks that may be written; report the others."""
-    ahead = checkpoint(ticker(summary_opponents(inputs.fixtures, inputs.bootstrap)))
-    statuses = checkpoint(with_status(inputs.live.select(*GAMEWEEK_KEY), inputs.bootstrap, ahead))
+    opponents = checkpoint(summary_opponents(inputs.fixtures, inputs.bootstrap))
+    played = inputs.live.select(*GAMEWEEK_KEY)
+    statuses = checkpoint(with_status(played, inputs.bootstrap, opponents))
     warehouse.report(REFUSED_GAMEWEEKS, statuses.where(F.col("status") != WRITTEN))
-    return _Cleared(statuses.where(F.col("status") == WRITTEN).drop("status"), ahead)
+    return _Cleared(statuses.where(F.col("status") == WRITTEN).drop("status"), opponents)
 
 
 def _clear_beside_snapshot(inputs: SummaryInputs, warehouse: Warehouse) -> _Cleared:
@@ -120,7 +119,7 @@ def _described_entries(
 ) -> DataFrame:
     entries = stat_entries(live.join(cleared.gameweeks, GAMEWEEK_KEY, "semi"), stats)
     players = warehouse.player_info.read_near(cleared.gameweeks)
-    return with_opponents(with_players(entries, players), cleared.ticker)
+    return with_players_and_opponents(entries, players, cleared.opponents)
 
 
 def stored_summary(warehouse: Warehouse) -> DataFrame:

@@ -14,11 +14,29 @@ from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
 
+POINTS_FOR_A_WIN = 3
+
 _RATINGS_SCHEMA = (
     "season_id bigint, team_id bigint, matches bigint, wins bigint, losses bigint, rating double"
 )
 
 
+def league_table(spark: SparkSession, source: Source) -> DataFrame:
+    """Each season's football table so far, by points, then goal difference, then goals scored."""
+    results = finished(match_sides(Landing.of(spark, source).current(FIXTURES)))
+    margin = F.col("goals_for") - F.col("goals_against")
+    records = results.groupBy(*TEAM_KEY).agg(
+        F.count_if(margin > 0).alias("wins"),
+        F.count_if(margin == 0).alias("draws"),
+        F.count_if(margin < 0).alias("losses"),
+        F.sum("goals_for").alias("goals_for"),
+        F.sum("goals_against").alias("goals_against"),
+    )
+    points = POINTS_FOR_A_WIN * F.col("wins") + F.col("draws")
+    table = Window.partitionBy("season_id").orderBy(-points, -margin, F.desc("goals_for"))
+    return records.withColumns({"points": points, "place": F.rank().over(table)})
+
+
 def points_conceded(spark: SparkSession, source: Source) -> DataFrame:
     """The points that each opponent gives away, by the scorer's position and venue.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.unions import union_by_name
-from touchline.sources.feeds import Feed
+from touchline.sources.feeds import REQUEST_TYPES, Feed
 from touchline.sources.landing import Landing
 from touchline.storage.filesystem import exists, has_child
 from touchline.storage.tables import no_rows
@@ -36,14 +36,18 @@ def landing_from_files(settings: Landing, folder: str) -> Landing:
 
 
 def read_landed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """All of a feed's files as rows of its response table; none if nothing has landed."""
+    """All of a feed's files as rows of its response table; none if nothing has landed.
+
+    A damaged line, or a path that names no request, gives a row without a body, which jobs report.
+    """
     feed_folder = f"{folder}/{feed.name}"
     layouts = [no_rows(spark, feed.schema)]
     if exists(spark, f"{feed_folder}/bundles"):
         layouts.append(_read_bundles(spark, f"{feed_folder}/bundles", feed))
     if has_child(spark, feed_folder, "season_id="):
         layouts.append(_read_single_files(spark, feed_folder, feed))
-    return union_by_name(layouts)
+    labelled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*feed.request, "fetched_at")))
+    return union_by_name(layouts).withColumn("body", F.when(labelled, F.col("body")))
 
 
 def write_bundles(responses: DataFrame, folder: str, feed: Feed) -> None:
@@ -54,26 +58,23 @@ def write_bundles(responses: DataFrame, folder: str, feed: Feed) -> None:
 
 
 def _read_bundles(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """A line that is damaged or names no request loses its body, and so gets reported."""
     lines = spark.read.json(
         path,
         schema=f"{feed.schema}, damaged string",
         timestampFormat=_INSTANT_IN_BUNDLE,
         columnNameOfCorruptRecord="damaged",
     )
-    labelled = [f"{name} IS NOT NULL" for name in (*feed.request, "fetch_id", "fetched_at")]
-    intact = F.expr(" AND ".join(["damaged IS NULL", *labelled]))
     return lines.withColumns(
         {
             "fetch_id": F.coalesce("fetch_id", F.xxhash64(*lines.columns)),
-            "body": F.when(intact, F.col("body")),
+            "body": F.when(F.isnull("damaged"), F.col("body")),
         }
     ).drop("damaged")
 
 
 def _read_single_files(spark: SparkSession, feed_folder: str, feed: Feed) -> DataFrame:
     files = (
-        spark.read.schema(f"value string, {feed.request_schema}")
+        spark.read.schema(", ".join(f"{name} string" for name in ("value", *feed.request)))
         .option("basePath", feed_folder)
         .text(f"{feed_folder}/season_id=*", wholetext=True)
     )
@@ -84,7 +85,7 @@ def _read_single_files(spark: SparkSession, feed_folder: str, feed: Feed) -> Dat
     fetched_at = F.coalesce(F.try_to_timestamp(named_time, F.lit(_INSTANT_IN_NAME)), modified)
     return files.select(
         fetch_id.alias("fetch_id"),
-        *feed.request,
+        *(F.col(name).try_cast(REQUEST_TYPES[name]).alias(name) for name in feed.request),
         fetched_at.alias("fetched_at"),
         modified.alias("landed_at"),
         F.col("value").alias("body"),

@@ -101,11 +101,11 @@ Source = str | Landing
 
 
 def spread_small_scan(responses: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, since parsing costs more than moving.
+    """Deal out a scan that would leave cores idle, since parsing costs more than moving.
 
     Spark plans that few splits only for a few megabytes per core; larger scans are left alone.
     """
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if 2 * responses.rdd.getNumPartitions() > cores:
+    if responses.rdd.getNumPartitions() >= cores:
         return responses
     return responses.repartition(cores, "fetch_id")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.game import LINE_KEY, TEAM_GAMEWEEK_KEY
 from touchline.operators.players import player_dimension, team_entries
 from touchline.operators.schedule import (
+    OPPONENT_COLUMNS,
     all_team_names,
     at_offset,
     look_ahead,
@@ -14,7 +15,7 @@ from touchline.operators.schedule import (
     ticker,
 )
 from touchline.operators.stats import stat_entries
-from touchline.operators.summary import summary_opponents, with_opponents, with_players
+from touchline.operators.summary import summary_opponents, with_players_and_opponents
 from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
@@ -69,6 +70,9 @@ def join_upcoming(spark: SparkSession, source: Source) -> DataFrame:
     """Each live entry with its team's next opponents, also in gameweeks that would be refused."""
     landing = Landing.of(spark, source)
     bootstrap = checkpoint(landing.current(BOOTSTRAP))
-    entries = with_players(stat_entries(landing.current(LIVE), []), player_dimension(bootstrap))
-    opponents = ticker(summary_opponents(landing.current(FIXTURES), bootstrap))
-    return with_opponents(entries.select(*LINE_KEY, "team_id"), opponents)
+    entries = with_players_and_opponents(
+        stat_entries(landing.current(LIVE), []),
+        player_dimension(bootstrap),
+        summary_opponents(landing.current(FIXTURES), bootstrap),
+    )
+    return entries.select(*LINE_KEY, "team_id", *OPPONENT_COLUMNS)
