@@ -109,7 +109,8 @@ def test_recommendations_match_brute_force_across_shards(spark, league, warehous
     folder = fill_with_mess(league, seed=7).save()
     early, late = defaultdict(set), defaultdict(set)
     for row in ask("FROM holdings", folder):
-        (early if row["gameweek"] <= 25 else late)[row["season_id"], row["manager_id"]].add(row["id"])
+        period = early if row["gameweek"] <= 25 else late
+        period[row["season_id"], row["manager_id"]].add(row["id"])
     expected, by_chance = [], 0
     for (season, manager), held in sorted(early.items()):
         field = [others for (its_season, _), others in early.items() if its_season == season]
@@ -119,9 +120,10 @@ def test_recommendations_match_brute_force_across_shards(spark, league, warehous
             for new in set().union(*field) - held
         }
         best = sorted(affinity, key=lambda new: (-affinity[new].round(10), new))[:5]
-        by_chance += len(best) * len(late[season, manager] & set(affinity)) / max(len(affinity), 1)
+        later = late[season, manager]
+        by_chance += len(best) * len(later & set(affinity)) / max(len(affinity), 1)
         expected += [
-            (season, manager, place, new, pytest.approx(affinity[new]), new in late[season, manager])
+            (season, manager, place, new, pytest.approx(affinity[new]), new in later)
             for place, new in enumerate(best, start=1)
         ]
 

@@ -10,7 +10,7 @@ from tests.comparing import ask, assert_same_rows
 from tests.league import matches, numbers, player, roster, sample_tables, squad
 from tests.messy import fill_with_mess
 from touchline.advice.planning import transfer_plan
-from touchline.game import FEWEST_STARTERS, MOST_PER_TEAM, MOST_STARTERS, SQUAD_PLACES
+from touchline.game import FEWEST_STARTERS, MOST_PER_TEAM, MOST_STARTERS, SQUAD_KEY, SQUAD_PLACES
 
 POSITIONS = [position for position, places in SQUAD_PLACES.items() for _ in range(places)]
 
@@ -95,7 +95,7 @@ def test_every_plan_keeps_to_the_rules_however_it_is_sharded(spark, league, tabl
 
     plans = transfer_plan(spark, folder, shard_size=2).toArrow()
     assert_same_rows(plans, transfer_plan(spark, folder))
-    steps = {(row["season_id"], row["manager_id"], row["gameweek"]): row for row in plans.to_pylist()}
+    steps = {tuple(row[name] for name in SQUAD_KEY): row for row in plans.to_pylist()}
     assert len(steps) == plans.num_rows > 0
     for (season, manager, start), held in squads.items():
         bank = 0
@@ -104,7 +104,7 @@ def test_every_plan_keeps_to_the_rules_however_it_is_sharded(spark, league, tabl
             if step["transfer_in"] is not None:
                 sold, bought = (players[season, step[f"transfer_{way}"]] for way in ("out", "in"))
                 held.remove(sold["id"])
-                teams = [players[season, each]["team_id"] for each in held if (season, each) in players]
+                teams = [players.get((season, each), {}).get("team_id") for each in held]
                 assert bought["id"] not in held and bought["position"] == sold["position"]
                 assert bought["team_id"] is None or teams.count(bought["team_id"]) < MOST_PER_TEAM
                 held.add(bought["id"])

@@ -34,7 +34,8 @@ def settings(spark, **values):
 
 
 def plan(rows, mode="simple") -> str:
-    with settings(rows.sparkSession, debug_maxToStringFields=999), redirect_stdout(StringIO()) as text:
+    text = StringIO()
+    with settings(rows.sparkSession, debug_maxToStringFields=999), redirect_stdout(text):
         rows.explain(mode=mode)
     return text.getvalue()
 
@@ -74,13 +75,20 @@ def test_other_managers_picks_are_dropped_before_parsing(landing):
         ("team_position_rollup", 2),
         ("fixture_reschedules", 1),
         ("stats_key_drift", 1),
-        ("similar_players", 2),
+        ("player_net_transfers", 2),
     ],
 )
 def test_reports_scan_each_table_once_and_stay_in_the_jvm(spark, landing, name, tables):
     text = plan(QUERIES[name](spark, landing))
     assert text.count("FileScan") == tables
-    assert not any(node in text for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert node not in text
+
+
+def test_the_neighbour_search_scans_each_table_once_and_joins_no_pairs(spark, landing):
+    text = plan(QUERIES["similar_players"](spark, landing))
+    assert (text.count("FileScan"), text.count("Join ")) == (2, 1)
+    assert not any(node in text for node in ("Cartesian", "NestedLoop", "SinglePartition"))
 
 
 def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark):

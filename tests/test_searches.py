@@ -12,8 +12,10 @@ from tests.league import League, numbers, player, roster, sample_tables, squad
 from tests.messy import fill_with_mess
 from touchline import plain_sql
 from touchline.advice.budget import best_budget_squad
-from touchline.game import BUDGET, SQUAD_PLACES
+from touchline.advice.replacements import similar_players
+from touchline.game import BUDGET, SQUAD_KEY, SQUAD_PLACES
 from touchline.operators.itemsets import SQUADS_PER_SHARD
+from touchline.operators.stats import STYLE_METRICS
 from touchline.reports.leagues.communities import mini_league_communities
 from touchline.reports.managers.copycats import similar_managers
 from touchline.reports.managers.scores import approx_score_percentiles
@@ -56,7 +58,7 @@ def test_pairs_are_the_same_when_a_season_is_split_into_shards(spark, messy):
 def test_frequent_sets(spark, messy, shard_size):
     for folder in (messy, sample_tables("sf0.001")):
         owners = Counter()
-        for (season, gameweek, _), held in held_by(folder, "season_id", "gameweek", "manager_id").items():
+        for (season, _, gameweek), held in held_by(folder, *SQUAD_KEY).items():
             ids = sorted(player_id for _, player_id in held)
             for size in range(2, 6):
                 owners.update((season, gameweek, group) for group in combinations(ids, size))
@@ -97,6 +99,18 @@ def test_similar_managers(spark, league):
         assert {pair for pair in expected if pair[-1] == 1} <= set(found) <= expected
 
 
+def test_nearest_players_on_a_grid_full_of_ties(spark, league):
+    random = Random(5)
+    everyone = random.sample(range(1000), 300)
+    league.bootstrap(roster(*(player(each, position=min(each // 8, 4)) for each in everyone)))
+    styles = ({metric: str(random.randrange(5)) for metric in STYLE_METRICS} for _ in everyone)
+    entries = [{"id": each, "stats": {"minutes": 450, **next(styles)}} for each in everyone]
+    league.live(1, {"elements": entries})
+    folder = league.save()
+    expected = run_sql(plain_sql.statements()["similar_players"], folder)
+    assert_same_rows(similar_players(spark, folder), expected)
+
+
 def test_communities_follow_long_chains_across_seasons(spark, league):
     random = Random(6)
     chain = random.sample(range(1000, 2000), 300)
@@ -108,8 +122,8 @@ def test_communities_follow_long_chains_across_seasons(spark, league):
 
     circles = []
     for members in filter(None, map(set, leagues.values())):
-        touching = [circle for circle in circles if circle & members]
-        circles = [circle for circle in circles if not circle & members] + [members.union(*touching)]
+        merged = members.union(*(circle for circle in circles if circle & members))
+        circles = [merged, *(circle for circle in circles if not circle & members)]
     expected = sorted(
         (manager, min(circle), len(circle), league_count)
         for circle in circles
@@ -124,7 +138,7 @@ def test_ratings_solve_their_equations(spark, messy):
     sides = defaultdict(list)
     for side in ask("FROM finished_sides WHERE team_id <> team_against_id", messy):
         sides[side["season_id"], side["team_id"]].append(side)
-    rated = {(row.season_id, row.team_id): row for row in team_strength_ratings(spark, messy).collect()}
+    rated = {row[:2]: row for row in team_strength_ratings(spark, messy).collect()}
     assert set(rated) == set(sides)
     for (season, _), team in rated.items():
         played = sides[season, team.team_id]
@@ -132,7 +146,8 @@ def test_ratings_solve_their_equations(spark, messy):
         losses = sum(side["goals_for"] < side["goals_against"] for side in played)
         opposition = sum(rated[season, side["team_against_id"]].rating for side in played)
         assert (team.matches, team.wins, team.losses) == (len(played), wins, losses)
-        assert team.rating * (2 + len(played)) == pytest.approx(1 + (wins - losses) / 2 + opposition)
+        deserved = (1 + (wins - losses) / 2 + opposition) / (2 + len(played))
+        assert team.rating == pytest.approx(deserved)
 
 
 def test_the_budget_squad_is_the_true_optimum(spark, league):
@@ -143,7 +158,7 @@ def test_the_budget_squad_is_the_true_optimum(spark, league):
             player_id: (position, random.randrange(40, dearest), random.randrange(-3, 9))
             for player_id, position in enumerate(positions)
         }
-        listed = (player(key, position=position, cost=cost) for key, (position, cost, _) in market.items())
+        listed = (player(key, 1, position, cost) for key, (position, cost, _) in market.items())
         odd = (player(90, cost=None), player(91, position=None), player(92, cost=BUDGET + 1))
         league.bootstrap(roster(*listed, *odd), season=season)
         worths = {key: worth for key, (_, _, worth) in market.items() if worth}
@@ -164,8 +179,8 @@ def test_the_budget_squad_is_the_true_optimum(spark, league):
         if best is None:
             assert season not in found
             continue
-        ids = found[season].player_ids
-        assert (found[season].points, found[season].cost) == measure(market, ids) == (best[0], -best[1])
+        _, points, cost, ids = found[season]
+        assert (points, cost) == measure(market, ids) == (best[0], -best[1])
         assert ids == sorted(set(ids)) and Counter(market[each][0] for each in ids) == SQUAD_PLACES
 
 
@@ -180,7 +195,7 @@ def test_estimated_owners_are_close(spark, crowded):
         crowded,
     )
     exact = {tuple(key): owners for *key, owners in map(dict.values, truth)}
-    found = {tuple(key): owners for *key, owners in approx_distinct_owners(spark, crowded).collect()}
+    found = {row[:3]: row.owners_so_far for row in approx_distinct_owners(spark, crowded).collect()}
     assert set(found) == set(exact) and found != exact
     assert all(abs(found[key] - owners) <= 0.05 * owners for key, owners in exact.items())
 
