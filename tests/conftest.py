@@ -15,8 +15,6 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
-        # On tables this small, the JVM's optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

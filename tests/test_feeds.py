@@ -1,6 +1,7 @@
 """What makes a response usable, and which usable one counts. The broken bodies are made up."""
 
 import json
+from itertools import product
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from tests.league import numbers, pick, squad
 from touchline.functions.documents import is_json
 from touchline.functions.gameweeks import gameweek_from_key
 from touchline.operators.stats import player_lines
-from touchline.sources.feeds import BOOTSTRAP, FEEDS, FIXTURES, LIVE, PICKS
+from touchline.sources.feeds import BOOTSTRAP, FEEDS, FIXTURES, LIVE, OPEN_LIVE, PICKS
 
 NOT_JSON = [
     None,
@@ -95,6 +96,16 @@ def test_a_very_long_live_response_is_checked_to_its_end(spark):
     assert (faults[json.dumps(body)], faults[json.dumps(spoiled)]) == (None, "bad_metric")
 
 
+def test_undeclared_stats_are_found_under_any_name_place_and_spelling(spark):
+    declared = [("minutes", 90), ("threat", "1.5"), ("bonus", None)]
+    expected = {json.dumps(numbers({1: 0}, **dict(declared))): []}
+    for key, place, indent in product(("id", "stats", "minutes2", ""), range(4), (None, 1)):
+        stats = dict([*declared[:place], (key, 1), *declared[place:]])
+        body = json.dumps({"elements": [{"stats": {}}, {"stats": stats, "id": 1}]}, indent=indent)
+        expected[body] = expected[body.replace("stats", r"st\u0061ts")] = [{}, {key: "1"}]
+    assert decoded(spark, OPEN_LIVE, expected, "other_stats_list") == expected
+
+
 def test_a_squad_is_all_or_nothing(spark):
     def without(key):
         return {name: value for name, value in pick(2).items() if name != key}

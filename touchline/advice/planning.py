@@ -21,7 +21,7 @@ from touchline.game import (
     SQUAD_SIZE,
 )
 from touchline.operators.lineups import with_best_eleven
-from touchline.operators.players import positioned_players
+from touchline.operators.players import known_players
 from touchline.operators.schedule import matches_in, with_calendar
 from touchline.operators.skew import copy_to_shards, deal_to_shards, shard_counts, splittable_join
 from touchline.operators.squads import latest_squads, valid_squads
@@ -56,7 +56,7 @@ def transfer_plan(
     landing = Landing.of(spark, source)
     live, players = checkpoint_all(
         keep_stats(landing.current(LIVE), ["total_points"]),
-        positioned_players(landing.current(BOOTSTRAP)),
+        known_players(landing.current(BOOTSTRAP)),
     )
     latest = latest_squads(valid_squads(landing.current(PICKS)), live)
     squads = checkpoint(latest.where((F.col("gameweek") < LAST_GAMEWEEK) & (F.size("held") > 0)))

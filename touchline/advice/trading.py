@@ -33,10 +33,10 @@ class Market(NamedTuple):
 
         return cls(
             ids=np.append(ids, 0),
-            position=spread(players["position"].to_numpy(), 0),
+            position=spread(players["position"].fillna(0).to_numpy(np.int64), 0),
             team=spread(pd.factorize(players["team_id"])[0], -1),
             cost=spread(players["now_cost"].fillna(0).to_numpy(np.int64), 0),
-            tradable=spread(players["now_cost"].notna().to_numpy(), False),
+            tradable=spread(players[["position", "now_cost"]].notna().all(axis=1).to_numpy(), False),
             expected=spread(np.stack(players["expected"]), 0),
         )
 

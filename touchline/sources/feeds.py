@@ -136,16 +136,18 @@ class LiveFeed(Feed):
 class OpenLiveFeed(LiveFeed):
     """The live feed plus `other_stats_list`: per entry, a map of its undeclared statistics."""
 
-    _UNDECLARED_KEY = r'[{,]\s*+"(?!(?:elements|id|stats|' + "|".join(STATS) + ')")'
+    # A stats object that still has a key left after all its leading declared ones.
+    _DECLARED_MEMBER = r'\s*+"(?:{})"[^,}}]*+,?+'.format("|".join(STATS))
+    _UNDECLARED_STAT = rf'"stats"\s*+:\s*+\{{(?:{_DECLARED_MEMBER})*+\s*+"'
 
     def _contents(self) -> dict[str, Column]:
-        def undeclared(stats: Column) -> Column:
-            return F.map_filter(stats, lambda key, _: ~key.isin(*STATS))
-
-        # The search is far cheaper than the second parse that it saves on plain bodies.
-        others = F.when(
-            F.col("body").rlike(self._UNDECLARED_KEY), F.transform(sent_stats(), undeclared)
-        ).otherwise(F.array())
+        # Searching is far cheaper than the second parse that it saves on plain bodies. An escape
+        # could spell a key in a way that the search doesn't see.
+        worth_parsing = F.col("body").rlike(self._UNDECLARED_STAT) | F.col("body").contains("\\")
+        undeclared = F.transform(
+            sent_stats(), lambda stats: F.map_filter(stats, lambda key, _: ~key.isin(*STATS))
+        )
+        others = F.when(worth_parsing, undeclared).otherwise(F.array())
         return {**super()._contents(), "other_stats_list": others}
 
 
