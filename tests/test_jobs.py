@@ -181,12 +181,26 @@ def test_undeclared_stats_get_columns_of_their_own(league, warehouse):
     league.live(2, numbers({1: 0}, **{"Starts": True, "km.run": "9.1"}))
     stored = store_open_lines(league.landing(), warehouse)
     assert values(stored, "gameweek", "id", "Starts", "starts_", "Minutes_", "km_run") == [
-        (1, 1, None, "1", "x", None),
-        (2, 1, "true", None, None, "9.1"),
+        (1, 1, None, 1, "x", None),
+        (2, 1, True, None, None, "9.1"),
     ]
     assert values(warehouse.read_report(CLASHING_KEYS), "stat_key", "lines") == [("id", 1)]
 
 
+def test_a_statistic_that_appears_later_becomes_a_column_of_the_season_table(league, environment):
+    play(league, 1)
+    refresh_seasons(league.landing(), environment)
+    league.live(2, numbers({1: 0}, starts=1, shirt="07", position="left"))
+    league.live(3, numbers({1: 0}, starts=None, shirt="8"))
+    refresh_seasons(league.landing(), environment, gameweeks=[2, 3])
+    published = league.spark.table(environment.warehouse(league.spark).season_table)
+    assert values(published, "gameweek", "starts", "shirt", "position", "position_") == [
+        (1, None, None, 3, None),
+        (2, 1, "07", 3, "left"),
+        (3, None, "8", 3, None),
+    ]
+
+
 def test_only_a_different_body_makes_a_gameweek_stale(league):
     play(league, 1, 2, 10)
     league.bootstrap(roster(player(1, cost=99)), at=20)

@@ -11,7 +11,7 @@ from tests.league import sample_tables
 from touchline.catalog import QUERIES
 from touchline.operators.skew import splittable_join, tiled_join
 from touchline.operators.stats import point_lines
-from touchline.sources.feeds import FEEDS, LIVE, PICKS
+from touchline.sources.feeds import FEEDS, FIXTURES, LIVE, PICKS
 from touchline.sources.landing import Landing
 
 
@@ -59,6 +59,17 @@ def test_a_choice_of_gameweeks_reaches_the_scan(landing):
     assert "In(gameweek, [3,4])" in plan(chosen, "formatted")
 
 
+@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_chosen_gameweeks_are_broadcast_only_while_few(spark, league, monkeypatch, limit, join):
+    monkeypatch.setattr("touchline.sources.landing.MOST_BROADCAST_GAMEWEEKS", limit)
+    chosen = spark.createDataFrame([(1, 3), (2, 20)], "season_id bigint, gameweek int")
+    for event in range(1, 44):
+        league.fixtures(event, [])
+    fixtures = league.landing().for_gameweeks(chosen).responses(FIXTURES)
+    assert join in plan(fixtures) and "In(event, [" in plan(fixtures, "formatted")
+    assert {row.event for row in fixtures.collect()} == {4, 5, 6, 7, 8}
+
+
 def test_other_managers_picks_are_dropped_before_parsing(landing):
     text = plan(landing.only_my_picks().current(PICKS))
     assert text.index("LeftSemi") > text.rindex("from_json")

@@ -9,6 +9,7 @@ from touchline.functions.values import or_zero
 from touchline.game import BUDGET, PLAYER_KEY, POSITIONS, SQUAD_PLACES
 from touchline.operators.players import known_players
 from touchline.operators.ranking import top_per_group
+from touchline.operators.skew import spread_groups
 from touchline.operators.stats import point_lines
 from touchline.sources.feeds import BOOTSTRAP, LIVE
 from touchline.sources.landing import Landing, Source
@@ -34,7 +35,7 @@ def best_budget_squad(spark: SparkSession, source: Source) -> DataFrame:
     useful = top_per_group(
         candidates, price_class, [F.desc("worth"), "id"], max(SQUAD_PLACES.values())
     )
-    return useful.groupBy("season_id").applyInPandas(_solve_knapsack, _SQUAD_SCHEMA)
+    return spread_groups(useful, ["season_id"]).applyInPandas(_solve_knapsack, _SQUAD_SCHEMA)
 
 
 def _solve_knapsack(key: tuple, candidates: pd.DataFrame) -> pd.DataFrame:

@@ -1,11 +1,13 @@
 """A plan of transfers, line-ups and captains for each manager's next five gameweeks."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.advice.trading import Market, best_transfers
 from touchline.functions.arrays import id_text
@@ -23,7 +25,14 @@ from touchline.game import (
 from touchline.operators.lineups import with_best_eleven
 from touchline.operators.players import known_players
 from touchline.operators.schedule import matches_in, with_calendar
-from touchline.operators.skew import copy_to_shards, deal_to_shards, shard_counts, splittable_join
+from touchline.operators.skew import (
+    copy_to_shards,
+    deal_to_shards,
+    shard_counts,
+    splittable_join,
+    spread_by,
+    spread_groups,
+)
 from touchline.operators.squads import latest_squads, valid_squads
 from touchline.operators.stats import in_gameweeks_of, keep_stats, point_lines
 from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, PICKS
@@ -36,9 +45,15 @@ SQUADS_PER_SHARD = 2048
 RATE_SPAN = 10
 
 _MOVE = ["transfer_out", "transfer_in", "bank"]
-_STEPS_SCHEMA = (
-    "season_id bigint, manager_id bigint, gameweek int, step int, held array<bigint>, "
-    "transfer_out bigint, transfer_in bigint, bank bigint"
+_STEPS_SCHEMA = pa.schema(
+    {
+        "season_id": pa.int64(),
+        "manager_id": pa.int64(),
+        "gameweek": pa.int32(),
+        "step": pa.int32(),
+        "held": pa.list_(pa.int64()),
+        **dict.fromkeys(_MOVE, pa.int64()),
+    }
 )
 
 
@@ -60,15 +75,16 @@ def transfer_plan(
     )
     latest = latest_squads(valid_squads(landing.current(PICKS)), live)
     squads = checkpoint(latest.where((F.col("gameweek") < LAST_GAMEWEEK) & (F.size("held") > 0)))
-    market = checkpoint(_outlooks(with_calendar(players, landing.current(FIXTURES)), live, squads))
+    scheduled = with_calendar(players, landing.current(FIXTURES))
+    market = checkpoint(_outlooks(spread_by(scheduled, PLAYER_KEY), live, squads))
 
-    shards = shard_counts(squads, GAMEWEEK_KEY, shard_size).join(market, GAMEWEEK_KEY, "semi")
+    described = players.select("season_id").distinct()
+    shards = shard_counts(squads, GAMEWEEK_KEY, shard_size).join(described, "season_id")
     shard = [*GAMEWEEK_KEY, "shard"]
     steps = (
-        deal_to_shards(squads, shards, GAMEWEEK_KEY, "manager_id")
-        .groupBy(*shard)
-        .cogroup(copy_to_shards(market, shards, GAMEWEEK_KEY).groupBy(*shard))
-        .applyInPandas(_trade, _STEPS_SCHEMA)
+        spread_groups(deal_to_shards(squads, shards, GAMEWEEK_KEY, "manager_id"), shard)
+        .cogroup(copy_to_shards(market.drop("matches"), shards, GAMEWEEK_KEY).groupBy(*shard))
+        .applyInArrow(_trade, from_arrow_schema(_STEPS_SCHEMA))
     )
     return _line_ups(steps, market)
 
@@ -95,30 +111,32 @@ def _outlooks(players: DataFrame, live: DataFrame, squads: DataFrame) -> DataFra
     )
 
 
-def _trade(squads: pd.DataFrame, players: pd.DataFrame) -> pd.DataFrame:
+def _trade(squads: pa.Table, players: pa.Table) -> pa.Table:
     """Take a shard's squads through the coming gameweeks; one row per squad and `step`.
 
     An oversized squad is planned on its own, so that it doesn't widen everyone's arrays.
     """
-    batch = np.where(squads["held"].map(len) > SQUAD_SIZE, squads.index, -1)
-    rows = [row for _, alike in squads.groupby(batch) for row in _steps(alike, players)]
-    return pd.DataFrame(rows, columns=[*SQUAD_KEY, "step", "held", *_MOVE], dtype=object)
+    batches = defaultdict(list)
+    for squad in squads.select([*SQUAD_KEY, "held"]).to_pylist():
+        batches[squad["manager_id"] if len(squad["held"]) > SQUAD_SIZE else None].append(squad)
+    steps = [step for batch in batches.values() for step in _steps(batch, players)]
+    return pa.Table.from_pylist(steps, _STEPS_SCHEMA)
 
 
-def _steps(squads: pd.DataFrame, players: pd.DataFrame) -> Iterator[tuple]:
-    held = list(squads["held"])
+def _steps(squads: list[dict], players: pa.Table) -> Iterator[dict]:
+    held = [squad["held"] for squad in squads]
     market = Market.of(players, also_held=np.concatenate(held))
-    keys = squads[SQUAD_KEY].to_numpy().tolist()
-    places, bank = market.places_of(held), np.zeros(len(keys), np.int64)
+    places, bank = market.places_of(held), np.zeros(len(squads), np.int64)
     for step in range(market.expected.shape[1]):
-        moves = zip(keys, *best_transfers(market, places, bank, step), strict=True)
-        for row, (key, slot, bought, worthwhile) in enumerate(moves):
-            squad, move = places[row], (None, None)
+        moves = zip(squads, places, *best_transfers(market, places, bank, step), strict=True)
+        for row, (squad, slots, slot, bought, worthwhile) in enumerate(moves):
+            move = {}
             if worthwhile:
-                move = market.ids[[squad[slot], bought]].tolist()
-                bank[row] += market.cost[squad[slot]] - market.cost[bought]
-                squad[slot] = bought
-            yield *key, step, market.ids[squad[squad != market.nobody]], *move, int(bank[row])
+                sold, slots[slot] = slots[slot], bought
+                move = {"transfer_out": market.ids[sold], "transfer_in": market.ids[bought]}
+                bank[row] += market.cost[sold] - market.cost[bought]
+            now_held = market.ids[slots[slots != market.nobody]]
+            yield {**squad, **move, "step": step, "held": now_held, "bank": bank[row]}
 
 
 def _line_ups(steps: DataFrame, market: DataFrame) -> DataFrame:

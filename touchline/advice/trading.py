@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from touchline.game import FEWEST_STARTERS, MOST_PER_TEAM, MOST_STARTERS, STARTERS
 
@@ -21,7 +21,7 @@ class Market(NamedTuple):
     expected: np.ndarray
 
     @classmethod
-    def of(cls, players: pd.DataFrame, also_held: np.ndarray) -> Market:
+    def of(cls, players: pa.Table, also_held: np.ndarray) -> Market:
         """Held players that `players` doesn't list get a place but neither score nor trade."""
         ids = np.union1d(players["id"], also_held)
         listed = np.searchsorted(ids, players["id"])
@@ -31,13 +31,17 @@ class Market(NamedTuple):
             column[listed] = values
             return column
 
+        position = players["position"].fill_null(0).to_numpy()
+        cost = players["now_cost"].fill_null(0).to_numpy()
+        teams = players["team_id"].combine_chunks().dictionary_encode().indices
+        expected = players["expected"].combine_chunks().flatten().to_numpy()
         return cls(
             ids=np.append(ids, 0),
-            position=spread(players["position"].fillna(0).to_numpy(np.int64), 0),
-            team=spread(pd.factorize(players["team_id"])[0], -1),
-            cost=spread(players["now_cost"].fillna(0).to_numpy(np.int64), 0),
-            tradable=spread(players[["position", "now_cost"]].notna().all(axis=1).to_numpy(), False),
-            expected=spread(np.stack(players["expected"]), 0),
+            position=spread(position, 0),
+            team=spread(teams.fill_null(-1).to_numpy(), -1),
+            cost=spread(cost, 0),
+            tradable=spread((position > 0) & (cost > 0), False),
+            expected=spread(expected.reshape(len(players), -1), 0),
         )
 
     @property
@@ -45,7 +49,7 @@ class Market(NamedTuple):
         """The place that stands for an empty slot."""
         return len(self.ids) - 1
 
-    def places_of(self, held: list[np.ndarray]) -> np.ndarray:
+    def places_of(self, held: list[list[int]]) -> np.ndarray:
         """Lists of ids as a matrix of places, with one row per squad."""
         sizes = np.array([len(ids) for ids in held])
         places = np.full((len(held), max(sizes.max(), STARTERS)), self.nobody)

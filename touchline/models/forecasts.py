@@ -3,7 +3,7 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.values import or_zero
@@ -23,8 +23,8 @@ APPEARANCE_QUALITY = "appearance_forecast_quality"
 # Minutes from which an appearance counts as a full one.
 FULL_APPEARANCE = 60
 
-# Where the features' windows start: the last gameweek, recent form, and the whole season.
-_WINDOW_STARTS = (-1, -FORM_SPAN, Window.unboundedPreceding)
+# How far the features look back: to the last gameweek, over recent form, and over the season.
+_LOOK_BACKS = (1, FORM_SPAN, "UNBOUNDED")
 _RIDGE = 1e-3
 
 
@@ -62,8 +62,8 @@ def forecast_appearances(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def _fit_and_predict(landing: Landing, label: Column, family: str) -> tuple[DataFrame, float]:
     """The held-out lines with `actual` and `prediction`, and the mean training label."""
-    examples = _with_features(landing).select(*LINE_KEY, label.alias("actual"), "inputs")
-    examples = checkpoint(examples).withColumn("features", array_to_vector("inputs"))
+    lines = _with_features(landing)
+    examples = checkpoint(lines.select(*LINE_KEY, label.alias("actual"), "features"))
     is_early = F.col("gameweek") <= LAST_TRAINING_GAMEWEEK
     training, held_out = examples.where(is_early & F.isnotnull("actual")), examples.where(~is_early)
 
@@ -77,7 +77,7 @@ def _fit_and_predict(landing: Landing, label: Column, family: str) -> tuple[Data
 
 
 def _with_features(landing: Landing) -> DataFrame:
-    """Stat lines with `inputs`, which use no number of the line's own gameweek or a later one."""
+    """Stat lines with `features` that use no number of the line's own gameweek or a later one."""
     players = checkpoint(known_players(landing.current(BOOTSTRAP)))
     lines = player_lines(landing.current(LIVE), ["minutes", "total_points", "ict_index"])
     lines = lines.join(with_calendar(players, landing.current(FIXTURES)), PLAYER_KEY, "left")
@@ -89,18 +89,21 @@ def _with_features(landing: Landing) -> DataFrame:
             "nineties": F.col("minutes") / 90,
         }
     )
-    matches = F.col("matches")
-    inputs = [matches, F.col("home_matches"), matches == 0, F.isnull("position")]
-    inputs += [F.when(F.col("position") == known, matches).otherwise(0) for known in POSITIONS[1:]]
-
-    # Each input is a past rate per match, scaled to the matches that this gameweek brings.
-    for start in _WINDOW_STARTS:
-        earlier = Window.partitionBy(*PLAYER_KEY).orderBy("gameweek").rangeBetween(start, -1)
-        chances = or_zero(F.sum("matches").over(earlier))
-        inputs.append(F.when(chances == 0, matches).otherwise(0))
+    features = ["matches", "home_matches", "matches = 0", "position IS NULL"]
+    features += [f"if(position = {position}, matches, 0)" for position in POSITIONS[1:]]
+
+    # The other features are past rates per match, scaled to the matches that this gameweek brings.
+    for look_back in _LOOK_BACKS:
+        earlier = (
+            "(PARTITION BY season_id, id ORDER BY gameweek "
+            f"RANGE BETWEEN {look_back} PRECEDING AND 1 PRECEDING)"
+        )
+        chances = f"sum(matches) OVER {earlier}"
+        features.append(f"if({chances} > 0, 0, matches)")
         for stat in ("total_points", "ict_index", "full_appearance", "nineties"):
-            inputs.append(matches * or_zero(F.try_divide(F.sum(stat).over(earlier), chances)))
-    return lines.withColumn("inputs", F.array(*(value.cast("double") for value in inputs)))
+            features.append(f"matches * try_divide(sum({stat}) OVER {earlier}, {chances})")
+    values = (F.expr(f"coalesce(double({feature}), 0)") for feature in features)
+    return lines.withColumn("features", array_to_vector(F.array(*values)))
 
 
 def points_forecast(spark: SparkSession, source: Source) -> DataFrame:

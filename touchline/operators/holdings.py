@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.game import MANAGER_KEY, SQUAD_KEY
-from touchline.operators.skew import deal_to_shards, shard_counts, spread_by
+from touchline.operators.skew import deal_to_shards, shard_counts, spread_groups
 
 MANAGERS_PER_SHARD = 4096
 SHARD_KEY = ["season_id", "shard"]
@@ -26,7 +26,7 @@ def manager_shards(squads: DataFrame, shard_size: int = MANAGERS_PER_SHARD) -> D
 def by_manager_shard(squads: DataFrame, shards: DataFrame) -> GroupedData:
     """Squads grouped by season and shard, with all of a manager's squads in the same one."""
     dealt = deal_to_shards(squads, shards, ["season_id"], "manager_id")
-    return spread_by(dealt.select(*SQUAD_KEY, "shard", "held"), SHARD_KEY).groupBy(*SHARD_KEY)
+    return spread_groups(dealt.select(*SQUAD_KEY, "shard", "held"), SHARD_KEY)
 
 
 def co_holdings(squads: DataFrame, shards: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.game import GAMEWEEK_KEY, SQUAD_KEY
 from touchline.operators.holdings import held_cells
-from touchline.operators.skew import copy_to_shards, deal_to_shards, shard_counts
+from touchline.operators.skew import copy_to_shards, deal_to_shards, shard_counts, spread_groups
 from touchline.storage.scratch import checkpoint
 
 SQUADS_PER_SHARD = 8192
@@ -43,7 +43,7 @@ def frequent_sets(
 
     def shards_of(some_gameweeks: DataFrame) -> GroupedData:
         dealt = deal_to_shards(squads, some_gameweeks, GAMEWEEK_KEY, "manager_id")
-        return dealt.select(*_SHARD, "held").groupBy(*_SHARD)
+        return spread_groups(dealt.select(*_SHARD, "held"), _SHARD)
 
     def mine(key: tuple, shard: pa.Table) -> pa.Table:
         return _mine(key, shard, largest_set)

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from touchline.operators.skew import spread_groups
+
 _SCHEMA = "season_id bigint, id bigint, place int, similar_id bigint, distance double"
 
 
@@ -38,7 +40,7 @@ def nearest_peers(
         )
 
     groups = players.select("season_id", peer_key, "id", *coordinates)
-    return groups.groupBy("season_id", peer_key).applyInArrow(search, _SCHEMA)
+    return spread_groups(groups, ["season_id", peer_key]).applyInArrow(search, _SCHEMA)
 
 
 def _sweep(ids: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import span
@@ -53,6 +53,11 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by `keys` for a NumPy kernel, with the groups spread over all tasks."""
+    return spread_by(rows, keys).groupBy(*keys)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], member: str, tile_size: int
 ) -> DataFrame:

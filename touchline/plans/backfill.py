@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import gameweek_from_key
 from touchline.game import GAMEWEEK_KEY
-from touchline.plans.summary import narrow_to, rebuild_summary, stored_summary
+from touchline.plans.summary import rebuild_summary, stored_summary
 from touchline.sources.landing import Landing, Source
 from touchline.storage.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def run_backfill(landing: Landing, warehouse: Warehouse, requests: DataFrame) ->
     """
     rejected = with_gameweek(requests).where(F.isnull("gameweek")).drop("gameweek").distinct()
     warehouse.report(REJECTED_KEYS, rejected)
-    rebuild_summary(narrow_to(landing, chosen_gameweeks(requests)), warehouse)
+    rebuild_summary(landing.for_gameweeks(chosen_gameweeks(requests)), warehouse)
 
 
 def backfill(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,17 @@
 """The first step of a job: parse each response once, and report those that are broken."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.responses import current_and_unusable, faulty_rows, usable
 from touchline.operators.squads import pick_rows
 from touchline.operators.stats import player_lines
 from touchline.operators.unions import union_by_name
+from touchline.session import run_together
 from touchline.sources.feeds import LIVE, PICKS, Feed
 from touchline.sources.landing import Landing, Source
-from touchline.storage.scratch import checkpoint_all
+from touchline.storage.scratch import checkpoint
 from touchline.storage.warehouse import Warehouse
 
 REJECTED_RESPONSES = "rejected_responses"
@@ -16,7 +19,11 @@ REJECTED_RESPONSES = "rejected_responses"
 
 def take_in(landing: Landing, warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
     """The current responses of each feed, checkpointed so that later steps don't parse again."""
-    screened = checkpoint_all(*(current_and_unusable(landing.decoded(f), f) for f in feeds))
+
+    def screen(feed: Feed) -> DataFrame:
+        return checkpoint(current_and_unusable(landing.decoded(feed), feed))
+
+    screened = run_together(landing.spark, *(partial(screen, feed) for feed in feeds))
     warehouse.report(REJECTED_RESPONSES, union_by_name(map(faulty_rows, screened, feeds)))
     return [usable(responses) for responses in screened]
 

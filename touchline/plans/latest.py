@@ -31,7 +31,8 @@ def update_latest(landing: Landing, warehouse: Warehouse) -> DataFrame:
     store_summary(inputs_around(latest, landing, warehouse), warehouse)
     publish(warehouse)
 
-    published = warehouse.spark.table(warehouse.season_table).drop("other_stats")
+    season_table = warehouse.spark.table(warehouse.season_table)
+    published = season_table.select(*warehouse.summary.columns).drop("other_stats")
     stored = F.count_distinct("gameweek").alias("stored_gameweeks")
     counts = published.groupBy("season_id").agg(stored)
     updated = latest.select(*GAMEWEEK_KEY).join(counts, "season_id")
@@ -49,5 +50,5 @@ def _latest_live(landing: Landing, warehouse: Warehouse) -> DataFrame:
         .where(F.col("gameweek") >= or_zero("stored"))
         .drop("stored")
     )
-    (live,) = take_in(landing.only(candidates, LIVE), warehouse, OPEN_LIVE)
+    (live,) = take_in(landing.for_gameweeks(checkpoint(candidates)), warehouse, OPEN_LIVE)
     return checkpoint(top_per_group(live, ["season_id"], [F.desc("gameweek")], 1).drop("place"))

@@ -1,12 +1,10 @@
 """Statistics that the declared schema doesn't know, handed to users without a code change."""
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.game import LINE_KEY, STATS
+from touchline.operators.stat_columns import RESERVED_KEYS, stat_keys, with_stat_columns
 from touchline.operators.stats import player_lines
 from touchline.plans.intake import take_in
 from touchline.sources.feeds import OPEN_LIVE
@@ -16,51 +14,22 @@ from touchline.storage.warehouse import Warehouse
 
 CLASHING_KEYS = "clashing_stat_keys"
 
-# A statistic under one of these names would override the line's own column.
-RESERVED_KEYS = ("id", "gameweek")
-
-# Beyond this many keys the rarest get no column; `other_stats` still holds every one of them.
-MOST_ADDED_COLUMNS = 200
-
 
 def store_open_lines(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """Rewrite the stat lines with a text column per discovered key, and read them back.
+    """Rewrite the stat lines with a column per discovered key, and read them back.
 
     A column is null both where the key is absent and where it is null; the map `other_stats`
-    tells the two apart.
+    tells the two apart. Keys that clash with the line's own columns are reported and left out.
     """
     (live,) = take_in(landing, warehouse, OPEN_LIVE)
-    lines = player_lines(live, [*STATS, "other_stats"])
-    keys = checkpoint(
-        player_lines(live, ["other_stats"])
-        .select(F.explode(F.map_keys("other_stats")).alias("stat_key"))
-        .groupBy("stat_key")
-        .agg(F.count("*").alias("lines"))
-    )
-    clashes = F.col("stat_key").isin(*RESERVED_KEYS)
-    warehouse.report(CLASHING_KEYS, keys.where(clashes))
-    commonest = keys.where(~clashes).orderBy(F.desc("lines"), "stat_key").take(MOST_ADDED_COLUMNS)
+    keys = checkpoint(stat_keys(player_lines(live, ["other_stats"])))
+    warehouse.report(CLASHING_KEYS, keys.where(F.col("stat_key").isin(*RESERVED_KEYS)))
 
-    names = column_names((row.stat_key for row in commonest), lines.columns)
-    added = {name: F.try_element_at("other_stats", F.lit(key)) for key, name in names.items()}
     allowed = F.map_filter("other_stats", lambda key, _: ~key.isin(*RESERVED_KEYS))
-    wide = lines.withColumns({"other_stats": allowed, **added})
+    lines = with_stat_columns(player_lines(live, [*STATS, "other_stats"]), keys)
     path = f"{warehouse.root}/open_stat_lines"
-    wide.write.mode("overwrite").parquet(path)
-    return warehouse.spark.read.schema(wide.schema).parquet(path)
-
-
-def column_names(keys: Iterable[str], existing: Iterable[str]) -> dict[str, str]:
-    """A distinct, plain column name for each key. Spark's column names ignore case; keys don't."""
-    taken = {name.lower() for name in existing}
-    names = {}
-    for key in sorted(keys):
-        name = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[key] = name
-    return names
+    lines.withColumn("other_stats", allowed).write.mode("overwrite").parquet(path)
+    return warehouse.spark.read.schema(lines.schema).parquet(path)
 
 
 def open_stat_values(spark: SparkSession, source: Source) -> DataFrame:

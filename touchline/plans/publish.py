@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.stat_columns import stat_keys, with_stat_columns
 from touchline.plans.summary import rebuild_summary
 from touchline.sources.landing import Landing, Source
 from touchline.storage.drift import read_drifted
@@ -32,10 +33,13 @@ def load_season_table(rows: DataFrame, warehouse: Warehouse) -> None:
 
 
 def publish(warehouse: Warehouse) -> None:
-    """Reload the season table from all stored gameweeks, and check that every row arrived."""
+    """Reload the season table from all stored gameweeks, and check that every row arrived.
+
+    Each undeclared statistic also becomes a column, null for gameweeks that didn't send it.
+    """
     warehouse.summary.finish_pending()
     stored = warehouse.summary.read()
-    load_season_table(stored, warehouse)
+    load_season_table(with_stat_columns(stored, stat_keys(stored)), warehouse)
     expected, loaded = stored.count(), warehouse.spark.table(warehouse.season_table).count()
     if loaded != expected:
         raise RuntimeError(f"{warehouse.season_table} has {loaded} rows instead of {expected}")

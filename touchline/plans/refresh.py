@@ -13,7 +13,7 @@ from touchline.game import GAMEWEEKS
 from touchline.plans.publish import publish
 from touchline.plans.snapshot import refresh_players
 from touchline.plans.summary import store_summary, summary_inputs
-from touchline.sources.feeds import LIVE, PICKS
+from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, PICKS
 from touchline.sources.landing import Landing, Source
 from touchline.storage.filesystem import read_note, write_note
 from touchline.storage.warehouse import Warehouse
@@ -71,7 +71,8 @@ def refresh_seasons(
 def _choose(landing: Landing, seasons: list[int] | None, gameweeks: list[int]) -> Landing:
     if seasons is not None:
         landing = landing.where(F.col("season_id").isin(seasons))
-    listed = landing.only(landing.table("seasons").select("season_id"))
+    # Picks need no such filter: only a listed season has a manager whose picks are read.
+    listed = landing.only(landing.table("seasons").select("season_id"), BOOTSTRAP, LIVE, FIXTURES)
     return listed.where(F.col("gameweek").isin(gameweeks), LIVE, PICKS)
 
 

@@ -10,8 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.gameweeks import span
-from touchline.game import GAMEWEEK_KEY, HORIZON, LINE_KEY, STATS
+from touchline.game import GAMEWEEK_KEY, LINE_KEY, STATS
 from touchline.operators.skew import splittable_join
 from touchline.operators.squads import pick_rows
 from touchline.operators.stats import stat_entries
@@ -42,13 +41,6 @@ class SummaryInputs(NamedTuple):
     picks: DataFrame
 
 
-def narrow_to(landing: Landing, gameweeks: DataFrame) -> Landing:
-    """Drop the live, picks and fixtures responses that summarizing `gameweeks` doesn't need."""
-    ahead = F.explode(span(F.col("gameweek") + 1, F.col("gameweek") + HORIZON))
-    events = gameweeks.select("season_id", ahead.alias("event"))
-    return landing.only(gameweeks.select(*GAMEWEEK_KEY), LIVE, PICKS).only(events, FIXTURES)
-
-
 def summary_inputs(landing: Landing, warehouse: Warehouse) -> SummaryInputs:
     """Take in everything that has landed."""
     feeds = (OPEN_LIVE, BOOTSTRAP, FIXTURES, PICKS)
@@ -57,7 +49,7 @@ def summary_inputs(landing: Landing, warehouse: Warehouse) -> SummaryInputs:
 
 def inputs_around(live: DataFrame, landing: Landing, warehouse: Warehouse) -> SummaryInputs:
     """Take in just what is needed to summarize live responses that are already at hand."""
-    needed = narrow_to(landing.only_my_picks(), live).only(live.select("season_id"), BOOTSTRAP)
+    needed = landing.only_my_picks().for_gameweeks(live, all_bootstraps=False)
     return SummaryInputs(live, *take_in(needed, warehouse, BOOTSTRAP, FIXTURES, PICKS))
 
 

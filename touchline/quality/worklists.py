@@ -19,8 +19,8 @@ from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, PICKS, UNPLAYED,
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
 
-# The mid-season rebuild, when the winter transfer window has closed.
-WINTER_REBUILD = datetime(2023, 2, 1, tzinfo=UTC)
+# The moment to compare with when the caller names none.
+DEFAULT_LAST_RUN = datetime(2023, 2, 1, tzinfo=UTC)
 
 
 def refetch_worklist(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +71,7 @@ def _unanswered_picks(progress: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def stale_gameweeks(
-    spark: SparkSession, source: Source, last_run: datetime = WINTER_REBUILD
+    spark: SparkSession, source: Source, last_run: datetime = DEFAULT_LAST_RUN
 ) -> DataFrame:
     """The played gameweeks whose inputs changed since `last_run`, and which inputs did."""
     landing = Landing.of(spark, source).only_my_picks()

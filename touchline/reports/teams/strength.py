@@ -9,6 +9,7 @@ from touchline.functions.gameweeks import count_gameweeks, span
 from touchline.game import GAMEWEEK_KEY, LAST_GAMEWEEK, PLAYER_KEY, TEAM_GAMEWEEK_KEY, TEAM_KEY
 from touchline.operators.players import known_teams, positioned_players
 from touchline.operators.schedule import finished, look_ahead, match_sides
+from touchline.operators.skew import spread_groups
 from touchline.operators.stats import in_gameweeks_of, point_lines
 from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE
 from touchline.sources.landing import Landing, Source
@@ -128,7 +129,7 @@ def team_strength_ratings(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(F.expr("goals_for < goals_against")).alias("losses"),
         )
     )
-    return pairings.groupBy("season_id").applyInPandas(_solve_ratings, _RATINGS_SCHEMA)
+    return spread_groups(pairings, ["season_id"]).applyInPandas(_solve_ratings, _RATINGS_SCHEMA)
 
 
 def _solve_ratings(pairings: pd.DataFrame) -> pd.DataFrame:

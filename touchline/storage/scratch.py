@@ -4,6 +4,7 @@ import re
 import tempfile
 from functools import partial
 from threading import Lock
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir() or ""
+        folder = (spark.conf.get(_SETTING, None) or in_use).rstrip("/")
         if not folder:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {_SETTING} to a folder that the whole cluster shares")
             folder = tempfile.mkdtemp(prefix="touchline-")
-        if not context.getCheckpointDir():
+        if not in_use or urlsplit(folder).path not in in_use:
             context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.sources.feeds import Feed
-from touchline.sources.landing import Landing, spread_small_scan
+from touchline.sources.landing import Landing
 from touchline.storage.warehouse import Warehouse
 
 
@@ -57,4 +57,4 @@ def progress_folder(warehouse: Warehouse, stream: str) -> str:
 def as_landing(spark: SparkSession, batches: Mapping[Feed, DataFrame]) -> Landing:
     """A batch of each of some feeds, in the form that the batch jobs read."""
     tables = {feed.table: rows for feed, rows in batches.items()}
-    return Landing(spark, lambda name: spread_small_scan(tables[name]))
+    return Landing(spark, tables.__getitem__)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.game import GAMEWEEK_KEY, SQUAD_KEY
 from touchline.operators.scoring import squad_scores, with_live
+from touchline.operators.skew import splittable_join
 from touchline.operators.unions import union_by_name
 from touchline.plans.intake import take_in
 from touchline.session import run_together
@@ -63,9 +64,7 @@ def follow_scores(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
 
 def _new_or_needed(new: DataFrame, applied: KeyedTable, needed_by: DataFrame) -> DataFrame:
     """One side's new responses, plus its standing ones in gameweeks that the other side changed."""
-    standing = (
-        applied.read_near(needed_by)
-        .join(needed_by.select(*GAMEWEEK_KEY).distinct(), GAMEWEEK_KEY, "semi")
-        .join(new, list(applied.key), "anti")
-    )
+    changed = needed_by.select(*GAMEWEEK_KEY).distinct()
+    needed = splittable_join(applied.read_near(needed_by), changed, GAMEWEEK_KEY, "semi")
+    standing = needed.join(new, list(applied.key), "anti")
     return new.select(*applied.columns).unionByName(standing)

@@ -45,7 +45,7 @@ def gameweek_from_key(spark: SparkSession, source: Source) -> DataFrame:
 def select_gameweeks(spark: SparkSession, source: Source) -> DataFrame:
     """The entries of the gameweeks that backfill requests choose; no other body is parsed."""
     landing = Landing.of(spark, source)
-    chosen = landing.only(chosen_gameweeks(landing.table("backfill_requests")), LIVE)
+    chosen = landing.for_gameweeks(chosen_gameweeks(landing.table("backfill_requests")))
     return stat_entries(chosen.current(LIVE)).select(*LINE_KEY, *STATS)
 
 

@@ -41,7 +41,8 @@ def replace_table(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.trial(spark)
     rebuild_summary(Landing.of(spark, source), warehouse)
     publish(warehouse)
-    return _spell_out_other_stats(spark.table(warehouse.season_table))
+    published = spark.table(warehouse.season_table)
+    return _spell_out_other_stats(published.select(*warehouse.summary.columns))
 
 
 def _spell_out_other_stats(summary: DataFrame) -> DataFrame:
