@@ -1,5 +1,7 @@
 """The command line, run inside the test session."""
 
+from os.path import relpath
+
 import pytest
 
 from tests.comparing import values
@@ -35,6 +37,19 @@ def test_jobs_write_to_the_chosen_environment_only(spark, tables, production, tm
     assert (tmp_path / "live" / "picks").exists() and not (tmp_path / "dev").exists()
 
 
+def test_a_relative_root_also_holds_the_season_table(spark, tmp_path):
+    settings, root = tmp_path / "relative.toml", tmp_path / "deep" / "store"
+    settings.write_text(f'[development]\nroot = "{relpath(root)}"\ndatabase = "cli_relative"\n')
+    main(["publish", "--settings", str(settings)])
+    assert (root / "published" / "season_summary").exists()
+
+
+def test_an_unknown_environment_is_a_usage_error(production, capsys):
+    with pytest.raises(SystemExit):
+        main(["publish", *production, "--environment", "staging"])
+    assert "no environment 'staging'" in capsys.readouterr().err
+
+
 def test_a_query_is_written_to_a_folder(spark, tables, tmp_path):
     main(["query", "manager_gameweek_scores", *tables, "--output", str(tmp_path / "scores")])
     assert values(spark.read.parquet(str(tmp_path / "scores")), "manager_id", "score") == [(7, 2)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.catalog import QUERIES, TOPICS
-from touchline.environments import DEVELOPMENT, Environment, load_environment
+from touchline.environments import DEVELOPMENT, load_environment
 from touchline.game import GAMEWEEKS
 from touchline.plans.backfill import run_backfill
 from touchline.plans.compaction import compact
@@ -50,7 +50,13 @@ STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, or else the command line, names."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "environment" in options:
+        try:
+            options.environment = load_environment(options.settings, options.environment)
+        except (OSError, TypeError, ValueError) as error:
+            parser.error(f"unusable settings: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     options.run(options)
@@ -60,7 +66,7 @@ def _refresh(options: Namespace) -> None:
     """Rebuild the player snapshot, the gameweek summary and the season table, in that order."""
     refresh_seasons(
         _landing(options),
-        _environment(options),
+        options.environment,
         seasons=options.seasons,
         gameweeks=options.gameweeks,
         run_id=options.run_id,
@@ -125,12 +131,8 @@ def _landing(options: Namespace) -> Landing:
     return landing_from_files(landing, options.files) if options.files else landing
 
 
-def _environment(options: Namespace) -> Environment:
-    return load_environment(options.settings, options.environment)
-
-
 def _warehouse(options: Namespace) -> Warehouse:
-    return _environment(options).warehouse(build_session())
+    return options.environment.warehouse(build_session())
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:

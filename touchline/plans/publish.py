@@ -6,6 +6,7 @@ from touchline.operators.stat_columns import stat_keys, with_stat_columns
 from touchline.plans.summary import rebuild_summary
 from touchline.sources.landing import Landing, Source
 from touchline.storage.drift import read_drifted
+from touchline.storage.filesystem import qualified
 from touchline.storage.warehouse import SUMMARY_SCHEMA, Warehouse
 
 GAMEWEEK_TOTALS = """
@@ -25,7 +26,7 @@ GAMEWEEK_TOTALS = """
 def load_season_table(rows: DataFrame, warehouse: Warehouse) -> None:
     """Create the season table or replace all it holds. Returns once loaded, raises otherwise."""
     spark = warehouse.spark
-    location = f"{warehouse.root}/published"
+    location = qualified(spark, f"{warehouse.root}/published")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION {{at}}", at=location)
     rows.write.saveAsTable(
         warehouse.season_table, "parquet", mode="overwrite", path=f"{location}/season_summary"
