@@ -12,6 +12,8 @@ distances AS (
     FROM profiles a JOIN profiles b USING (season_id, position)
     WHERE a.id <> b.id
 )
-SELECT *, row_number() OVER (PARTITION BY season_id, id ORDER BY distance, similar_id)::INTEGER AS place
+SELECT season_id, id,
+       row_number() OVER (PARTITION BY season_id, id ORDER BY distance, similar_id)::INTEGER AS place,
+       similar_id, distance
 FROM distances
 QUALIFY place <= 5

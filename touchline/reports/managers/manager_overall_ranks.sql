@@ -9,6 +9,8 @@ ranked AS (
            count(*) OVER (PARTITION BY season_id, gameweek) AS managers
     FROM totals
 )
-SELECT *, lag(overall_rank) OVER (PARTITION BY season_id, manager_id ORDER BY gameweek)
-          - overall_rank AS movement
+SELECT season_id, gameweek, manager_id, total, overall_rank,
+       lag(overall_rank) OVER (PARTITION BY season_id, manager_id ORDER BY gameweek) - overall_rank
+           AS movement,
+       managers
 FROM ranked

@@ -1,5 +1,6 @@
 """A Spark session tuned for the feeds, and a way to keep it busy."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,34 +10,51 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only make the jobs faster.
+# Settings that Spark reads only when it starts.
+STARTUP = {
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each batch of a stream repeats the same plans; these let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Defaults that give way to the cluster's own settings. No result depends on them.
 TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet shrinks JSON about twentyfold, so a small split is already a long task.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # A live body can pass 200 KB, and the usual 4,096 rows of those would take a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Responses cross shuffles packed in arrays and grow again afterwards.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Each batch of a stream repeats the same plans; these let it reuse their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Listing a season block's 38 gameweek folders is not worth a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "40",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
     """Get or start a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("touchline").config(map={**TUNING, **settings})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("touchline").config(map={**STARTUP, **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, tuning = spark.sparkContext, dict(TUNING)
+    if is_single_machine(spark):
+        tuning["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    given = context.getConf()
+    for key, value in tuning.items():
+        if key not in settings and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -1,6 +1,5 @@
 """Scratch space that survives the loss of an executor."""
 
-import re
 import tempfile
 from functools import partial
 from threading import Lock
@@ -9,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import run_together
+from touchline.session import is_single_machine, run_together
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = Lock()
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir() or ""
         folder = (spark.conf.get(_SETTING, None) or in_use).rstrip("/")
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {_SETTING} to a folder that the whole cluster shares")
             folder = tempfile.mkdtemp(prefix="touchline-")
         if not in_use or urlsplit(folder).path not in in_use:

@@ -257,7 +257,12 @@ described_entries AS (
     WHERE status = 'written'
 ),
 stored_summary AS (
-    SELECT e.* EXCLUDE (stats), my_team_position, multiplier, is_captain, is_vice_captain,
+    SELECT season_id, id, gameweek, minutes, goals_scored, assists, goals_conceded, bonus,
+           total_points, influence, creativity, threat, ict_index, expected_goals, expected_assists,
+           expected_goal_involvements, expected_goals_conceded,
+           first_name, second_name, full_name, team_id, position, team_name,
+           my_team_position, multiplier, is_captain, is_vice_captain,
+           team_to_play_1, team_to_play_2, team_to_play_3, team_to_play_4, team_to_play_5,
            coalesce(array_to_string(list_transform(
                list_sort(list_filter(json_keys(stats), lambda name: NOT list_contains(counts || metrics, name))),
                lambda name: concat_ws('=', name, stats ->> ('/' || name))), ','), '') AS other_stats
