@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import span
 
+BROADCAST_ROWS = 100_000
+
 
 def splittable_join(
     skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -14,11 +16,11 @@ def splittable_join(
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
     Spark splits a hot key only if both inputs come straight from a shuffle and no later step
-    relies on the join's partitioning. Joining on a hash of the keys as well changes no result,
-    but gives the join a partitioning that no neighbouring step shares. There is no broadcast
-    hint: Spark broadcasts `other` if it is small enough, and shuffles it otherwise.
+    relies on the join's partitioning. Joining on one bit of a hash of the keys as well changes no
+    result, but gives the join a partitioning that no neighbouring step shares. There is no
+    broadcast hint: Spark broadcasts `other` if it is small enough, and shuffles it otherwise.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys)) > 0
     return (
         skewed.withColumn("key_hash", key_hash)
         .join(other.withColumn("key_hash", key_hash), [*keys, "key_hash"], how)
@@ -26,6 +28,11 @@ def splittable_join(
     )
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark `count` rows of a few numbers each for a broadcast, unless they are too many."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def shard_counts(members: DataFrame, group: Sequence[str], shard_size: int) -> DataFrame:
     """Per group: its `members`, and how many `shards` of about `shard_size` they need."""
     sizes = members.groupBy(*group).agg(F.count("*").alias("members"))
