@@ -140,12 +140,14 @@ def _without(doc_ids: pa.ChunkedArray, words: Words, removed: np.ndarray) -> pa.
     cut_to = np.minimum(first_bytes[ends], words.byte_bounds[text_of_word[starts] + 1])
     remaining = words.data[~covered(cut_from, cut_to, len(words.data))]
     remaining_bounds = words.byte_bounds - bounds_of(cut_to - cut_from)[bounds]
+    first_word = words.bounds[text_of_word[starts]]
+    spans = pa.StructArray.from_arrays([starts - first_word, ends - first_word], ["start", "end"])
     return pa.table(
         {
             "doc_id": doc_ids,
             "text": binaries(remaining, remaining_bounds).view(pa.string()),
             "n_words": words.counts,
             "n_removed": sums(ends - starts, bounds),
-            "removed": lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), bounds),
+            "removed": lists(spans, bounds),
         }
     )
