@@ -28,7 +28,7 @@ def pack(
     tokenizer: str,
     end_id: int,
     capacity: int = 2048,
-    slack: int = 16,
+    slack: int = 64,
     with_ids: bool = True,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
@@ -36,8 +36,9 @@ def pack(
 
     Per piece: `doc_id`, its `start` in the document, `length`, the checksum `ids_crc32`, the
     document's `doc_tokens`, `sequence_id`, the `offset` there, and the `ids` as little-endian
-    32-bit integers. Without `with_ids` only the layout is made, and no token is shuffled. No piece
-    leaves over `slack` tokens of its slot empty; `slack=capacity` cuts only overlong documents.
+    32-bit integers. Without `with_ids` only the layout is made, and no token is shuffled. A piece
+    is cut again if a sequence of such pieces would leave over `slack` tokens of their slots empty,
+    so `slack=capacity` cuts only overlong documents.
 
     A null or empty text is just `end_id`. Every row is packed, also a repeated one or one without
     `doc_id`. Sequence ids are unique but have gaps, and don't depend on the input's partitions.
@@ -110,7 +111,8 @@ def piece_bounds(doc_bounds: np.ndarray, capacity: int, slack: int) -> np.ndarra
         ends, left = ends[left > 0], left[left > 0]
         cuts.append(ends - left)
         kind = capacity // left
-        left = np.where(capacity // kind - left <= slack, 0, left - capacity // (kind + 1))
+        fits = kind * (capacity // kind - left) <= slack
+        left = np.where(fits, 0, left - capacity // (kind + 1))
     return np.sort(np.concatenate(cuts))
 
 
