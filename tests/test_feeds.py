@@ -32,6 +32,8 @@ NOT_JSON = [
     '{"key": 01}',
     '{"key": "line\nbreak"}',
     "{} // remark",
+    '[]],"closed":true} junk',
+    '[]],"seal":42} junk',
 ]
 
 

@@ -1,7 +1,8 @@
 """Strict JSON parsing.
 
 Spark's parsers stop after the first value, so they accept `{} trailing text`. Here a text is
-parsed inside a wrapper object whose last key is reached only if the text is one whole value.
+parsed inside a wrapper object whose last key is reached only if the text is one whole value. That
+key holds the text's own hash, which a text that closes the wrapper itself can't supply.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,16 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_AS_ITEM = ('{"items":[', '],"closed":true}')
-_AS_MEMBER = ('{"member":', ',"closed":true}')
+_AS_ITEM = ('{"items":[', '],"seal":')
+_AS_MEMBER = ('{"member":', ',"seal":')
 
 
 def _parse_wrapped(text: Column, wrapper: tuple[str, str], *fields: str) -> Column:
     opening, closing = wrapper
-    schema = ", ".join([*fields, "closed boolean", "corrupt string"])
-    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, _STRICT)
+    schema = ", ".join([*fields, "seal bigint", "corrupt string"])
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit(opening), text, F.lit(closing), seal, F.lit("}"))
+    return F.from_json(wrapped, schema, _STRICT)
 
 
 def is_json(text: Column) -> Column:
@@ -27,7 +30,7 @@ def is_json(text: Column) -> Column:
 
     Nothing else fits both as an array item and as an object member.
     """
-    clean = F.struct(F.lit(True).alias("closed"), F.lit(None).cast("string").alias("corrupt"))
+    clean = F.struct(F.xxhash64(text).alias("seal"), F.lit(None).cast("string").alias("corrupt"))
     fits_as_member = _parse_wrapped(text, _AS_MEMBER).eqNullSafe(clean)
     return fits_as_member & _parse_wrapped(text, _AS_ITEM).eqNullSafe(clean)
 
@@ -40,7 +43,8 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     fit the schema are scanned again, to tell foreign JSON from broken JSON.
     """
     wrapped = _parse_wrapped(text, _AS_ITEM, f"items array<{schema}>")
-    fits = F.expr("wrapped.closed AND wrapped.corrupt IS NULL AND size(wrapped.items) = 1")
+    sealed = F.col("wrapped.seal") == F.xxhash64(text)
+    fits = sealed & F.expr("wrapped.corrupt IS NULL AND size(wrapped.items) = 1")
     return (
         rows.withColumn("wrapped", wrapped)
         .withColumn("wrapped", F.explode(F.array("wrapped")))

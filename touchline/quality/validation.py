@@ -10,13 +10,13 @@ from touchline.game import GAMEWEEK_KEY, SQUAD_KEY
 from touchline.operators.entries import first_entries, unpack
 from touchline.operators.players import known_players, player_entries, team_entries
 from touchline.operators.ranking import top_per_group
-from touchline.operators.responses import current, response_order
+from touchline.operators.responses import response_order
 from touchline.operators.schedule import match_sides
 from touchline.operators.squads import pick_entries, valid_squads
 from touchline.operators.stats import stat_entries
 from touchline.operators.summary import summary_opponents, with_status
 from touchline.operators.unions import union_by_name
-from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, PICKS, SQUAD_OK, UNPLAYED, sent_stats
+from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, PICKS, SENT_LIVE, SQUAD_OK, UNPLAYED
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
 
@@ -118,8 +118,8 @@ def _tally(rows: DataFrame, id_column: str, **findings: Column) -> DataFrame:
 
 def stats_key_drift(spark: SparkSession, source: Source) -> DataFrame:
     """When each stats key appears in a season, and how often it is filled, blank or absent."""
-    decoded = Landing.of(spark, source).decoded(LIVE).withColumn("sent_list", sent_stats())
-    entries = unpack(current(decoded, LIVE), GAMEWEEK_KEY, {"id": "id_list", "sent": "sent_list"})
+    live = Landing.of(spark, source).current(SENT_LIVE)
+    entries = unpack(live, GAMEWEEK_KEY, {"id": "id_list", "sent": "sent_list"})
     values = first_entries(entries).select(
         *GAMEWEEK_KEY, F.posexplode_outer("sent").alias("place", "stat_key", "value")
     )

@@ -116,12 +116,14 @@ class LiveFeed(Feed):
         ", ".join(f"{stat}: {'bigint' if stat in COUNTS else 'string'}" for stat in STATS)
     )
 
+    def _metric_texts(self) -> list[Column]:
+        return [F.col(f"document.elements.stats.{metric}") for metric in METRICS]
+
     def _fault(self) -> Column:
-        metrics = (f"document.elements.stats.{metric}" for metric in METRICS)
         return (
             F.when(F.isnull("document.elements"), WRONG_SHAPE)
             .when(F.size("document.elements") == 0, UNPLAYED)
-            .when(~all_decimal(*metrics), BAD_METRIC)
+            .when(~all_decimal(*self._metric_texts()), BAD_METRIC)
         )
 
     def _contents(self) -> dict[str, Column]:
@@ -144,13 +146,30 @@ class OpenLiveFeed(LiveFeed):
         # Searching is far cheaper than the second parse that it saves on plain bodies. An escape
         # could spell a key in a way that the search doesn't see.
         worth_parsing = F.col("body").rlike(self._UNDECLARED_STAT) | F.col("body").contains("\\")
+        sent = F.from_json("body", "elements array<struct<stats: map<string, string>>>")["elements"]
         undeclared = F.transform(
-            sent_stats(), lambda stats: F.map_filter(stats, lambda key, _: ~key.isin(*STATS))
+            sent["stats"], lambda stats: F.map_filter(stats, lambda key, _: ~key.isin(*STATS))
         )
         others = F.when(worth_parsing, undeclared).otherwise(F.array())
         return {**super()._contents(), "other_stats_list": others}
 
 
+class SentLiveFeed(LiveFeed):
+    """The live feed as `sent_list`: per entry, a map from every stats key to its text."""
+
+    body_schema = "struct<elements: array<struct<id: bigint, stats: map<string, string>>>>"
+
+    def _metric_texts(self) -> list[Column]:
+        def of_entry(stats: Column) -> Column:
+            return F.array(*(F.try_element_at(stats, F.lit(metric)) for metric in METRICS))
+
+        return [F.flatten(F.transform("document.elements.stats", of_entry))]
+
+    def _contents(self) -> dict[str, Column]:
+        entries = F.col("document.elements")
+        return {"id_list": entries["id"], "sent_list": entries["stats"]}
+
+
 class PicksFeed(Feed):
     """A manager's squad for one gameweek.
 
@@ -197,15 +216,10 @@ class PicksFeed(Feed):
         }
 
 
-def sent_stats() -> Column:
-    """Per entry of a live `body`, its whole stats object as a map from key to text."""
-    parsed = F.from_json("body", "elements array<struct<stats: map<string, string>>>")
-    return parsed["elements"]["stats"]
-
-
 BOOTSTRAP = BootstrapFeed()
 LIVE = LiveFeed()
 OPEN_LIVE = OpenLiveFeed()
+SENT_LIVE = SentLiveFeed()
 FIXTURES = FixturesFeed()
 PICKS = PicksFeed()
 
