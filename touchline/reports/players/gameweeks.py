@@ -86,9 +86,13 @@ def metric_correlations(spark: SparkSession, source: Source) -> DataFrame:
         .join(positioned_players(landing.current(BOOTSTRAP)), PLAYER_KEY)
         .unpivot(["position", "next_points"], METRICS, "metric", "value")
     )
-    # A constant has no spread at all, which makes the quotient null where `corr` would raise.
+    # Merging tasks' sums leaves a constant a tiny spread, so only its extremes show what it is.
+    paired = F.isnotnull("value") & F.isnotnull("next_points")
+    value, points = (F.when(paired, F.col(name)) for name in ("value", "next_points"))
+    both_vary = (F.min(value) < F.max(value)) & (F.min(points) < F.max(points))
     spread = F.sqrt(F.regr_sxx("next_points", "value") * F.regr_syy("next_points", "value"))
+    correlation = F.try_divide(F.regr_sxy("next_points", "value"), spread)
     return pairs.groupBy("position", "metric").agg(
         F.regr_count("next_points", "value").alias("pairs"),
-        F.try_divide(F.regr_sxy("next_points", "value"), spread).alias("correlation"),
+        F.when(both_vary, correlation).alias("correlation"),
     )
