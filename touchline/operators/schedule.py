@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import each_gameweek, span
 from touchline.game import HORIZON, LAST_GAMEWEEK, TEAM_GAMEWEEK_KEY, TEAM_KEY
+from touchline.operators.ranking import top_per_group
 
 OPPONENT_SEPARATOR = ", "
 OPPONENT_COLUMNS = [f"team_to_play_{offset}" for offset in range(1, HORIZON + 1)]
@@ -22,7 +23,10 @@ def match_entries(fixtures: DataFrame) -> DataFrame:
 
 def match_sides(fixtures: DataFrame) -> DataFrame:
     """Each match as seen by each of its teams. A side whose own team is null is dropped."""
+    return _both_sides(match_entries(fixtures))
 
+
+def _both_sides(matches: DataFrame) -> DataFrame:
     def side(venue: str, team: str, opponent: str) -> Column:
         return F.struct(
             F.lit(venue).alias("venue"),
@@ -33,13 +37,36 @@ def match_sides(fixtures: DataFrame) -> DataFrame:
         )
 
     both = F.array(side("home", "team_h", "team_a"), side("away", "team_a", "team_h"))
-    sides = match_entries(fixtures).select("season_id", "event", "seq", F.inline(both))
+    sides = matches.select("season_id", "event", "seq", F.inline(both))
     return sides.where(F.isnotnull("team_id"))
 
 
+def without_repeated_matches(fixtures: DataFrame) -> DataFrame:
+    """Keep, within each response, only the first listing of a match id."""
+
+    def is_first(match: Column, seq: Column) -> Column:
+        return match["id"].isNull() | (F.array_position("matches.id", match["id"]) == seq + 1)
+
+    return fixtures.withColumn("matches", F.filter("matches", is_first))
+
+
+def is_finished() -> Column:
+    """Whether a side has an opponent and both scores."""
+    return F.isnotnull("team_against_id") & F.isnotnull("goals_for") & F.isnotnull("goals_against")
+
+
 def finished(sides: DataFrame) -> DataFrame:
-    """The sides that have an opponent and both scores."""
-    return sides.dropna(subset=["team_against_id", "goals_for", "goals_against"])
+    """The sides that are finished."""
+    return sides.where(is_finished())
+
+
+def distinct_results(fixtures: DataFrame) -> DataFrame:
+    """Both sides of each finished match. A match id counts once, as its last event lists it."""
+    played = match_entries(fixtures).dropna(
+        subset=["team_h", "team_a", "team_h_score", "team_a_score"]
+    )
+    same_match = ["season_id", "id", F.when(F.isnull("id"), F.struct("event", "seq"))]
+    return _both_sides(top_per_group(played, same_match, [F.desc("event"), "seq"], 1))
 
 
 def name_opponents(sides: DataFrame, teams: DataFrame) -> DataFrame:

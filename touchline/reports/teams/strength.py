@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import count_gameweeks, span
+from touchline.functions.values import total
 from touchline.game import GAMEWEEK_KEY, LAST_GAMEWEEK, PLAYER_KEY, TEAM_GAMEWEEK_KEY, TEAM_KEY
 from touchline.operators.players import known_teams, positioned_players
-from touchline.operators.schedule import finished, look_ahead, match_sides
+from touchline.operators.schedule import distinct_results, finished, look_ahead, match_sides
 from touchline.operators.skew import spread_groups
 from touchline.operators.stats import in_gameweeks_of, point_lines
+from touchline.operators.unions import union_by_name
 from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
@@ -23,15 +25,22 @@ _RATINGS_SCHEMA = (
 
 
 def league_table(spark: SparkSession, source: Source) -> DataFrame:
-    """Each season's football table so far, by points, then goal difference, then goals scored."""
-    results = finished(match_sides(Landing.of(spark, source).current(FIXTURES)))
+    """Each season's football table so far, by points, then goal difference, then goals scored.
+
+    A match counts once however often it is listed, and a team without a result has zeros.
+    """
+    landing = Landing.of(spark, source)
+    teams = known_teams(landing.current(BOOTSTRAP))
+    sides = union_by_name([distinct_results(landing.current(FIXTURES)), teams])
     margin = F.col("goals_for") - F.col("goals_against")
-    records = results.groupBy(*TEAM_KEY).agg(
+    records = sides.groupBy(*TEAM_KEY).agg(
+        F.max("team_name").alias("team_name"),
+        F.count("event").alias("played"),
         F.count_if(margin > 0).alias("wins"),
         F.count_if(margin == 0).alias("draws"),
         F.count_if(margin < 0).alias("losses"),
-        F.sum("goals_for").alias("goals_for"),
-        F.sum("goals_against").alias("goals_against"),
+        total("goals_for").alias("goals_for"),
+        total("goals_against").alias("goals_against"),
     )
     points = POINTS_FOR_A_WIN * F.col("wins") + F.col("draws")
     table = Window.partitionBy("season_id").orderBy(-points, -margin, F.desc("goals_for"))
