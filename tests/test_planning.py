@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tests.comparing import ask, assert_same_rows
+from tests.comparing import ask, assert_same_rows, values
 from tests.league import matches, numbers, player, roster, sample_tables, squad
 from tests.messy import fill_with_mess
 from touchline.advice.planning import transfer_plan
@@ -25,6 +25,20 @@ def is_legal(positions):
     return counts.total() == 11 and all(fits)
 
 
+def expected_totals(plans):
+    return plans.to_pandas().groupby(["season_id", "manager_id"]).expected_points.sum()
+
+
+def test_a_plan_starts_after_the_latest_played_gameweek_however_old_the_squad(spark, league):
+    for season, latest in ((1, 20), (2, 38)):
+        league.bootstrap(roster(player(1)), season=season)
+        for gameweek in (3, latest):
+            league.live(gameweek, numbers({1: 1}), season=season)
+        league.picks(7, 3, squad(1), season=season)
+    plan = transfer_plan(spark, league.save())
+    assert values(plan, "season_id", "gameweek") == [(1, gameweek) for gameweek in range(21, 26)]
+
+
 def test_a_double_is_bought_and_captained_and_a_blank_is_benched(spark, league):
     held = [player(place, team=place, position=each) for place, each in enumerate(POSITIONS)]
     doubler, too_dear, blanker = 20, 21, 2
@@ -87,14 +101,20 @@ def test_every_plan_keeps_to_the_rules_however_it_is_sharded(spark, league, tabl
     players = {(row["season_id"], row["id"]): row for row in ask("FROM players", folder)}
     squads = defaultdict(set)
     latest = """FROM holdings
-        SEMI JOIN (SELECT season_id, manager_id, max(gameweek) AS gameweek FROM scores GROUP BY ALL)
+        SEMI JOIN (SELECT season_id, manager_id, max(gameweek) AS gameweek
+                   FROM scores WHERE gameweek <= 35 GROUP BY ALL)
             USING (season_id, manager_id, gameweek)
+        JOIN (SELECT season_id, max(gameweek) AS now FROM played WHERE gameweek <= 35 GROUP BY ALL)
+            USING (season_id)
         SEMI JOIN players USING (season_id)"""
     for row in ask(latest, folder):
-        squads[row["season_id"], row["manager_id"], row["gameweek"]].add(row["id"])
+        squads[row["season_id"], row["manager_id"], row["now"]].add(row["id"])
 
-    plans = transfer_plan(spark, folder, shard_size=2).toArrow()
-    assert_same_rows(plans, transfer_plan(spark, folder))
+    plans = transfer_plan(spark, folder, as_of=35, shard_size=2).toArrow()
+    assert_same_rows(plans, transfer_plan(spark, folder, as_of=35))
+    kept = transfer_plan(spark, folder, as_of=35, allow_transfers=False).toArrow()
+    gains = expected_totals(plans) - expected_totals(kept)
+    assert gains.min() > -1e-6 and gains.max() > 0
     steps = {tuple(row[name] for name in SQUAD_KEY): row for row in plans.to_pylist()}
     assert len(steps) == plans.num_rows > 0
     for (season, manager, start), held in squads.items():

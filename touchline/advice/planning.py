@@ -1,10 +1,10 @@
 """A plan of transfers, line-ups and captains for each manager's next five gameweeks."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -58,9 +58,16 @@ _STEPS_SCHEMA = pa.schema(
 
 
 def transfer_plan(
-    spark: SparkSession, source: Source, shard_size: int = SQUADS_PER_SHARD
+    spark: SparkSession,
+    source: Source,
+    as_of: int = LAST_GAMEWEEK,
+    allow_transfers: bool = True,
+    shard_size: int = SQUADS_PER_SHARD,
 ) -> DataFrame:
-    """One row per manager and each of the five gameweeks after their latest played squad.
+    """One row per manager and each of the five gameweeks after the season's latest played one.
+
+    Managers start from their last squad in a played gameweek, however old. Gameweeks after `as_of`
+    count as unplayed. Without `allow_transfers`, the plan is the baseline of keeping the squad.
 
     A player is expected to score their recent points per match in every match of their team: twice
     in a double, not at all in a blank. Each gameweek allows one transfer, like for like, paid for
@@ -68,12 +75,14 @@ def transfer_plan(
     the remaining gameweeks. The row names the move, the best eleven, its captains and what they
     should score. The plan is greedy, not optimal, and ends with the season.
     """
-    landing = Landing.of(spark, source)
+    landing = Landing.of(spark, source).where(F.col("gameweek") <= as_of, LIVE, PICKS)
     live, players = checkpoint_all(
         keep_stats(landing.current(LIVE), ["total_points"]),
         known_players(landing.current(BOOTSTRAP)),
     )
-    latest = latest_squads(valid_squads(landing.current(PICKS)), live)
+    present = live.groupBy("season_id").agg(F.max("gameweek").alias("gameweek"))
+    latest = latest_squads(valid_squads(landing.current(PICKS)), live).drop("gameweek")
+    latest = splittable_join(latest, present, ["season_id"])
     squads = checkpoint(latest.where((F.col("gameweek") < LAST_GAMEWEEK) & (F.size("held") > 0)))
     scheduled = with_calendar(players, landing.current(FIXTURES))
     market = checkpoint(_outlooks(spread_by(scheduled, PLAYER_KEY), live, squads))
@@ -81,10 +90,14 @@ def transfer_plan(
     described = players.select("season_id").distinct()
     shards = shard_counts(squads, GAMEWEEK_KEY, shard_size).join(described, "season_id")
     shard = [*GAMEWEEK_KEY, "shard"]
+
+    def trade(shard_squads: pa.Table, on_offer: pa.Table) -> pa.Table:
+        return _trade(shard_squads, on_offer, allow_transfers)
+
     steps = (
         spread_groups(deal_to_shards(squads, shards, GAMEWEEK_KEY, "manager_id"), shard)
         .cogroup(copy_to_shards(market.drop("matches"), shards, GAMEWEEK_KEY).groupBy(*shard))
-        .applyInArrow(_trade, from_arrow_schema(_STEPS_SCHEMA))
+        .applyInArrow(trade, from_arrow_schema(_STEPS_SCHEMA))
     )
     return _line_ups(steps, market)
 
@@ -111,32 +124,36 @@ def _outlooks(players: DataFrame, live: DataFrame, squads: DataFrame) -> DataFra
     )
 
 
-def _trade(squads: pa.Table, players: pa.Table) -> pa.Table:
+def _trade(squads: pa.Table, players: pa.Table, allow_transfers: bool) -> pa.Table:
     """Take a shard's squads through the coming gameweeks; one row per squad and `step`.
 
-    An oversized squad is planned on its own, so that it doesn't widen everyone's arrays.
+    Oversized squads are planned with those of their size, so they don't widen everyone's arrays.
     """
-    batches = defaultdict(list)
-    for squad in squads.select([*SQUAD_KEY, "held"]).to_pylist():
-        batches[squad["manager_id"] if len(squad["held"]) > SQUAD_SIZE else None].append(squad)
-    steps = [step for batch in batches.values() for step in _steps(batch, players)]
-    return pa.Table.from_pylist(steps, _STEPS_SCHEMA)
+    widths = np.maximum(pc.list_value_length(squads["held"]).to_numpy(), SQUAD_SIZE)
+    batches = (squads.filter(widths == width) for width in np.unique(widths))
+    steps = (step for batch in batches for step in _steps(batch, players, allow_transfers))
+    return pa.concat_tables([_STEPS_SCHEMA.empty_table(), *steps])
 
 
-def _steps(squads: list[dict], players: pa.Table) -> Iterator[dict]:
-    held = [squad["held"] for squad in squads]
-    market = Market.of(players, also_held=np.concatenate(held))
+def _steps(squads: pa.Table, players: pa.Table, allow_transfers: bool) -> Iterator[pa.Table]:
+    held = squads["held"].combine_chunks()
+    market = Market.of(players, also_held=held.flatten().to_numpy())
     places, bank = market.places_of(held), np.zeros(len(squads), np.int64)
+    squad = np.arange(len(squads))
     for step in range(market.expected.shape[1]):
-        moves = zip(squads, places, *best_transfers(market, places, bank, step), strict=True)
-        for row, (squad, slots, slot, bought, worthwhile) in enumerate(moves):
-            move = {}
-            if worthwhile:
-                sold, slots[slot] = slots[slot], bought
-                move = {"transfer_out": market.ids[sold], "transfer_in": market.ids[bought]}
-                bank[row] += market.cost[sold] - market.cost[bought]
-            now_held = market.ids[slots[slots != market.nobody]]
-            yield {**squad, **move, "step": step, "held": now_held, "bank": bank[row]}
+        slot, offered, worthwhile = best_transfers(market, places, bank, step)
+        stays, sold = ~(worthwhile & allow_transfers), places[squad, slot]
+        places[squad, slot] = bought = np.where(stays, sold, offered)
+        bank = bank + market.cost[sold] - market.cost[bought]
+        columns = {
+            **{name: squads[name] for name in SQUAD_KEY},
+            "step": np.full(len(squads), step),
+            "held": market.ids_at(places),
+            "transfer_out": pa.array(market.ids[sold], mask=stays),
+            "transfer_in": pa.array(market.ids[bought], mask=stays),
+            "bank": bank,
+        }
+        yield pa.table(columns, _STEPS_SCHEMA)
 
 
 def _line_ups(steps: DataFrame, market: DataFrame) -> DataFrame:

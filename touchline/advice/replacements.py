@@ -15,6 +15,7 @@ from touchline.operators.stats import (
     STYLE_RATES,
     in_gameweeks_of,
     keep_stats,
+    played_gameweeks,
     recent_form,
     style_profiles,
 )
@@ -61,12 +62,14 @@ def transfer_candidates(spark: SparkSession, source: Source) -> DataFrame:
 
 def _market(landing: Landing, live: DataFrame, squads: DataFrame) -> DataFrame:
     """The priced players with `form` and `matches_ahead`, in each gameweek that has a squad."""
-    ahead = look_ahead(match_sides(landing.current(FIXTURES)))
+    wanted = played_gameweeks(squads).withColumnRenamed("played", "wanted")
+    sides = match_sides(landing.current(FIXTURES)).join(wanted, "season_id")
+    ahead = look_ahead(sides).where(F.array_contains("wanted", F.col("gameweek")))
     matches = ahead.groupBy(*TEAM_GAMEWEEK_KEY).agg(F.count("*").alias("matches_ahead"))
     return (
         in_gameweeks_of(positioned_players(landing.current(BOOTSTRAP)), squads)
         .where(F.isnotnull("now_cost"))
-        .join(recent_form(live), LINE_KEY, "left")
+        .join(recent_form(live, wanted), LINE_KEY, "left")
         .join(matches, TEAM_GAMEWEEK_KEY, "left")
         .fillna(0, ["form", "matches_ahead"])
     )

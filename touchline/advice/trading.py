@@ -49,14 +49,20 @@ class Market(NamedTuple):
         """The place that stands for an empty slot."""
         return len(self.ids) - 1
 
-    def places_of(self, held: list[list[int]]) -> np.ndarray:
+    def places_of(self, held: pa.ListArray) -> np.ndarray:
         """Lists of ids as a matrix of places, with one row per squad."""
-        sizes = np.array([len(ids) for ids in held])
+        sizes = held.value_lengths().to_numpy()
         places = np.full((len(held), max(sizes.max(), STARTERS)), self.nobody)
         filled = np.arange(places.shape[1]) < sizes[:, None]
-        places[filled] = np.searchsorted(self.ids[:-1], np.concatenate(held))
+        places[filled] = np.searchsorted(self.ids[:-1], held.flatten().to_numpy())
         return np.sort(places, axis=1)
 
+    def ids_at(self, places: np.ndarray) -> pa.ListArray:
+        """A matrix of places as lists of ids again."""
+        filled = places != self.nobody
+        bounds = np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, self.ids[places[filled]])
+
 
 def best_transfers(
     market: Market, places: np.ndarray, bank: np.ndarray, step: int

@@ -37,24 +37,31 @@ def point_lines(live: DataFrame, stats: Sequence[str] = ()) -> DataFrame:
     return lines.select(*LINE_KEY, or_zero("total_points").alias("points"), *stats)
 
 
-def points_around(live: DataFrame, first_offset: int, last_offset: int) -> DataFrame:
+def points_around(
+    live: DataFrame, first_offset: int, last_offset: int, wanted: DataFrame | None = None
+) -> DataFrame:
     """Per gameweek and player, `points` from `gameweek + first_offset` to `+ last_offset`.
 
-    The player needs no line in the gameweek itself. Having no row means zero.
+    The player needs no line in the gameweek itself. Having no row means zero. With an array of
+    `wanted` gameweeks per season, only those are summed.
     """
     counted_for = span(F.col("gameweek") - last_offset, F.col("gameweek") - first_offset)
+    lines = point_lines(live)
+    if wanted is not None:
+        counted_for = F.array_intersect(counted_for, "wanted")
+        needed = live.join(wanted, "season_id").where(F.size(counted_for) > 0)
+        lines = point_lines(needed).join(wanted, "season_id")
     return (
-        point_lines(live)
-        .where(F.col("points") != 0)
+        lines.where(F.col("points") != 0)
         .withColumn("gameweek", F.explode(counted_for))
         .groupBy(*LINE_KEY)
         .agg(F.sum("points").alias("points"))
     )
 
 
-def recent_form(live: DataFrame) -> DataFrame:
+def recent_form(live: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Per gameweek and player, `form`: the points of the last five gameweeks up to it."""
-    return points_around(live, 1 - FORM_SPAN, 0).withColumnRenamed("points", "form")
+    return points_around(live, 1 - FORM_SPAN, 0, wanted).withColumnRenamed("points", "form")
 
 
 def style_profiles(live: DataFrame) -> DataFrame:
