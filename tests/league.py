@@ -21,6 +21,8 @@ SEASON_START = datetime(2022, 8, 1, tzinfo=UTC)
 
 def sample_tables(scale: str) -> str:
     """The folder of the shared sample tables at a scale such as "sf0.001"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

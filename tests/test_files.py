@@ -43,6 +43,8 @@ def test_the_summary_from_one_file_per_response(league, warehouse, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(json.dumps(body, indent=2))
         os.utime(path, (modified, modified))
+    for name in ("empty.json", "_SUCCESS"):
+        (tmp_path / "files/live/season_id=1/gameweek=2" / name).touch()
 
     rebuild_summary(landing_from_files(league.landing(), str(tmp_path / "files")), warehouse)
 
@@ -54,6 +56,7 @@ def test_the_summary_from_one_file_per_response(league, warehouse, tmp_path):
     assert values(warehouse.read_report(REJECTED_RESPONSES), "gameweek", "reason") == [
         (None, "not_json"),
         (None, "not_json"),
+        (2, "not_json"),
         (3, "wrong_shape"),
     ]
 
@@ -85,6 +88,18 @@ def test_drifted_files_are_published_with_one_schema(warehouse, tmp_path):
     ]
 
 
+def test_columns_held_in_folder_names_survive(warehouse, tmp_path):
+    write_files(tmp_path / "old/season_id=7/gameweek=3/kind=a [b]", {"id": [1]})
+    write_files(tmp_path / "old/season_id=8", {"id": [2]}, {"id": [3], "season_id": [9]})
+    publish_drifted(str(tmp_path / "old"), warehouse)
+    published = warehouse.spark.table(warehouse.season_table)
+    assert values(published, "id", "season_id", "gameweek", "kind") == [
+        (1, 7, 3, "a [b]"),
+        (2, 8, None, None),
+        (3, 9, None, None),
+    ]
+
+
 def test_a_load_that_would_lose_a_fraction_fails(warehouse, tmp_path):
     with pytest.raises(PySparkException, match="should be whole"):
         publish_drifted(write_files(tmp_path / "old", {"total_points": [2.5]}), warehouse)

@@ -1,5 +1,8 @@
 """The jobs that work on an existing store: what they change, what they keep, and reruns."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from touchline.plans.picks_store import merge_picks, stored_picks
 from touchline.plans.quarantine import quarantine_responses
 from touchline.plans.refresh import refresh_seasons
 from touchline.plans.summary import rebuild_summary
-from touchline.quality.worklists import stale_gameweeks
+from touchline.quality.worklists import cuts_at, stale_since
 from touchline.sources.feeds import FEEDS, LIVE
 from touchline.sources.landing import Landing
 
@@ -140,6 +143,16 @@ def test_merging_picks_adds_replaces_withdraws_and_ignores_stale_responses(leagu
         ]
 
 
+def test_merging_one_squad_into_a_thousand_writes_one_row_and_its_key(league, warehouse):
+    for manager in range(1000):
+        league.picks(manager, 1, squad(1))
+    merge_picks(league.landing(), warehouse)
+    league.picks(5, 1, squad(2))
+    merge_picks(league.landing(), warehouse)
+    files = Path(warehouse.root, "picks").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in files) == 1000 + 2
+
+
 def test_the_quarantine_keeps_each_broken_body_once(league, warehouse):
     cut_off = league.live(1, '{"elements":\n [', at=1)
     league.rows[LIVE.table].append(cut_off)
@@ -207,7 +220,8 @@ def test_only_a_different_body_makes_a_gameweek_stale(league):
     league.live(1, numbers({1: 1}), at=20)
     league.live(2, numbers({1: 5}), at=20)
     league.fixtures(15, [], at=20)
-    stale = stale_gameweeks(league.spark, league.save(), last_run=day(10))
+    landing = league.landing()
+    stale = stale_since(landing, cuts_at(landing, day(10)))
     assert values(stale, "gameweek", "live_changed", "fixtures_changed", "players_changed") == [
         (2, True, False, False),
         (10, False, True, False),

@@ -1,16 +1,18 @@
 """Properties of the plans that small data would otherwise never reveal."""
 
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.league import sample_tables
+from tests.league import day, sample_tables
+from tests.settings import many_tasks, settings
 from touchline.catalog import QUERIES
 from touchline.operators.skew import splittable_join, tiled_join
 from touchline.operators.stats import point_lines
+from touchline.quality.worklists import cuts_at, stale_since
 from touchline.sources.feeds import FEEDS, FIXTURES, LIVE, PICKS
 from touchline.sources.landing import Landing
 
@@ -20,19 +22,6 @@ def landing(spark):
     return Landing.of(spark, sample_tables("sf0.001"))
 
 
-@contextmanager
-def settings(spark, **values):
-    keys = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    before = {key: spark.conf.get(key) for key in keys}
-    try:
-        for key, value in keys.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def plan(rows, mode="simple") -> str:
     text = StringIO()
     with settings(rows.sparkSession, debug_maxToStringFields=999), redirect_stdout(text):
@@ -129,8 +118,12 @@ def test_a_key_whose_pairs_explode_is_spread_over_tasks(spark):
 
 
 def test_results_do_not_depend_on_the_sessions_settings(spark, landing):
-    names = ["stale_gameweeks", "squad_validation", "transfer_payoff", "double_blank_calendar"]
-    usual = [QUERIES[name](spark, landing).toArrow() for name in names]
+    def results():
+        yield stale_since(landing, cuts_at(landing, day(184)))
+        for name in ("squad_validation", "transfer_payoff", "double_blank_calendar"):
+            yield QUERIES[name](spark, landing)
+
+    usual = [rows.toArrow() for rows in results()]
     with settings(
         spark,
         ansi_enabled=False,
@@ -138,5 +131,24 @@ def test_results_do_not_depend_on_the_sessions_settings(spark, landing):
         autoBroadcastJoinThreshold=-1,
         session_timeZone="Pacific/Auckland",
     ):
-        for name, expected in zip(names, usual, strict=True):
-            assert_same_rows(QUERIES[name](spark, landing), expected)
+        for rows, expected in zip(results(), usual, strict=True):
+            assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "metric_correlations",
+        "player_season_totals",
+        "expected_versus_actual",
+        "team_position_rollup",
+        "player_form",
+        "similar_players",
+        "fixture_difficulty",
+        "my_squad_performance",
+    ],
+)
+def test_decimal_results_survive_merging_the_sums_of_many_tasks(spark, landing, name):
+    usual = QUERIES[name](spark, landing).toArrow()
+    with many_tasks(spark):
+        assert_same_rows(QUERIES[name](spark, landing), usual)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql, values
-from tests.league import numbers, pick, squad, write_table
+from tests.league import numbers, pick, player, roster, squad, write_table
 from tests.messy import fill_with_mess
 from touchline import plain_sql
 from touchline.plans.summary import stored_summary
@@ -87,6 +87,15 @@ def test_summary(messy, inbox, warehouse, monkeypatch):
     start = partial(follow_summary, inbox, messy.save(), warehouse)
     run_with_a_stop(start, shuffled_deliveries(messy, inbox, LIVE), monkeypatch)
     assert_same_rows(stored_summary(warehouse), expected("gameweek_summary", messy))
+    assert warehouse.player_info.version() == 1
+
+
+def test_the_summary_stream_notices_when_the_other_tables_change(league, inbox, warehouse):
+    for gameweek, team in ((1, 1), (2, 2)):
+        league.bootstrap(roster(player(1, team=team)))
+        deliver(inbox, LIVE, [league.live(gameweek, numbers({1: 0}))])
+        follow_summary(inbox, league.save(), warehouse).awaitTermination()
+    assert values(stored_summary(warehouse), "gameweek", "team_id") == [(1, 1), (2, 2)]
 
 
 def test_ownership(messy, inbox, warehouse, monkeypatch):
@@ -128,6 +137,10 @@ def test_a_running_stream_rescores_and_withdraws(league, spark, tmp_path, wareho
 def test_feed_health(messy, inbox, warehouse):
     for _ in shuffled_deliveries(messy, inbox, *FEEDS):
         follow_health(inbox, warehouse).awaitTermination()
+    deliver(inbox, LIVE, messy.rows[LIVE.table])
+    (late_repeats := follow_health(inbox, warehouse)).awaitTermination()
+    for state in late_repeats.lastProgress.stateOperators:
+        assert "rocksdbGetCount" in state.customMetrics
 
     days = defaultdict(dict)
     for feed in FEEDS:

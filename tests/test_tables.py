@@ -1,17 +1,22 @@
-"""Keyed tables: what a replacement touches, and that a stop loses nothing."""
+"""Keyed tables: what a replacement costs, and that a stop loses nothing."""
 
-from dataclasses import replace
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.comparing import values
 from touchline.game import GAMEWEEK_KEY
+from touchline.storage import tables
+from touchline.storage.pointer import Pointer, Snapshot
 from touchline.storage.scratch import new_folder, shared_folder
-from touchline.storage.tables import KeyedTable
 
 SCHEMA = "season_id bigint, gameweek int, note string"
+KEYS = "season_id bigint, gameweek int"
 FIRST = [(-1, 1, "a"), (1, 1, "b"), (1, 1, "c"), (1, 2, "d"), (2, 1, "e"), (500, 1, "f")]
 
 
@@ -23,7 +28,7 @@ def table(warehouse):
 def put(table, rows, also_clear=()):
     frame = table.spark.createDataFrame(rows, SCHEMA)
     keys = [*(row[:2] for row in rows), *also_clear]
-    table.replace(frame, table.spark.createDataFrame(keys, "season_id bigint, gameweek int"))
+    table.replace(frame, table.spark.createDataFrame(keys, KEYS))
 
 
 def content(table):
@@ -31,31 +36,26 @@ def content(table):
 
 
 def files(table):
-    return set(Path(table.path).glob("season_block=*/*/*.parquet"))
-
-
-def rewritten_folders(table, earlier_files):
-    return {str(path.parent.relative_to(table.path)) for path in earlier_files ^ files(table)}
+    return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
 
 
 def test_a_table_that_was_never_written_is_empty(table):
     assert content(table) == []
 
 
-def test_a_key_is_replaced_whole_and_only_its_folder_is_rewritten(table):
+def test_a_key_is_replaced_whole_and_nothing_else_is_read_or_written(table, monkeypatch):
     put(table, FIRST)
     before = files(table)
-    put(table, [(1, 1, "new")])
+    with monkeypatch.context() as patch:
+        patch.delattr(tables.KeyedTable, "_scan")
+        put(table, [(1, 1, "new")])
     assert content(table) == [(-1, 1, "a"), (1, 1, "new"), *FIRST[3:]]
-    assert rewritten_folders(table, before) == {"season_block=0/gameweek=1"}
-
-
-def test_with_a_folder_per_season_no_other_season_is_rewritten(table):
-    table = replace(table, seasons_per_folder=1)
-    put(table, FIRST)
-    before = files(table)
-    put(table, [(2, 1, "new")])
-    assert rewritten_folders(table, before) == {"season_block=2/gameweek=1"}
+    assert before.items() <= files(table).items()
+    added = files(table).keys() - before.keys()
+    assert sorted((path.parts[-3], pq.read_metadata(path).num_rows) for path in added) == [
+        ("keys", 1),
+        ("rows", 1),
+    ]
 
 
 def test_a_key_without_rows_is_deleted_even_if_that_empties_its_folder(table):
@@ -67,25 +67,59 @@ def test_a_key_without_rows_is_deleted_even_if_that_empties_its_folder(table):
     assert content(table) == [(-1, 1, "a"), (1, 2, "back"), (2, 1, "e")]
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_no_neighbour(table, monkeypatch):
+def test_a_stop_in_the_middle_of_the_commit_loses_nothing(table, monkeypatch):
     put(table, FIRST)
 
-    def clear_folder_and_stop(self, rows):
-        folder = f"{self.path}/season_block=0/gameweek=1"
-        rows.limit(0).drop("gameweek").write.mode("overwrite").parquet(folder)
+    def write_half_and_stop(spark, path, text):
+        Path(path).write_text(text[: len(text) // 2])
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_overwrite_folders", clear_folder_and_stop)
-        put(table, [(1, 1, "new")])
+        patch.setattr("touchline.storage.pointer.write_note", write_half_and_stop)
+        put(table, [(1, 1, "lost")])
+    assert content(table) == FIRST
     put(table, [(1, 1, "new")])
-
     assert content(table) == [(-1, 1, "a"), (1, 1, "new"), *FIRST[3:]]
 
 
-def test_reading_some_seasons(table):
+def test_small_segments_are_merged_and_the_large_one_is_left_alone(table, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_SEGMENTS", 2)
+    random = Random(1)
+    expected = {(season, gameweek): "first" for season in range(20) for gameweek in (1, 2)}
+    put(table, [(*key, note) for key, note in expected.items()])
+    (large,) = table.segments()
+    for step in range(4):
+        changed, cleared = random.sample([(1, 1), (1, 2), (2, 1), (3, 1)], 2)
+        version = table.version()
+        put(table, [(*changed, f"step {step}")], also_clear=[cleared])
+        expected |= {changed: f"step {step}", cleared: None}
+        assert values(table.seasons_written_after(version), "season_id") == [changed[:1]]
+    standing = sorted((*key, note) for key, note in expected.items() if note)
+    assert content(table) == standing and table.segments()[:-1] == [large]
+    table.compact()
+    assert content(table) == standing and [one.size for one in table.segments()] == [len(standing)]
+
+
+def test_reading_some_seasons_opens_only_their_folders(table):
     put(table, FIRST)
     assert values(table.read(seasons=[-1, 2]), "note") == [("a",), ("e",)]
+    near = table.read_near(table.spark.createDataFrame([(1, 2), (900, 2)], KEYS))
+    assert values(near, "note") == [("d",)]
+    assert all("season_block=0" in path for path in near.inputFiles())
+
+
+def test_a_failed_write_leaves_a_snapshot_as_it_was(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path))
+    snapshot.write(spark.range(2))
+    with pytest.raises(PySparkException):
+        snapshot.write(spark.range(5).where(F.assert_true(F.col("id") < 4).isNull()))
+    assert values(snapshot.read(), "id") == [(0,), (1,)]
+
+
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    Pointer(spark, str(tmp_path)).write(1)
+    with pytest.raises(RuntimeError, match="another job"):
+        Pointer(spark, str(tmp_path)).write(1)
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):

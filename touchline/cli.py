@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from touchline.catalog import QUERIES, TOPICS
 from touchline.environments import DEVELOPMENT, load_environment
 from touchline.game import GAMEWEEKS
+from touchline.plans.archive import import_archive
 from touchline.plans.backfill import run_backfill
 from touchline.plans.compaction import compact
+from touchline.plans.incremental import catch_up
 from touchline.plans.latest import update_latest
 from touchline.plans.open_stats import store_open_lines
 from touchline.plans.picks_store import merge_picks
@@ -20,7 +22,7 @@ from touchline.plans.publish import publish, publish_drifted
 from touchline.plans.quarantine import quarantine_responses
 from touchline.plans.refresh import STAGES, refresh_seasons
 from touchline.plans.summary import rebuild_manager_summary
-from touchline.quality.worklists import stale_gameweeks
+from touchline.quality.worklists import cuts_at, stale_since
 from touchline.session import build_session
 from touchline.sources.files import landing_from_files
 from touchline.sources.landing import Landing
@@ -34,6 +36,7 @@ from touchline.streaming.scores import follow_scores
 # The jobs that need nothing but the landed tables and a warehouse.
 PLAIN_JOBS = {
     "update": update_latest,
+    "catch-up": catch_up,
     "manager-summary": rebuild_manager_summary,
     "quarantine": quarantine_responses,
     "open-stats": store_open_lines,
@@ -88,6 +91,11 @@ def _publish(options: Namespace) -> None:
         publish(_warehouse(options))
 
 
+def _import_archive(options: Namespace) -> None:
+    """Publish past seasons from an archive with a folder for each."""
+    import_archive(options.archive, _warehouse(options), options.season)
+
+
 def _merge_picks(options: Namespace) -> None:
     """Merge newly landed picks responses into the stored picks table."""
     merge_picks(_landing(options).where(F.col("landed_at") >= options.since), _warehouse(options))
@@ -104,7 +112,8 @@ def _compact(options: Namespace) -> None:
 
 def _stale(options: Namespace) -> None:
     """List the gameweeks whose inputs changed since an earlier run."""
-    _deliver(stale_gameweeks(build_session(), _landing(options), options.since), options)
+    landing = _landing(options)
+    _deliver(stale_since(landing, cuts_at(landing, options.since)), options)
 
 
 def _follow(options: Namespace) -> None:
@@ -182,6 +191,9 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, stores).add_argument(
         "--from-files", help="load this folder of gameweek files, whatever their schemas"
     )
+    archive = command("import-archive", _import_archive, stores)
+    archive.add_argument("archive", help="the folder that holds the seasons' folders")
+    archive.add_argument("--season", type=int, help="default: all archived seasons")
     command("merge-picks", _merge_picks, tables, files, stores).add_argument(
         "--since", type=instant, required=True, help="merge what landed from this time on"
     )

@@ -1,7 +1,7 @@
-"""Giving the undeclared statistics in `other_stats` columns of their own."""
+"""Giving the undeclared statistics in `other_stats` columns of their own, however many they are."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 # A statistic under one of these names would override the row's own column.
 RESERVED_KEYS = ("id", "gameweek")
 
-# Beyond this many keys the rarest get no column; `other_stats` still holds every one of them.
-MOST_ADDED_COLUMNS = 200
-
-_INTEGER = r"^(0|-?[1-9][0-9]{0,17})\z"
+# The type that holds all values of each key; None while they are all null.
+StatTypes = Mapping[str, str | None]
 
 
 def stat_keys(rows: DataFrame) -> DataFrame:
     """Per `stat_key`: the `lines` that have it, and the `data_type` that holds all its values."""
     value = F.col("value")
     data_type = (
-        F.when(F.bool_and(value.rlike(_INTEGER)), "bigint")
+        F.when(F.count(value) == 0, None)
+        .when(F.bool_and(value.try_cast("bigint").cast("string").eqNullSafe(value)), "bigint")
         .when(F.bool_and(value.isin("true", "false")), "boolean")
         .otherwise("string")
     )
@@ -30,21 +29,34 @@ def stat_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_stat_columns(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add a column for each of the `stat_keys`, null in rows that lack the key."""
-    allowed = keys.where(~F.col("stat_key").isin(*RESERVED_KEYS))
-    commonest = allowed.orderBy(F.desc("lines"), "stat_key").take(MOST_ADDED_COLUMNS)
-    types = {key.stat_key: key.data_type for key in commonest}
+def types_of(keys: DataFrame) -> StatTypes:
+    """The types of the `stat_keys` that get a column. The result is as long as a schema."""
+    return {k.stat_key: k.data_type for k in keys.collect() if k.stat_key not in RESERVED_KEYS}
+
+
+def stat_types(rows: DataFrame) -> StatTypes:
+    """The types of the undeclared statistics in `rows`; none if it has no `other_stats`."""
+    return types_of(stat_keys(rows)) if "other_stats" in rows.columns else {}
+
+
+def widest_types(one: StatTypes, other: StatTypes) -> StatTypes:
+    """The types that hold the values of both sides."""
+    found = {key: {one.get(key), other.get(key)} - {None} for key in {*one, *other}}
+    return {k: "string" if len(both) > 1 else min(both, default=None) for k, both in found.items()}
+
+
+def with_stat_columns(rows: DataFrame, types: StatTypes) -> DataFrame:
+    """Add a column for each key, null in rows that lack it."""
     return rows.select(
         "*",
         *(
-            F.try_element_at("other_stats", F.lit(key)).cast(types[key]).alias(name)
-            for key, name in _column_names(types, rows.columns).items()
+            F.try_element_at("other_stats", F.lit(key)).cast(types[key] or "string").alias(name)
+            for key, name in column_names(types, rows.columns).items()
         ),
     )
 
 
-def _column_names(keys: Iterable[str], existing: Iterable[str]) -> dict[str, str]:
+def column_names(keys: Iterable[str], existing: Iterable[str]) -> dict[str, str]:
     """A distinct, plain column name for each key. Spark's column names ignore case; keys don't."""
     taken = {name.lower() for name in existing}
     names = {}

@@ -1,5 +1,6 @@
 """The first step of a job: parse each response once, and report those that are broken."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,26 @@ from touchline.storage.warehouse import Warehouse
 REJECTED_RESPONSES = "rejected_responses"
 
 
-def take_in(landing: Landing, warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
-    """The current responses of each feed, checkpointed so that later steps don't parse again."""
+def screen(
+    landing: Landing, *feeds: Feed, unused: Sequence[str] = ()
+) -> tuple[list[DataFrame], DataFrame]:
+    """The current responses of each feed, and the broken ones of all.
+
+    They are checkpointed without the `unused` columns, so that later steps don't parse again.
+    """
+
+    def screen_one(feed: Feed) -> DataFrame:
+        return checkpoint(current_and_unusable(landing.decoded(feed), feed).drop("body", *unused))
 
-    def screen(feed: Feed) -> DataFrame:
-        return checkpoint(current_and_unusable(landing.decoded(feed), feed))
+    screened = run_together(landing.spark, *(partial(screen_one, feed) for feed in feeds))
+    return list(map(usable, screened)), union_by_name(map(faulty_rows, screened, feeds))
 
-    screened = run_together(landing.spark, *(partial(screen, feed) for feed in feeds))
-    warehouse.report(REJECTED_RESPONSES, union_by_name(map(faulty_rows, screened, feeds)))
-    return [usable(responses) for responses in screened]
+
+def take_in(landing: Landing, warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
+    """Screen the feeds, report their broken responses, and return the current ones."""
+    current, broken = screen(landing, *feeds)
+    warehouse.report(REJECTED_RESPONSES, broken)
+    return current
 
 
 def stat_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,9 +7,9 @@ from touchline.functions.values import or_zero
 from touchline.game import GAMEWEEK_KEY
 from touchline.operators.ranking import top_per_group
 from touchline.plans.intake import take_in
-from touchline.plans.publish import publish
+from touchline.plans.publish import publish_changes, published_summary
 from touchline.plans.snapshot import refresh_players
-from touchline.plans.summary import inputs_around, store_summary
+from touchline.plans.summary import store_summary, summary_inputs
 from touchline.session import run_together
 from touchline.sources.feeds import LIVE, OPEN_LIVE
 from touchline.sources.landing import Landing
@@ -23,16 +23,16 @@ def update_latest(landing: Landing, warehouse: Warehouse) -> DataFrame:
     The rows carry `stored_gameweeks`, the number of gameweeks now published for the season. If
     the latest gameweek is refused, no earlier one stands in.
     """
-    _, latest = run_together(
+    bootstrap, latest = run_together(
         warehouse.spark,
         lambda: refresh_players(landing, warehouse),
         lambda: _latest_live(landing, warehouse),
     )
-    store_summary(inputs_around(latest, landing, warehouse), warehouse)
-    publish(warehouse)
+    needed = landing.for_gameweeks(latest)
+    store_summary(summary_inputs(needed, live=latest, bootstrap=bootstrap), warehouse)
+    publish_changes(warehouse)
 
-    season_table = warehouse.spark.table(warehouse.season_table)
-    published = season_table.select(*warehouse.summary.columns).drop("other_stats")
+    published = published_summary(warehouse)
     stored = F.count_distinct("gameweek").alias("stored_gameweeks")
     counts = published.groupBy("season_id").agg(stored)
     updated = latest.select(*GAMEWEEK_KEY).join(counts, "season_id")
@@ -41,7 +41,8 @@ def update_latest(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def _latest_live(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """A stored gameweek was played, so responses to earlier ones needn't even be parsed."""
-    stored = warehouse.summary.read().groupBy("season_id").agg(F.max("gameweek").alias("stored"))
+    stored = warehouse.summary.read_near(landing.responses(LIVE).select("season_id"))
+    stored = stored.groupBy("season_id").agg(F.max("gameweek").alias("stored"))
     candidates = (
         landing.responses(LIVE)
         .select(*GAMEWEEK_KEY)

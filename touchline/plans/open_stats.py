@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.game import LINE_KEY, STATS
-from touchline.operators.stat_columns import RESERVED_KEYS, stat_keys, with_stat_columns
+from touchline.operators.stat_columns import RESERVED_KEYS, stat_keys, types_of, with_stat_columns
 from touchline.operators.stats import player_lines
 from touchline.plans.intake import take_in
 from touchline.sources.feeds import OPEN_LIVE
 from touchline.sources.landing import Landing, Source
+from touchline.storage.pointer import Snapshot
 from touchline.storage.scratch import checkpoint
 from touchline.storage.warehouse import Warehouse
 
@@ -26,10 +27,10 @@ def store_open_lines(landing: Landing, warehouse: Warehouse) -> DataFrame:
     warehouse.report(CLASHING_KEYS, keys.where(F.col("stat_key").isin(*RESERVED_KEYS)))
 
     allowed = F.map_filter("other_stats", lambda key, _: ~key.isin(*RESERVED_KEYS))
-    lines = with_stat_columns(player_lines(live, [*STATS, "other_stats"]), keys)
-    path = f"{warehouse.root}/open_stat_lines"
-    lines.withColumn("other_stats", allowed).write.mode("overwrite").parquet(path)
-    return warehouse.spark.read.schema(lines.schema).parquet(path)
+    lines = with_stat_columns(player_lines(live, [*STATS, "other_stats"]), types_of(keys))
+    stored = Snapshot(warehouse.spark, f"{warehouse.root}/open_stat_lines")
+    stored.write(lines.withColumn("other_stats", allowed))
+    return stored.read()
 
 
 def open_stat_values(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.stat_columns import stat_keys, with_stat_columns
 from touchline.plans.summary import rebuild_summary
 from touchline.sources.landing import Landing, Source
 from touchline.storage.drift import read_drifted
-from touchline.storage.filesystem import qualified
+from touchline.storage.pointer import Pointer
+from touchline.storage.scratch import checkpoint
 from touchline.storage.warehouse import SUMMARY_SCHEMA, Warehouse
 
 GAMEWEEK_TOTALS = """
@@ -23,32 +23,35 @@ GAMEWEEK_TOTALS = """
 """
 
 
-def load_season_table(rows: DataFrame, warehouse: Warehouse) -> None:
-    """Create the season table or replace all it holds. Returns once loaded, raises otherwise."""
-    spark = warehouse.spark
-    location = qualified(spark, f"{warehouse.root}/published")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION {{at}}", at=location)
-    rows.write.saveAsTable(
-        warehouse.season_table, "parquet", mode="overwrite", path=f"{location}/season_summary"
-    )
-
-
 def publish(warehouse: Warehouse) -> None:
-    """Reload the season table from all stored gameweeks, and check that every row arrived.
+    """Reload the season table from all stored gameweeks. Returns once loaded, raises otherwise."""
+    version = warehouse.summary.version()
+    warehouse.published.replace_all(warehouse.summary.read())
+    warehouse.published.note_store_version(version)
+
 
-    Each undeclared statistic also becomes a column, null for gameweeks that didn't send it.
-    """
-    warehouse.summary.finish_pending()
-    stored = warehouse.summary.read()
-    load_season_table(with_stat_columns(stored, stat_keys(stored)), warehouse)
-    expected, loaded = stored.count(), warehouse.spark.table(warehouse.season_table).count()
-    if loaded != expected:
-        raise RuntimeError(f"{warehouse.season_table} has {loaded} rows instead of {expected}")
+def publish_changes(warehouse: Warehouse) -> None:
+    """Reload just the seasons of which any job has stored a gameweek since the last publication."""
+    store, table = warehouse.summary, warehouse.published
+    if not table.exists():
+        publish(warehouse)
+    elif (version := store.version()) != (published := table.store_version()):
+        seasons = checkpoint(store.seasons_written_after(published))
+        table.replace_seasons(store.read_near(seasons).join(seasons, "season_id", "semi"))
+        table.note_store_version(version)
 
 
 def publish_drifted(folder: str, warehouse: Warehouse) -> None:
     """Reload the season table from gameweek files written by older or other tools."""
-    load_season_table(read_drifted(warehouse.spark, folder, SUMMARY_SCHEMA), warehouse)
+    if Pointer(warehouse.spark, folder).read()["version"]:
+        raise ValueError(f"{folder} is a store whose files hold superseded rows; use `publish`")
+    warehouse.published.replace_all(read_drifted(warehouse.spark, folder, SUMMARY_SCHEMA))
+
+
+def published_summary(warehouse: Warehouse) -> DataFrame:
+    """The season table, read by its name: those of the summary's declared columns that it has."""
+    rows = warehouse.spark.table(warehouse.season_table).drop("other_stats")
+    return rows.select([name for name in warehouse.summary.columns if name in rows.columns])
 
 
 def published_totals(warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +11,38 @@ from pyspark.sql import functions as F
 
 from touchline.environments import Environment
 from touchline.game import GAMEWEEKS
-from touchline.plans.publish import publish
+from touchline.plans.publish import publish_changes
 from touchline.plans.snapshot import refresh_players
 from touchline.plans.summary import store_summary, summary_inputs
-from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, PICKS
+from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE
 from touchline.sources.landing import Landing, Source
 from touchline.storage.filesystem import read_note, write_note
 from touchline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGES = {
-    "snapshot": refresh_players,
-    "summary": lambda landing, store: store_summary(summary_inputs(landing, store), store),
-    "publish": lambda landing, store: publish(store),
-}
+
+@dataclass
+class Run:
+    """What a run's stages share: the chosen responses, and those already parsed, by feed."""
+
+    landing: Landing
+    parsed: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def _snapshot(run: Run, warehouse: Warehouse) -> None:
+    run.parsed[BOOTSTRAP.name] = refresh_players(run.landing, warehouse)
+
+
+def _summary(run: Run, warehouse: Warehouse) -> None:
+    store_summary(summary_inputs(run.landing, **run.parsed), warehouse)
+
+
+def _publish(_: Run, warehouse: Warehouse) -> None:
+    publish_changes(warehouse)
+
+
+STAGES = {"snapshot": _snapshot, "summary": _summary, "publish": _publish}
 
 
 def refresh_seasons(
@@ -50,7 +68,7 @@ def refresh_seasons(
 
     spark, run_id = landing.spark, run_id or uuid4().hex
     warehouse = environment.warehouse(spark)
-    chosen = _choose(landing, seasons, gameweeks)
+    run = Run(_choose(landing, seasons, gameweeks))
     choice = json.dumps({"seasons": seasons, "gameweeks": gameweeks})
     ran = []
     for name, run_stage in STAGES.items():
@@ -60,7 +78,7 @@ def refresh_seasons(
             raise ValueError(f"run {run_id} was started for another choice: {finished_for}")
         if not finished_for:
             log.info("run %s: starting the %s stage", run_id, name)
-            run_stage(chosen, warehouse)
+            run_stage(run, warehouse)
             write_note(spark, note, choice)
             ran.append(name)
         if name == stop_after:
@@ -73,7 +91,7 @@ def _choose(landing: Landing, seasons: list[int] | None, gameweeks: list[int]) -
         landing = landing.where(F.col("season_id").isin(seasons))
     # Picks need no such filter: only a listed season has a manager whose picks are read.
     listed = landing.only(landing.table("seasons").select("season_id"), BOOTSTRAP, LIVE, FIXTURES)
-    return listed.where(F.col("gameweek").isin(gameweeks), LIVE, PICKS)
+    return listed.for_gameweek_numbers(gameweeks)
 
 
 def stage_counts(seasons: DataFrame, warehouse: Warehouse) -> DataFrame:

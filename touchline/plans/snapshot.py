@@ -14,10 +14,11 @@ def store_players(bootstrap: DataFrame, warehouse: Warehouse) -> None:
     warehouse.player_info.replace(player_dimension(bootstrap), keys=bootstrap)
 
 
-def refresh_players(landing: Landing, warehouse: Warehouse) -> None:
-    """Rebuild the snapshot of every season that has a usable bootstrap response."""
+def refresh_players(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Rebuild the snapshot of every season with a usable bootstrap response, and return those."""
     (bootstrap,) = take_in(landing, warehouse, BOOTSTRAP)
     store_players(bootstrap, warehouse)
+    return bootstrap
 
 
 def player_info(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,12 +5,14 @@ bootstrap response or whose coming opponents can't all be named; it is reported
 cases whatever was stored for the gameweek stays.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.game import GAMEWEEK_KEY, LINE_KEY, STATS
+from touchline.operators.entries import packed
 from touchline.operators.skew import splittable_join
 from touchline.operators.squads import pick_rows
 from touchline.operators.stats import stat_entries
@@ -21,89 +23,106 @@ from touchline.operators.summary import (
     with_roles,
     with_status,
 )
-from touchline.plans.intake import take_in
+from touchline.plans.intake import REJECTED_RESPONSES, screen
 from touchline.plans.snapshot import store_players
 from touchline.session import run_together
 from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, OPEN_LIVE, PICKS
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
+from touchline.storage.tables import KeyedTable
 from touchline.storage.warehouse import Warehouse
 
 REFUSED_GAMEWEEKS = "refused_gameweeks"
 
 
 class SummaryInputs(NamedTuple):
-    """The current responses from which some gameweeks are summarized."""
+    """The current responses from which some gameweeks are summarized.
+
+    The `broken` ones that were found on the way are reported beside the summary's own write.
+    """
 
     live: DataFrame
     bootstrap: DataFrame
     fixtures: DataFrame
     picks: DataFrame
+    broken: DataFrame | None = None
 
 
-def summary_inputs(landing: Landing, warehouse: Warehouse) -> SummaryInputs:
-    """Take in everything that has landed."""
-    feeds = (OPEN_LIVE, BOOTSTRAP, FIXTURES, PICKS)
-    return SummaryInputs(*take_in(landing.only_my_picks(), warehouse, *feeds))
-
+def summary_inputs(landing: Landing, **at_hand: DataFrame) -> SummaryInputs:
+    """Take in the feeds, except those whose current responses are given under the feed's name."""
+    feeds = [feed for feed in (OPEN_LIVE, BOOTSTRAP, FIXTURES, PICKS) if feed.name not in at_hand]
+    current, broken = screen(landing.only_my_picks(), *feeds)
+    taken_in = {feed.name: rows for feed, rows in zip(feeds, current, strict=True)}
+    return SummaryInputs(**at_hand, **taken_in, broken=broken)
 
-def inputs_around(live: DataFrame, landing: Landing, warehouse: Warehouse) -> SummaryInputs:
-    """Take in just what is needed to summarize live responses that are already at hand."""
-    needed = landing.only_my_picks().for_gameweeks(live, all_bootstraps=False)
-    return SummaryInputs(live, *take_in(needed, warehouse, BOOTSTRAP, FIXTURES, PICKS))
 
+def store_summary(inputs: SummaryInputs, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored gameweeks of `inputs.live` in one write, and return which they were.
 
-def store_summary(inputs: SummaryInputs, warehouse: Warehouse) -> None:
-    """Replace the stored gameweeks of `inputs.live` in one write, using the stored snapshot."""
-    _write_summary(inputs, _clear_for_writing(inputs, warehouse), warehouse)
+    The players come from the stored snapshot.
+    """
+    return _write_summary(inputs, _clear(inputs), warehouse)
 
 
-def store_players_and_summary(inputs: SummaryInputs, warehouse: Warehouse) -> None:
+def store_players_and_summary(inputs: SummaryInputs, warehouse: Warehouse) -> DataFrame:
     """Like `store_summary`, but refresh the snapshot of the inputs' seasons first."""
-    _write_summary(inputs, _clear_beside_snapshot(inputs, warehouse), warehouse)
+    return _write_summary(inputs, _clear_beside_snapshot(inputs, warehouse), warehouse)
 
 
-def rebuild_summary(landing: Landing, warehouse: Warehouse) -> None:
-    """Refresh the player snapshot, then every played gameweek of `landing`."""
-    store_players_and_summary(summary_inputs(landing, warehouse), warehouse)
+def rebuild_summary(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Refresh the player snapshot, then every played gameweek; return those that were stored."""
+    return store_players_and_summary(summary_inputs(landing), warehouse)
 
 
 def rebuild_manager_summary(landing: Landing, warehouse: Warehouse) -> None:
     """Like `rebuild_summary`, but store the picked rows of every manager instead."""
-    inputs = SummaryInputs(*take_in(landing, warehouse, LIVE, BOOTSTRAP, FIXTURES, PICKS))
+    stats = ["minutes", "total_points"]
+    unused = list(packed(*(stat for stat in STATS if stat not in stats)).values())
+    current, broken = screen(landing, LIVE, BOOTSTRAP, FIXTURES, PICKS, unused=unused)
+    inputs = SummaryInputs(*current, broken)
     cleared = _clear_beside_snapshot(inputs, warehouse)
-    entries = _described_entries(inputs.live, ["minutes", "total_points"], cleared, warehouse)
+    entries = _described_entries(inputs.live, stats, cleared, warehouse)
     picked = splittable_join(pick_rows(inputs.picks).drop("seq"), entries, LINE_KEY)
-    warehouse.manager_summary.replace(picked, cleared.gameweeks)
+    _write_and_report(picked, warehouse.manager_summary, cleared, warehouse)
 
 
 class _Cleared(NamedTuple):
     gameweeks: DataFrame
     opponents: DataFrame
+    reports: dict[str, DataFrame]
 
 
-def _clear_for_writing(inputs: SummaryInputs, warehouse: Warehouse) -> _Cleared:
-    """Work out the coming opponents and the gameweeks that may be written; report the others."""
+def _clear(inputs: SummaryInputs) -> _Cleared:
+    """Work out the coming opponents, the gameweeks that may be written, and what to report."""
     opponents = checkpoint(summary_opponents(inputs.fixtures, inputs.bootstrap))
     played = inputs.live.select(*GAMEWEEK_KEY)
     statuses = checkpoint(with_status(played, inputs.bootstrap, opponents))
-    warehouse.report(REFUSED_GAMEWEEKS, statuses.where(F.col("status") != WRITTEN))
-    return _Cleared(statuses.where(F.col("status") == WRITTEN).drop("status"), opponents)
+    reports = {REFUSED_GAMEWEEKS: statuses.where(F.col("status") != WRITTEN)}
+    if inputs.broken is not None:
+        reports[REJECTED_RESPONSES] = inputs.broken
+    return _Cleared(statuses.where(F.col("status") == WRITTEN).drop("status"), opponents, reports)
 
 
 def _clear_beside_snapshot(inputs: SummaryInputs, warehouse: Warehouse) -> _Cleared:
     _, cleared = run_together(
-        warehouse.spark,
-        lambda: store_players(inputs.bootstrap, warehouse),
-        lambda: _clear_for_writing(inputs, warehouse),
+        warehouse.spark, lambda: store_players(inputs.bootstrap, warehouse), lambda: _clear(inputs)
     )
     return cleared
 
 
-def _write_summary(inputs: SummaryInputs, cleared: _Cleared, warehouse: Warehouse) -> None:
+def _write_summary(inputs: SummaryInputs, cleared: _Cleared, warehouse: Warehouse) -> DataFrame:
     rows = _described_entries(inputs.live, [*STATS, "other_stats"], cleared, warehouse)
     rows = rows.withColumn("other_stats", F.coalesce("other_stats", F.create_map()))
-    warehouse.summary.replace(with_roles(rows, pick_rows(inputs.picks)), cleared.gameweeks)
+    rows = with_roles(rows, pick_rows(inputs.picks))
+    _write_and_report(rows, warehouse.summary, cleared, warehouse)
+    return cleared.gameweeks
+
+
+def _write_and_report(
+    rows: DataFrame, table: KeyedTable, cleared: _Cleared, warehouse: Warehouse
+) -> None:
+    reports = (partial(warehouse.report, *report) for report in cleared.reports.items())
+    run_together(warehouse.spark, partial(table.replace, rows, cleared.gameweeks), *reports)
 
 
 def _described_entries(

@@ -1,6 +1,6 @@
 """What to fetch again and what to recompute."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,6 @@ from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, PICKS, UNPLAYED,
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
 
-# The moment to compare with when the caller names none.
-DEFAULT_LAST_RUN = datetime(2023, 2, 1, tzinfo=UTC)
-
 
 def refetch_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """The needed requests to which no usable response ever landed, with the attempts so far."""
@@ -70,49 +67,59 @@ def _unanswered_picks(progress: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def stale_gameweeks(
-    spark: SparkSession, source: Source, last_run: datetime = DEFAULT_LAST_RUN
-) -> DataFrame:
-    """The played gameweeks whose inputs changed since `last_run`, and which inputs did."""
-    landing = Landing.of(spark, source).only_my_picks()
-    live, picks, fixtures = (_changes(landing, feed, last_run) for feed in (LIVE, PICKS, FIXTURES))
+def cuts_at(landing: Landing, instant: datetime) -> DataFrame:
+    """The same `cut` for every season that has live responses."""
+    seasons = landing.responses(LIVE).select("season_id").distinct()
+    return seasons.withColumn("cut", F.lit(instant))
+
+
+def stale_since(landing: Landing, cuts: DataFrame) -> DataFrame:
+    """The played gameweeks whose inputs changed since their season's `cut`, and which inputs did.
+
+    `cuts` has a row per season. For a season without one, every response is new.
+    """
+    landing = landing.only_my_picks()
+    live, picks, fixtures = (_changes(landing, feed, cuts) for feed in (LIVE, PICKS, FIXTURES))
     ahead = look_ahead(fixtures.where("fixtures_changed"))
     flags = ["is_new", "live_changed", "picks_changed", "fixtures_changed", "players_changed"]
     return (
         live.join(picks.select(*GAMEWEEK_KEY, "picks_changed"), GAMEWEEK_KEY, "left")
         .join(ahead.select(*GAMEWEEK_KEY, "fixtures_changed").distinct(), GAMEWEEK_KEY, "left")
-        .join(_changed_snapshots(landing, last_run), "season_id", "left")
+        .join(_changed_snapshots(landing, cuts), "season_id", "left")
         .fillna(False, flags)
         .where(F.greatest(*flags))
         .select(*GAMEWEEK_KEY, *flags)
     )
 
 
-def _changes(landing: Landing, feed: Feed, last_run: datetime) -> DataFrame:
+def _with_seen(responses: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add whether each response was `seen` by the last run."""
+    seen = F.coalesce(F.col("landed_at") < F.col("cut"), F.lit(False))
+    return splittable_join(responses, cuts, ["season_id"], "left").withColumn("seen", seen)
+
+
+def _changes(landing: Landing, feed: Feed, cuts: DataFrame) -> DataFrame:
     """Per answered request, whether its current body `is_new` or `<feed>_changed`.
 
     One pass finds the current response of both moments, and only digests of bodies are shuffled.
     """
     version = F.struct("fetched_at", "fetch_id", F.sha2("body", 256).alias("digest"))
-    digests = (
-        usable(landing.decoded(feed))
-        .select(*feed.request, "landed_at", version.alias("version"))
-        .groupBy(*feed.request)
-        .agg(
-            F.max("version")["digest"].alias("now"),
-            F.max(F.when(F.col("landed_at") < last_run, F.col("version")))["digest"].alias("then"),
-        )
+    versions = usable(landing.decoded(feed)).withColumn("version", version)
+    digests = _with_seen(versions, cuts).groupBy(*feed.request)
+    digests = digests.agg(
+        F.max("version")["digest"].alias("now"),
+        F.max(F.when(F.col("seen"), F.col("version")))["digest"].alias("then"),
     )
     changed = (~F.equal_null("now", "then")).alias(f"{feed.name}_changed")
     return digests.select(*feed.request, F.isnull("then").alias("is_new"), changed)
 
 
-def _changed_snapshots(landing: Landing, last_run: datetime) -> DataFrame:
+def _changed_snapshots(landing: Landing, cuts: DataFrame) -> DataFrame:
     """The seasons whose player snapshot would differ, rows compared as a multiset."""
-    landed_then = F.col("landed_at") < last_run
-    finalists = checkpoint(newest(landing.usable(BOOTSTRAP), ["season_id", landed_then]))
+    responses = _with_seen(landing.usable(BOOTSTRAP), cuts)
+    finalists = checkpoint(newest(responses, ["season_id", "seen"]))
     now = player_dimension(newest(finalists, ["season_id"]))
-    then = player_dimension(finalists.where(landed_then))
+    then = player_dimension(finalists.where("seen"))
     signed = now.withColumn("sign", F.lit(1)).union(then.withColumn("sign", F.lit(-1)))
     surplus = signed.groupBy(*now.columns).agg(F.sum("sign").alias("surplus"))
     changed = F.bool_or(F.col("surplus") != 0).alias("players_changed")

@@ -32,8 +32,9 @@ TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Responses cross shuffles packed in arrays and grow again afterwards.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Listing a season block's 38 gameweek folders is not worth a job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "40",
+    # Listing or measuring a few hundred season folders is not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.hive.gatherFastStats": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -12,22 +12,26 @@ Single files hold one unchanged body, and their path says what was asked for::
     <folder>/picks/season_id=7/manager_id=12/gameweek=3/response.json
 
 A name of the form `<fetched_at>_<fetch_id>.json` orders the refetches of a request. Under any
-other name the modification time does. Spark skips files of zero bytes, so those count as never
-fetched. Prefer bundles for large feeds: listing costs the same per file whatever its size.
+other name the modification time does. A file of zero bytes is a response with an empty
+body. Prefer bundles for large feeds: listing costs the same per file whatever its size.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.unions import union_by_name
 from touchline.sources.feeds import REQUEST_TYPES, Feed
 from touchline.sources.landing import Landing
-from touchline.storage.filesystem import exists, has_child
+from touchline.storage.filesystem import ArrowFiles, exists, has_match, matching
 from touchline.storage.tables import no_rows
 
 _INSTANT_IN_BUNDLE = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 _INSTANT_IN_NAME = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
-_FILE_NAME = r"^(\d{8}T\d{6}(?:\.\d{1,6})?Z)_(-?\d+)\.json$"
+_FILE_NAME = r"/(\d{8}T\d{6}(?:\.\d{1,6})?Z)_(-?\d+)\.json$"
 
 
 def landing_from_files(settings: Landing, folder: str) -> Landing:
@@ -44,7 +48,7 @@ def read_landed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame
     layouts = [no_rows(spark, feed.schema)]
     if exists(spark, f"{feed_folder}/bundles"):
         layouts.append(_read_bundles(spark, f"{feed_folder}/bundles", feed))
-    if has_child(spark, feed_folder, "season_id="):
+    if has_match(spark, f"{feed_folder}/season_id=*"):
         layouts.append(_read_single_files(spark, feed_folder, feed))
     labelled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*feed.request, "fetched_at")))
     return union_by_name(layouts).withColumn("body", F.when(labelled, F.col("body")))
@@ -73,20 +77,41 @@ def _read_bundles(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def _read_single_files(spark: SparkSession, feed_folder: str, feed: Feed) -> DataFrame:
-    files = (
-        spark.read.schema(", ".join(f"{name} string" for name in ("value", *feed.request)))
-        .option("basePath", feed_folder)
-        .text(f"{feed_folder}/season_id=*", wholetext=True)
+    seasons = f"{feed_folder}/season_id=*"
+    filled = spark.read.text(seasons, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified", "value"
     )
-    named_time = F.regexp_extract("_metadata.file_name", _FILE_NAME, 1)
-    named_id = F.regexp_extract("_metadata.file_name", _FILE_NAME, 2)
-    modified = F.col("_metadata.file_modification_time")
-    fetch_id = F.coalesce(named_id.try_cast("bigint"), F.xxhash64("_metadata.file_path"))
-    fetched_at = F.coalesce(F.try_to_timestamp(named_time, F.lit(_INSTANT_IN_NAME)), modified)
+    files = filled.unionByName(_empty_files(spark, seasons).withColumn("value", F.lit("")))
+
+    def in_path(pattern: str, group: int = 1) -> Column:
+        return F.regexp_extract("path", pattern, group)
+
+    request = {name: in_path(f".*/{name}=([^/]*)/") for name in feed.request}
+    named_time = F.try_to_timestamp(in_path(_FILE_NAME), F.lit(_INSTANT_IN_NAME))
     return files.select(
-        fetch_id.alias("fetch_id"),
-        *(F.col(name).try_cast(REQUEST_TYPES[name]).alias(name) for name in feed.request),
-        fetched_at.alias("fetched_at"),
-        modified.alias("landed_at"),
+        F.coalesce(in_path(_FILE_NAME, 2).try_cast("bigint"), F.xxhash64("path")).alias("fetch_id"),
+        *(value.try_cast(REQUEST_TYPES[name]).alias(name) for name, value in request.items()),
+        F.coalesce(named_time, "modified").alias("fetched_at"),
+        F.col("modified").alias("landed_at"),
         F.col("value").alias("body"),
     )
+
+
+def _empty_files(spark: SparkSession, folders: str) -> DataFrame:
+    """The files of zero bytes, which Spark's readers skip. Executors list the folders."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = ArrowFiles()
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            filesystem, path = reach.locate(folder)
+            listed = filesystem.get_file_info(FileSelector(path, recursive=True))
+            empty = [one for one in listed if one.size == 0 and one.base_name[0] not in "._"]
+            yield pa.record_batch(
+                {
+                    "path": pa.array([one.path for one in empty], pa.string()),
+                    "modified": pa.array([one.mtime for one in empty], pa.timestamp("us", "UTC")),
+                }
+            )
+
+    names = spark.createDataFrame(pa.table({"folder": matching(spark, folders)}))
+    return names.mapInArrow(search, "path string, modified timestamp")

@@ -13,7 +13,7 @@ from touchline.functions.gameweeks import span
 from touchline.game import GAMEWEEK_KEY, HORIZON
 from touchline.operators.responses import current, usable
 from touchline.operators.skew import splittable_join
-from touchline.sources.feeds import BOOTSTRAP, FEEDS, FIXTURES, LIVE, PICKS, Feed
+from touchline.sources.feeds import FEEDS, FIXTURES, LIVE, PICKS, Feed
 
 # With their five events each, this many gameweeks are a million keys of two integers.
 MOST_BROADCAST_GAMEWEEKS = 200_000
@@ -33,20 +33,11 @@ _FEED_OF_TABLE = {feed.table: feed for feed in FEEDS}
 
 
 class Landing:
-    """The landed tables, each opened on first use by `read_table(name)`.
+    """The landed tables, each opened on first use by `read_table(name)`."""
 
-    Narrowing a landing gives a new one, which remembers the `whole` that it is part of.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        read_table: Callable[[str], DataFrame],
-        whole: Landing | None = None,
-    ):
+    def __init__(self, spark: SparkSession, read_table: Callable[[str], DataFrame]):
         self.spark = spark
         self.table = cache(read_table)
-        self._whole = whole
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Landing:
@@ -64,16 +55,8 @@ class Landing:
         return self.table(feed.table)
 
     def decoded(self, feed: Feed) -> DataFrame:
-        """The landed rows with their contents and their `fault`.
-
-        Parsing a body costs more than moving it, so a scan that would leave cores idle is dealt
-        out first. Spark plans that few splits only for a few megabytes per core.
-        """
-        rows, scan = self.responses(feed), (self._whole or self).responses(feed)
-        cores = self.spark.sparkContext.defaultParallelism
-        if scan.rdd.getNumPartitions() < cores:
-            rows = rows.repartition(cores, "fetch_id")
-        return feed.decode(rows)
+        """The landed rows with their contents and their `fault`."""
+        return feed.decode(self.responses(feed))
 
     def usable(self, feed: Feed) -> DataFrame:
         """The contents of all usable rows, superseded and repeated ones included."""
@@ -103,25 +86,30 @@ class Landing:
 
         return self._narrowed(matching, feeds)
 
-    def for_gameweeks(self, gameweeks: DataFrame, all_bootstraps: bool = True) -> Landing:
-        """Keep the live and picks responses of `gameweeks`, and the fixtures just ahead of them.
+    def for_gameweek_numbers(self, numbers: list[int]) -> Landing:
+        """Keep the live and picks responses of these gameweeks, and the fixtures just ahead.
+
+        The numbers reach the scans as filters, so Parquet can skip the rest unread.
+        """
+        events = {number + offset for number in numbers for offset in range(1, HORIZON + 1)}
+        chosen = self.where(F.col("gameweek").isin(numbers), LIVE, PICKS)
+        return chosen.where(F.col("event").isin(events), FIXTURES)
 
-        The gameweeks' numbers reach the scans as filters, so Parquet can skip the rest unread. If
-        the gameweeks are few they are broadcast; otherwise the remaining bodies are shuffled.
+    def for_gameweeks(self, gameweeks: DataFrame) -> Landing:
+        """Like `for_gameweek_numbers`, for a table of each season's own gameweeks.
+
+        If the gameweeks are few they are broadcast; otherwise the remaining bodies are shuffled.
         """
         count, numbers = gameweeks.agg(F.count("*"), F.collect_set("gameweek")).first()
         keys = gameweeks.select(*GAMEWEEK_KEY)
         if count <= MOST_BROADCAST_GAMEWEEKS:
             keys = F.broadcast(keys)
         ahead = span(F.col("gameweek") + 1, F.col("gameweek") + HORIZON)
-        events = {number + offset for number in numbers for offset in range(1, HORIZON + 1)}
-        narrowed = (
-            self.where(F.col("gameweek").isin(numbers), LIVE, PICKS)
-            .where(F.col("event").isin(events), FIXTURES)
+        return (
+            self.for_gameweek_numbers(numbers)
             .only(keys, LIVE, PICKS)
             .only(keys.select("season_id", F.explode(ahead).alias("event")), FIXTURES)
         )
-        return narrowed if all_bootstraps else narrowed.only(keys.select("season_id"), BOOTSTRAP)
 
     def landed_before(self, instant: datetime) -> Landing:
         """The landing as it was at an earlier moment."""
@@ -139,7 +127,7 @@ class Landing:
             rows = self.responses(feed)
             return narrow(rows) if feed in (feeds or FEEDS) else rows
 
-        return Landing(self.spark, self.with_responses(responses).table, self._whole or self)
+        return self.with_responses(responses)
 
 
 # What every query reads: the folder of the landed tables, or a prepared `Landing`.

@@ -4,8 +4,7 @@ Spark's `mergeSchema` accepts new columns but refuses an integer column that som
 floats, which is what pandas writes as soon as a value is missing.
 """
 
-from collections.abc import Iterator
-from urllib.parse import urlsplit
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 import pyarrow.fs
@@ -15,23 +14,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructField, StructType
 
 from touchline.operators.unions import union_by_name
+from touchline.storage.filesystem import ArrowFiles
+from touchline.storage.scratch import checkpoint
 
-# Hadoop schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-
-def read_drifted(spark: SparkSession, folder: str, declared: str) -> DataFrame:
-    """All Parquet files below `folder` as one frame, with columns matched by name.
+def read_drifted(
+    spark: SparkSession, folder: str, declared: str, in_path: Mapping[str, str] = {}
+) -> DataFrame:
+    """All Parquet files below `folder`, which may be a pattern, with columns matched by name.
 
     Columns named in the `declared` schema get its types and order. Others follow by name, in the
-    widest type found. A column that a file lacks is null there, and so is a NaN. Only the files'
-    content counts: folder names such as `gameweek=3` add no column.
+    widest type found. A column that a file lacks is null there, and so is a NaN. A folder such as
+    `gameweek=3` supplies that column to the files that lack it.
+
+    `in_path` maps columns to expressions whose group finds their value in a file's path. Those
+    values always count, and files in whose path one isn't found are left out.
     """
     types = {field.name: field.dataType for field in StructType.fromDDL(declared)}
+    files = spark.read.load(
+        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    ).select("path")
+    for expression in in_path.values():
+        files = files.where(F.col("path").rlike(expression))
+
     parts = []
-    for paths in _files_by_schema(spark, folder):
-        part = spark.read.option("recursiveFileLookup", True).parquet(*paths)
-        parts.append(part.select([_conform(field, types.get(field.name)) for field in part.schema]))
+    for patterns, labels in _by_schema(files):
+        part = spark.read.parquet(*patterns, recursiveFileLookup=True)
+        columns = {field.name: _conform(field, types.get(field.name)) for field in part.schema}
+        lacking = {name: f".*/{name}=([^/]*)/" for name in labels if name not in columns}
+        for name, expression in (lacking | dict(in_path)).items():
+            columns[name] = _from_path(part, expression).cast(types.get(name, "string")).alias(name)
+        parts.append(part.select(*columns.values()))
     if not parts:
         raise FileNotFoundError(f"no Parquet files below {folder}")
     rows = union_by_name(parts)
@@ -39,34 +52,44 @@ def read_drifted(spark: SparkSession, folder: str, declared: str) -> DataFrame:
     return rows.select(*map(_column, [*known, *sorted(set(rows.columns) - set(known))]))
 
 
-def _files_by_schema(spark: SparkSession, folder: str) -> list[list[str]]:
-    """File names grouped by schema. Executors read the footers; no row is touched."""
+def _by_schema(files: DataFrame) -> list[tuple[list[str], list[str]]]:
+    """For each distinct schema, patterns that match its files and the labels of their folders.
+
+    Executors read the footers and compare them. A folder whose files all agree is one pattern.
+    """
 
     @F.pandas_udf("string")
     def schema_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        filesystems = {}
+        reach = ArrowFiles()
         for paths in batches:
-            yield paths.map(lambda path: _describe_footer(path, filesystems))
-
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
+            yield paths.map(lambda path: _describe_footer(*reach.locate(path)))
+
+    literal = F.regexp_replace("path", r"([\\\[\]{}*?])", r"\\$1")
+    described = checkpoint(
+        files.select(
+            literal.alias("file"),
+            F.regexp_replace(literal, "[^/]+$", "").alias("folder"),
+            F.sha2(schema_of("path"), 256).alias("schema"),
+        )
     )
-    groups: dict[str, list[str]] = {}
-    for path, schema in files.select("path", schema_of("path")).collect():
-        groups.setdefault(schema, []).append(path)
-    return [groups[schema] for schema in sorted(groups)]
-
-
-def _describe_footer(path: str, filesystems: dict) -> str:
-    parts = urlsplit(path, allow_fragments=False)
-    root = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/"
-    if root not in filesystems:
-        filesystems[root] = pyarrow.fs.FileSystem.from_uri(root)
-    filesystem, base = filesystems[root]
-    schema = pyarrow.parquet.read_schema(base.rstrip("/") + parts.path, filesystem=filesystem)
+    folders = described.groupBy("folder").agg((F.min("schema") == F.max("schema")).alias("agrees"))
+    patterns = F.collect_set(F.expr("if(agrees, folder || '*.parquet', file)"))
+    labels = F.flatten(F.collect_set(F.regexp_extract_all("folder", F.lit(r"/(\w+)="))))
+    schemas = described.join(folders, "folder").groupBy("schema").agg(patterns, labels)
+    return [row[1:] for row in sorted(schemas.collect())]
+
+
+def _describe_footer(filesystem: pyarrow.fs.FileSystem, path: str) -> str:
+    schema = pyarrow.parquet.read_schema(path, filesystem=filesystem)
     return repr(sorted((field.name, str(field.type)) for field in schema))
 
 
+def _from_path(part: DataFrame, expression: str) -> Column:
+    found = F.regexp_extract(part.metadataColumn("_metadata")["file_path"], expression, 1)
+    value = F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))
+    return F.when(~value.isin("", "__HIVE_DEFAULT_PARTITION__"), value)
+
+
 def _column(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 

@@ -1,7 +1,29 @@
 """Small file operations on any path that Spark can reach. Nothing here deletes."""
 
+from urllib.parse import urlsplit
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+class ArrowFiles:
+    """Reaches full addresses from inside a task, with one connection for each file system."""
+
+    def __init__(self):
+        self._roots = {}
+
+    def locate(self, address: str) -> tuple[FileSystem, str]:
+        """The file system of an address, and the path there."""
+        parts = urlsplit(address, allow_fragments=False)
+        root = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/"
+        if root not in self._roots:
+            self._roots[root] = FileSystem.from_uri(root)
+        filesystem, base = self._roots[root]
+        return filesystem, base.rstrip("/") + parts.path
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,10 +42,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def has_child(spark: SparkSession, folder: str, prefix: str) -> bool:
-    """Whether `folder` holds anything whose name starts with `prefix`."""
-    filesystem, pattern = _locate(spark, f"{folder}/{prefix}*")
-    return bool(filesystem.globStatus(pattern))
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full addresses that match a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -15,19 +15,15 @@ from touchline.storage.warehouse import Warehouse
 
 
 def ledger(warehouse: Warehouse, name: str, feed: Feed, *contents: str) -> KeyedTable:
-    """A ledger of `feed` that also keeps the columns declared in `contents`.
-
-    One without contents is too small to be worth a folder per gameweek.
-    """
+    """A ledger of `feed` that also keeps the columns declared in `contents`."""
     schema = ", ".join([feed.request_schema, "fetch_id bigint, fetched_at timestamp", *contents])
-    return warehouse.table(name, schema, feed.request, ["gameweek"] if contents else [])
+    return warehouse.table(name, schema, feed.request, ["gameweek"])
 
 
 def newer_than_applied(responses: DataFrame, applied: KeyedTable) -> DataFrame:
     """Of checkpointed current responses, those that outdo the ledger's row.
 
     That row comes along as the struct `applied`, null for a request that the ledger hasn't seen.
-    The result stays valid after the ledger is rewritten.
     """
     key = list(applied.key)
     rest = F.struct(*(column for column in applied.columns if column not in key))

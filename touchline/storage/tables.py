@@ -1,39 +1,62 @@
-"""Plain Parquet tables in which the rows of any key can be replaced on their own."""
+"""Parquet tables in which replacing the rows of some keys costs only what changed.
+
+A replacement appends a *segment*: its rows, and the keys that it speaks for. It reads and rewrites
+nothing that is stored. A reader drops the rows whose key a later segment names.
+
+    <path>/<segment>/rows/season_block=<n>/*.parquet
+    <path>/<segment>/keys/season_block=<n>/*.parquet
+"""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.storage.filesystem import exists, read_note, write_note
+from touchline.session import run_together
+from touchline.storage.filesystem import matching
+from touchline.storage.pointer import Pointer, folder_name
 
 SEASONS_PER_FOLDER = 128
 
+# Beyond this many segments, the newest are merged so that reading stays cheap.
+MOST_SEGMENTS = 16
+
+# A reader that needs more season blocks than this opens all of them instead of naming each.
+MOST_NAMED_BLOCKS = 1000
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
 
 
+class Segment(NamedTuple):
+    """One write: its folder, the table's version after it, and how many rows and keys it holds."""
+
+    folder: str
+    version: int
+    size: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned Parquet folder, laid out as `season_block=<n>/<partition_by>=<value>/`.
+    """A table of segments. Let one job write to it at a time; readers are never disturbed.
 
     One season's gameweek is a few hundred rows, so a folder for each would drown a large store in
-    tiny files. Neighbouring seasons share a folder instead, and a replacement rewrites just the
-    folders it touches. Set `seasons_per_folder` to 1 to keep seasons physically apart. Keep that
-    setting for the life of a table, and let one job write to it at a time.
+    tiny files. Neighbouring seasons share a folder instead, sorted by `cluster_by` and the key so
+    that Parquet can skip the rest. The key must include `season_id` and the `cluster_by` columns.
+    Keep `seasons_per_folder` for the life of a table.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     seasons_per_folder: int = SEASONS_PER_FOLDER
 
     @property
@@ -41,115 +64,138 @@ class KeyedTable:
         """The table's columns, in order."""
         return self._fields.names
 
+    def segments(self) -> list[Segment]:
+        """The segments in use, oldest first. Any other folder of the table may be expired."""
+        return [Segment(*entry) for entry in self._pointer.read().get("segments", [])]
+
+    def version(self) -> int:
+        """A number that grows with every write; 0 before the first."""
+        return self._pointer.read()["version"]
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return exists(self.spark, self.path)
+        return self.version() > 0
 
     def read(self, seasons: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some seasons, reading only their folders."""
-        rows = self._scan()
-        if seasons is not None:
-            blocks = {season - season % self.seasons_per_folder for season in seasons}
-            rows = rows.where(F.col("season_block").isin(blocks))
-            rows = rows.where(F.col("season_id").isin(*seasons))
-        return rows.select(*self.columns)
+        """The stored rows, or those of some seasons, opening only their folders."""
+        if seasons is None:
+            return self._standing(self.segments()).drop("version")
+        blocks = {season - season % self.seasons_per_folder for season in seasons}
+        rows = self._standing(self.segments(), sorted(blocks))
+        return rows.where(F.col("season_id").isin(*seasons)).drop("version")
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """For a writer: the rows of just the folders in which `keys` belong."""
-        self.finish_pending()
-        return self._read_folders(self._folders_of(keys) if self.exists() else [])
+        """At least the rows of the seasons in `keys`, and of its gameweeks if both have some."""
+        segments = self.segments()
+        if not segments:
+            return no_rows(self.spark, self.schema)
+        clustered = [name for name in self.cluster_by if name in keys.columns]
+        places = keys.groupBy(self._block()).agg(F.count("*"), *map(F.collect_set, clustered))
+        found = places.orderBy("season_block").take(MOST_NAMED_BLOCKS + 1)
+        if len(found) > MOST_NAMED_BLOCKS:
+            return self._standing(segments).drop("version")
+        rows = self._standing(segments, [place.season_block for place in found])
+        for at, name in enumerate(clustered, start=2):
+            rows = rows.where(F.col(name).isin({value for place in found for value in place[at]}))
+        return rows.drop("version")
+
+    def seasons_written_after(self, version: int) -> DataFrame:
+        """The distinct `season_id` of the rows that were written after the table had `version`."""
+        rows = self._scan([one for one in self.segments() if one.version > version], "rows")
+        return rows.where(F.col("version") > version).select("season_id").distinct()
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Make `rows` the whole content of `keys`, and leave all other keys as they are.
+        """Make `rows` the whole content of `keys`, all at once, and leave other keys as they are.
 
-        `keys` must cover `rows` and be cheap to read twice. A key without rows is deleted.
+        `keys` must cover `rows`. A key without rows is deleted.
         """
-        casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields)
-        rows = rows.selectExpr(*casts)
-        self.finish_pending()
-        if not self.exists():
-            self._overwrite_folders(rows)
-            return
-        touched = self._folders_of(keys)
-        if not touched:
-            return
-        stored = self._read_folders(touched)
-        if stored.isEmpty():
-            self._overwrite_folders(rows)
-            return
-        neighbours = stored.join(keys.select(*self.key), list(self.key), "anti")
-        self._write_pending(neighbours.unionByName(rows), touched)
-        self.finish_pending()
-
-    def finish_pending(self) -> None:
-        """Complete the last replacement if it was stopped; repeating this is harmless.
-
-        Spark swaps folders one by one, and a stop in between would lose rows of other keys that no
-        rerun computes again. So the new content of the folders is saved in full beforehand.
-        """
-        note = read_note(self.spark, self._pending_note)
-        if not note:
-            return
-        self._overwrite_folders(self.spark.read.schema(self.schema).parquet(self._pending_rows))
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        for folder in json.loads(note)["emptied"]:
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        write_note(self.spark, self._pending_note, "")
+        segments = self.segments()
+        version = F.lit(_next_version(segments)).cast("bigint").alias("version")
+        casts = (F.col(field.name).cast(field.dataType) for field in self._fields)
+        keys = keys.select(*self.key, version).distinct()
+        self._append(segments, segments, rows.select(*casts, version), keys)
+        if len(segments := self.segments()) > MOST_SEGMENTS:
+            self.compact(keep=_settled(segments))
+
+    def compact(self, keep: int = 0) -> None:
+        """Merge all but the oldest `keep` segments into one, without their superseded rows."""
+        segments = self.segments()
+        if len(merged := segments[keep:]) > 1:
+            keys = self._scan(merged if keep else [], "keys").groupBy(*self.key)
+            keys = keys.agg(F.max("version").alias("version"))
+            self._append(segments, segments[:keep], self._standing(merged), keys)
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
     @property
-    def _pending_rows(self) -> str:
-        return f"{self.path}/_pending/rows"
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/_pending/note.json"
-
-    @property
-    def _folder_columns(self) -> list[str]:
-        return ["season_block", *self.partition_by]
+    def _pointer(self) -> Pointer:
+        return Pointer(self.spark, self.path)
 
-    def _with_block(self, rows: DataFrame) -> DataFrame:
+    def _block(self) -> Column:
         first_season = F.col("season_id") - F.pmod("season_id", F.lit(self.seasons_per_folder))
-        return rows.withColumn("season_block", first_season)
+        return first_season.alias("season_block")
+
+    def _scan(
+        self, segments: list[Segment], part: str, blocks: Sequence[int] | None = None
+    ) -> DataFrame:
+        schema = f"{self.schema}, version bigint"
+        folders = [f"{self.path}/{segment.folder}/{part}" for segment in segments]
+        if blocks is not None:
+            chosen = f"season_block={{{','.join(map(str, blocks))}}}"
+            folders = [path for one in folders for path in matching(self.spark, f"{one}/{chosen}")]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _standing(self, segments: list[Segment], blocks: Sequence[int] | None = None) -> DataFrame:
+        """The rows of `segments` that no later one of them replaced."""
+        rows = self._scan(segments, "rows", blocks)
+        if len(segments) < 2:
+            return rows
+        later = self._scan(segments[1:], "keys", blocks)
+        later = later.select(F.struct(*self.key, "version").alias("later"))
+        same_key = [F.col(name).eqNullSafe(F.col(f"later.{name}")) for name in self.key]
+        return rows.join(later, [*same_key, F.expr("version < later.version")], "anti")
+
+    def _append(
+        self, before: list[Segment], kept: list[Segment], rows: DataFrame, keys: DataFrame
+    ) -> None:
+        """Commit `kept` and a new segment. The oldest segment replaces nothing, so has no keys."""
+        version = _next_version(before)
+        folder = folder_name(version)
+        sizes = run_together(
+            self.spark,
+            lambda: self._write(rows, f"{folder}/rows"),
+            lambda: self._write(keys, f"{folder}/keys") if kept else 0,
+        )
+        if sum(sizes) or not before or kept != before:
+            self._pointer.write(version, segments=[*kept, Segment(folder, version, sum(sizes))])
 
-    def _folder_name(self) -> Column:
-        pattern = "/".join(f"{column}=%s" for column in self._folder_columns)
-        return F.format_string(pattern, *self._folder_columns)
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        """Rebalancing gives a small block few files and spreads a large one over many tasks."""
+        layout = ["season_block", *self.cluster_by]
+        (
+            rows.select("*", self._block())
+            .hint("rebalance", *layout)
+            .sortWithinPartitions(*dict.fromkeys([*layout, *self.key]))
+            .observe(written := Observation(), F.count("*").alias("rows"))
+            .write.partitionBy("season_block")
+            .parquet(f"{self.path}/{folder}")
+        )
+        return written.get["rows"]
 
-    def _folders_of(self, keys: DataFrame) -> list[str]:
-        """Folder names only: a shorter list than the one Spark keeps to plan a scan."""
-        names = self._with_block(keys).select(self._folder_name()).distinct()
-        return [name for (name,) in names.collect()]
 
-    def _scan(self) -> DataFrame:
-        schema = f"{self.schema}, season_block bigint"
-        if not self.exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+def _next_version(segments: list[Segment]) -> int:
+    return segments[-1].version + 1 if segments else 1
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        return self._scan().where(self._folder_name().isin(folders)).select(*self.columns)
 
-    def _write_pending(self, content: DataFrame, touched: list[str]) -> None:
-        written = Observation()
-        filled = F.collect_set(self._folder_name()).alias("filled")
-        observed = self._with_block(content).observe(written, filled)
-        observed.select(*self.columns).write.mode("overwrite").parquet(self._pending_rows)
-        emptied = sorted(set(touched) - set(written.get["filled"]))
-        write_note(self.spark, self._pending_note, json.dumps({"emptied": emptied}))
+def _settled(segments: list[Segment]) -> int:
+    """How many of the oldest segments to leave alone: those larger than all later ones together.
 
-    def _overwrite_folders(self, rows: DataFrame) -> None:
-        """Rebalancing gives a small folder one file and spreads a large one over many tasks."""
-        (
-            self._with_block(rows)
-            .hint("rebalance", *self._folder_columns)
-            .sortWithinPartitions(*dict.fromkeys([*self._folder_columns, *self.key]))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._folder_columns)
-            .parquet(self.path)
-        )
+    A row then moves only into a segment of twice the size, and so a logarithmic number of times.
+    """
+    sizes = [segment.size for segment in segments]
+    small = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+    return next(small, len(sizes) - 2)

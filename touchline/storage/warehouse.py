@@ -14,6 +14,7 @@ from touchline.game import COUNTS, GAMEWEEK_KEY, METRICS
 from touchline.operators.schedule import OPPONENT_COLUMNS
 from touchline.operators.squads import ROLE_COLUMNS
 from touchline.storage.scratch import new_folder
+from touchline.storage.season_table import SeasonTable
 from touchline.storage.tables import SEASONS_PER_FOLDER, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -60,11 +61,11 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"), f"touchline_trial_{uuid4().hex}")
 
     def table(
-        self, name: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+        self, name: str, schema: str, key: Sequence[str], cluster_by: Sequence[str] = ()
     ) -> KeyedTable:
         """A table under this warehouse's root."""
         path = f"{self.root}/{name}"
-        return KeyedTable(self.spark, path, schema, key, partition_by, self.seasons_per_folder)
+        return KeyedTable(self.spark, path, schema, key, cluster_by, self.seasons_per_folder)
 
     @property
     def player_info(self) -> KeyedTable:
@@ -84,12 +85,18 @@ class Warehouse:
     @property
     def quarantine(self) -> KeyedTable:
         """Broken responses with their unchanged bodies."""
-        return self.table("quarantine", QUARANTINE_SCHEMA, ["feed", "fetch_id"], ["feed"])
+        key = ["season_id", "feed", "fetch_id"]
+        return self.table("quarantine", QUARANTINE_SCHEMA, key, ["feed"])
+
+    @property
+    def published(self) -> SeasonTable:
+        """The summary as SQL users get it."""
+        return SeasonTable(self.spark, self.database, f"{self.root}/published")
 
     @property
     def season_table(self) -> str:
         """The name under which SQL users find the published summary."""
-        return f"`{self.database}`.season_summary"
+        return self.published.name
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Add findings to a report, and warn if there are any."""

@@ -1,18 +1,24 @@
 """Stat lines and the gameweek summary, replaced gameweek by gameweek as live responses land."""
 
+from functools import partial
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.game import GAMEWEEK_KEY
 from touchline.operators.responses import current_and_unusable, usable
 from touchline.operators.stats import player_lines
-from touchline.plans.intake import take_in
+from touchline.plans.intake import screen, take_in
 from touchline.plans.quarantine import set_aside
-from touchline.plans.summary import inputs_around, store_players_and_summary
+from touchline.plans.snapshot import store_players
+from touchline.plans.summary import SummaryInputs, store_summary
 from touchline.session import run_together
-from touchline.sources.feeds import LIVE, OPEN_LIVE
+from touchline.sources.feeds import BOOTSTRAP, FIXTURES, LIVE, OPEN_LIVE, PICKS
 from touchline.sources.landing import Landing, Source
 from touchline.storage.ledger import ledger, newer_than_applied
+from touchline.storage.pointer import Pointer, Snapshot
 from touchline.storage.scratch import checkpoint
 from touchline.storage.tables import KeyedTable
 from touchline.storage.warehouse import STATS_SCHEMA, Warehouse
@@ -51,18 +57,40 @@ def follow_stat_lines(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
 def follow_summary(inbox: Inbox, other_tables: Source, warehouse: Warehouse) -> StreamingQuery:
     """Rebuild a gameweek's stored summary whenever a newer live response to it lands.
 
-    Players, fixtures and picks come from `other_tables`, of which each batch parses only the
-    responses that its gameweeks need.
+    Players, fixtures and picks come from `other_tables`. They are parsed, and the player snapshot
+    is written, only by the first batch and after those tables have changed.
     """
     spark = warehouse.spark
     applied = ledger(warehouse, "streams/summary/applied", LIVE)
 
     def handle_batch(batch: DataFrame, _: int) -> None:
-        (arrived,) = take_in(as_landing(spark, {LIVE: batch}), warehouse, OPEN_LIVE)
+        (arrived,), broken = screen(as_landing(spark, {LIVE: batch}), OPEN_LIVE)
         live = newer_than_applied(arrived, applied)
-        inputs = inputs_around(live, Landing.of(spark, other_tables), warehouse)
-        store_players_and_summary(inputs, warehouse)
+        seasons = live.select("season_id").distinct()
+        standing = _standing_inputs(Landing.of(spark, other_tables), warehouse)
+        needed = (rows.join(seasons, "season_id", "semi") for rows in standing)
+        store_summary(SummaryInputs(live, *needed, broken), warehouse)
         applied.replace(live, keys=live)
 
     progress = progress_folder(warehouse, "summary")
     return inbox.follow(inbox.responses(LIVE), handle_batch, progress)
+
+
+def _standing_inputs(landing: Landing, warehouse: Warehouse) -> list[DataFrame]:
+    """The current bootstrap, fixtures and own picks responses, kept beside the stream's progress.
+
+    Landed files never change, so their names and the settings tell whether the copy still holds.
+    """
+    spark, feeds = warehouse.spark, (BOOTSTRAP, FIXTURES, PICKS)
+    files = [sorted(landing.responses(feed).inputFiles()) for feed in feeds]
+    settings = F.sum(F.hash("season_id", "my_manager_id"))
+    fingerprint = sha256(repr((files, landing.table("seasons").agg(settings).first())).encode())
+
+    note = Pointer(spark, f"{warehouse.root}/streams/summary/inputs")
+    copies = [Snapshot(spark, f"{note.folder}/{feed.name}") for feed in feeds]
+    if (noted := note.read()).get("fingerprint") != fingerprint.hexdigest():
+        parsed = take_in(landing.only_my_picks(), warehouse, *feeds)
+        writes = (partial(copy.write, rows) for copy, rows in zip(copies, parsed, strict=True))
+        run_together(spark, partial(store_players, parsed[0], warehouse), *writes)
+        note.write(noted["version"] + 1, fingerprint=fingerprint.hexdigest())
+    return [copy.read() for copy in copies]

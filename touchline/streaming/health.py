@@ -8,7 +8,7 @@ from touchline.functions.documents import is_json
 from touchline.functions.values import utc_day
 from touchline.operators.unions import union_by_name
 from touchline.sources.feeds import FEEDS, Feed
-from touchline.storage.filesystem import exists
+from touchline.storage.pointer import Snapshot
 from touchline.storage.tables import no_rows
 from touchline.storage.warehouse import Warehouse
 from touchline.streaming.inbox import Inbox, progress_folder
@@ -23,17 +23,15 @@ _SCHEMA = (
 
 def stored_health(warehouse: Warehouse) -> DataFrame:
     """Per feed and UTC day of fetching, the responses counted so far."""
-    spark, path = warehouse.spark, _health_path(warehouse)
-    if not exists(spark, path):
-        return no_rows(spark, _SCHEMA)
-    return spark.read.schema(_SCHEMA).parquet(path)
+    counts = _counts(warehouse)
+    return counts.read() if counts.exists() else no_rows(warehouse.spark, _SCHEMA)
 
 
 def follow_health(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Count every response once, on the day it was fetched, however late or often it lands.
 
-    The state holds a key per response and no body. The result has four rows per day, so each batch
-    simply writes all of it again.
+    The state lies on disk, and holds a key per response and no body. The result has four rows per
+    day, so each batch simply writes a new version of all of it.
     """
     daily = (
         union_by_name(_deliveries(inbox, feed) for feed in FEEDS)
@@ -48,7 +46,7 @@ def follow_health(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     )
 
     def handle_batch(counts: DataFrame, _: int) -> None:
-        counts.write.mode("overwrite").parquet(_health_path(warehouse))
+        _counts(warehouse).write(counts)
 
     return inbox.follow(daily, handle_batch, progress_folder(warehouse, "health"), "complete")
 
@@ -64,5 +62,5 @@ def _deliveries(inbox: Inbox, feed: Feed) -> DataFrame:
     )
 
 
-def _health_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/feed_health"
+def _counts(warehouse: Warehouse) -> Snapshot:
+    return Snapshot(warehouse.spark, f"{warehouse.root}/feed_health")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.sources.feeds import Feed
 from touchline.sources.landing import Landing
 from touchline.storage.warehouse import Warehouse
+from touchline.streaming.state import start_with_disk_state
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,13 @@ class Inbox:
     ) -> StreamingQuery:
         """Start handing batches of `rows` to `handle_batch`, or resume from `progress_folder`."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.foreachBatch(handle_batch)
             .outputMode(output_mode)
             .option("checkpointLocation", progress_folder)
             .trigger(**trigger)
-            .start()
         )
+        return start_with_disk_state(self.spark, writer)
 
 
 def progress_folder(warehouse: Warehouse, stream: str) -> str:
