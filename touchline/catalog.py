@@ -20,9 +20,9 @@ from touchline.plans import (
     snapshot,
     summary,
 )
-from touchline.quality import validation, worklists
-from touchline.reports.leagues import communities, standings
-from touchline.reports.managers import copycats, scores, transfers
+from touchline.quality import reconciliation, validation, worklists
+from touchline.reports.leagues import chances, communities, standings
+from touchline.reports.managers import copycats, scores, substitutions, transfers
 from touchline.reports.ownership import combinations, shares
 from touchline.reports.players import gameweeks, seasons
 from touchline.reports.teams import schedules, strength
@@ -47,12 +47,12 @@ TOPICS = {
     "Jobs, run in a trial warehouse": _queries_of(
         snapshot, summary, publish, refresh, backfill, intake, open_stats, quarantine, compaction
     ),
-    "Data quality": _queries_of(validation, worklists),
+    "Data quality": _queries_of(validation, reconciliation, worklists),
     "History": _queries_of(corrections, careers),
     "Players": _queries_of(seasons, gameweeks),
     "Teams": _queries_of(schedules, strength),
-    "Managers": _queries_of(scores, transfers, copycats),
-    "Mini-leagues": _queries_of(standings, communities),
+    "Managers": _queries_of(scores, substitutions, transfers, copycats),
+    "Mini-leagues": _queries_of(standings, chances, communities),
     "Ownership": _queries_of(shares, combinations),
     "Advice": _queries_of(replacements, budget, planning),
     "Models": _queries_of(forecasts, styles, recommendations),

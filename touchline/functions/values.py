@@ -45,10 +45,10 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def by_position(values: Mapping[int, int]) -> Column:
-    """The value for the row's `position`; null for a position that the game doesn't have."""
+def by_position(values: Mapping[int, int], position: Column | str = "position") -> Column:
+    """The value for a `position`; null for a position that the game doesn't have."""
     table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(table, F.col("position"))
+    return F.try_element_at(table, position)
 
 
 def or_zero(value: Column | str) -> Column:
