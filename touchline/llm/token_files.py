@@ -11,12 +11,10 @@ must lie on a file system that both Spark and PyArrow reach, such as a shared mo
 
 from collections.abc import Iterator
 from itertools import chain, groupby, pairwise
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +25,7 @@ from touchline.llm.ragged import binaries, bounds_of, run_starts, slices, text_s
 from touchline.llm.running import with_sums_before
 from touchline.llm.tokens import largest_id, library_encoder, share_tokenizer
 from touchline.operators.skew import spread_by
-from touchline.storage.filesystem import qualified
+from touchline.storage.filesystem import ArrowFiles, qualified
 
 TEXT_BYTES_PER_FILE = 64 << 20
 
@@ -43,14 +41,14 @@ def write_token_files(
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer)
     width = max(largest_id(definition.value), end_id, 1).bit_length()
-    address = _ids_address(spark, folder)
+    address = qualified(spark, f"{folder}/ids")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         encoder, part = library_encoder(definition.value), TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid4().hex}.bits"
-        filesystem, path = FileSystem.from_uri(address)
+        filesystem, path = ArrowFiles().locate(address)
         filesystem.create_dir(path)
         with filesystem.open_output_stream(f"{path}/{name}") as file:
             writer = PackedWriter(file, width, block_ids)
@@ -88,10 +86,10 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | None = No
     The ids come as little-endian 32-bit integers. With a condition on `doc_id`, only the blocks
     that hold the chosen documents are read.
     """
-    address = _ids_address(spark, folder)
+    address = qualified(spark, f"{folder}/ids")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = FileSystem.from_uri(address)
+        filesystem, path = ArrowFiles().locate(address)
         for name, runs in groupby(_runs_of_one_file(batches), lambda run: run["file"][0].as_py()):
             with filesystem.open_input_file(f"{path}/{name}") as file:
                 reader = PackedReader(file)
@@ -109,11 +107,6 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | None = No
     return in_file_order.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _ids_address(spark: SparkSession, folder: str) -> str:
-    address = quote(qualified(spark, f"{folder}/ids"), safe=":/@")
-    return address.replace("s3a://", "s3://", 1)
-
-
 def _runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index rows in runs that name one file and a bounded number of ids."""
     for batch in batches:
