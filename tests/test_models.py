@@ -105,7 +105,8 @@ def test_recommendations_beat_chance(sample, warehouse):
     assert reported.hits == hits >= 1.3 * reported.hits_by_chance >= 30
 
 
-def test_recommendations_match_brute_force_across_shards(spark, league, warehouse):
+def test_recommendations_match_brute_force_across_shards(spark, league, warehouse, monkeypatch):
+    monkeypatch.setattr("touchline.models.recommendations.IDS_PER_BLOCK", 7)
     folder = fill_with_mess(league, seed=7).save()
     early, late = defaultdict(set), defaultdict(set)
     for row in ask("FROM holdings", folder):

@@ -1,5 +1,7 @@
 """Players that a manager is likely to want, by item-based collaborative filtering."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ from touchline.storage.warehouse import Warehouse
 RECOMMENDATION_QUALITY = "recommendation_quality"
 RECOMMENDATIONS = 5
 
+# Picks may name any number of unknown ids, so no matrix is ever wider than this.
+IDS_PER_BLOCK = 1024
+
 _SCHEMA = (
     "season_id bigint, manager_id bigint, place int, id bigint, affinity double, candidates bigint"
 )
@@ -71,33 +76,59 @@ def _early_and_late(squads: DataFrame) -> DataFrame:
 
 
 def _rank_candidates(key: tuple, managers: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Score a shard's managers against the season's co-ownership matrix."""
+    """Score a shard's managers against the season's co-ownerships, keeping the best so far."""
     ids = np.unique(pairs["id_a"])
-    first, second = (np.searchsorted(ids, pairs[side]) for side in ("id_a", "id_b"))
-    co_owners = np.zeros((len(ids), len(ids)))
-    co_owners[first, second] = co_owners[second, first] = pairs["managers"]
-
-    manager, held = held_cells(managers)
-    holds = np.zeros((managers.num_rows, len(ids)), bool)
-    holds[manager, np.searchsorted(ids, held)] = True
-    affinity = (holds / co_owners.diagonal()) @ co_owners / holds.sum(axis=1, keepdims=True)
-    affinity = np.where(holds, -np.inf, affinity.round(_AFFINITY_DIGITS))
-
-    best = np.argsort(-affinity, axis=1, kind="stable")[:, :RECOMMENDATIONS]
-    manager, place = np.nonzero(~np.take_along_axis(holds, best, axis=1))
-    player = best[manager, place]
+    holder, held = held_cells(managers)
+    best, scores = np.empty((managers.num_rows, 0), np.int64), np.empty((managers.num_rows, 0))
+    for block, affinity in _affinities(ids, holder, np.searchsorted(ids, held), pairs):
+        best = np.hstack([best, np.broadcast_to(ids[block], affinity.shape)])
+        scores = np.hstack([scores, affinity])
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :RECOMMENDATIONS]
+        best, scores = (np.take_along_axis(values, top, axis=1) for values in (best, scores))
+
+    manager, place = np.nonzero(np.isfinite(scores))
     return pa.table(
         {
             "season_id": pa.repeat(key[0], len(manager)),
             "manager_id": managers["manager_id"].take(manager),
             "place": (place + 1).astype(np.int32),
-            "id": ids[player],
-            "affinity": affinity[manager, player],
-            "candidates": (~holds).sum(axis=1)[manager],
+            "id": best[manager, place],
+            "affinity": scores[manager, place],
+            "candidates": len(ids) - np.bincount(holder)[manager],
         }
     )
 
 
+def _affinities(
+    ids: np.ndarray, holder: np.ndarray, held: np.ndarray, pairs: pa.Table
+) -> Iterator[tuple[range, np.ndarray]]:
+    """Each block of candidates, with every manager's affinity to them; minus infinity if held."""
+    first, second = (np.searchsorted(ids, pairs[side]) for side in ("id_a", "id_b"))
+    together, sizes = pairs["managers"].to_numpy(), np.bincount(holder)
+    owners = np.bincount(first, together * (first == second))
+    blocks = [range(len(ids))[at : at + IDS_PER_BLOCK] for at in range(0, len(ids), IDS_PER_BLOCK)]
+    holdings = (holder, held, np.ones(len(held)))
+    co_owners = (np.append(first, second), np.append(second, first), np.tile(together, 2))
+    for candidates in blocks:
+        shares = sum(
+            _dense(holdings, range(len(sizes)), block)
+            @ (_dense(co_owners, block, candidates) / owners[block, None])
+            for block in blocks
+        )
+        affinity = (shares / sizes[:, None]).round(_AFFINITY_DIGITS)
+        is_held = _dense(holdings, range(len(sizes)), candidates) > 0
+        yield candidates, np.where(is_held, -np.inf, affinity)
+
+
+def _dense(cells: tuple[np.ndarray, ...], rows: range, columns: range) -> np.ndarray:
+    """Part of the matrix whose non-zero `cells` are given by their rows, columns and values."""
+    row, column, values = cells[0] - rows.start, cells[1] - columns.start, cells[2]
+    inside = (row >= 0) & (row < len(rows)) & (column >= 0) & (column < len(columns))
+    part = np.zeros((len(rows), len(columns)))
+    part[row[inside], column[inside]] = values[inside]
+    return part
+
+
 def _hits_against_chance(judged: DataFrame, managers: DataFrame) -> DataFrame:
     """The hits, and those expected from equally many candidates drawn at random."""
     ever_held = managers.select("season_id", F.explode("held").alias("id")).distinct()

@@ -1,7 +1,8 @@
 """Which players the same managers hold.
 
 No pair of picks ever becomes a row. A season's managers are dealt into shards of bounded size, a
-task counts its shard with bit operations on a matrix, and Spark adds the shards up.
+task counts its shard with bit operations, and Spark adds the shards up. A task's memory follows its
+picks and the pairs that occur, however many distinct ids the season has.
 """
 
 import numpy as np
@@ -46,18 +47,23 @@ def held_cells(squads: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_pairs(key: tuple, squads: pa.Table) -> pa.Table:
+    """A *holding* is a manager and a player, with a bit for each gameweek in which it stood."""
     squad, held = held_cells(squads)
-    managers, manager = np.unique(squads["manager_id"], return_inverse=True)
+    _, manager = np.unique(squads["manager_id"], return_inverse=True)
     ids, player = np.unique(held, return_inverse=True)
-    gameweek_bits = np.left_shift(1, squads["gameweek"].to_numpy().astype(np.int64))
-    held_in = np.zeros((len(managers), len(ids)), np.int64)
-    np.bitwise_or.at(held_in, (manager[squad], player), gameweek_bits[squad])
-
-    found = []
-    for first, first_id in enumerate(ids):
-        owners = held_in[held_in[:, first] != 0, first:]
-        shared_gameweeks = np.bitwise_count(owners & owners[:, :1])
-        together = shared_gameweeks.sum(axis=0, dtype=np.int64)
-        counts = (first_id, ids[first:], together, np.count_nonzero(shared_gameweeks, axis=0))
-        found.append(np.stack(np.broadcast_arrays(key[0].as_py(), *counts))[:, together > 0])
+    holdings, holding = np.unique(manager[squad] * len(ids) + player, return_inverse=True)
+    bits = np.zeros(len(holdings), np.int64)
+    np.bitwise_or.at(bits, holding, 1 << squads["gameweek"].to_numpy().astype(np.int64)[squad])
+    owner, player = np.divmod(holdings, len(ids))
+    partners = np.searchsorted(owner, owner, side="right") - np.arange(len(owner))
+
+    found, by_player = [], np.split(np.argsort(player), np.bincount(player).cumsum()[:-1])
+    for first_id, own in zip(ids, by_player, strict=True):
+        sizes = partners[own]
+        other = np.repeat(own - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+        shared = np.bitwise_count(np.repeat(bits[own], sizes) & bits[other])
+        seconds, second = np.unique(player[other[shared > 0]], return_inverse=True)
+        together = np.bincount(second, shared[shared > 0]).astype(np.int64)
+        counts = (first_id, ids[seconds], together, np.bincount(second))
+        found.append(np.stack(np.broadcast_arrays(key[0].as_py(), *counts)))
     return pa.table(list(np.hstack(found)), ["season_id", "id_a", "id_b", "together", "managers"])
