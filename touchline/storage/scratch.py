@@ -43,6 +43,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that Spark knows the true size. Use it in loops.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. After a
+    dozen turns of a loop, the estimate has millions of digits and exhausts the planner's memory.
+    """
+    rows.write.parquet(folder := new_folder(rows.sparkSession, "step"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
     """Checkpoint independent frames side by side."""
     return run_together(frames[0].sparkSession, *(partial(checkpoint, rows) for rows in frames))
