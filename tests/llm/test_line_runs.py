@@ -78,6 +78,11 @@ def test_removals_match_a_plain_search(spark, min_lines):
     assert not runs_python(cut)
 
 
+def test_one_line_over_and_over_takes_many_doublings(spark):
+    cut = remove_repeated_line_runs(documents(spark, ["again\n" * 1100]))
+    assert values(cut, "text", "n_removed", "longest_repeat") == [("again\n", 1099, 1099)]
+
+
 def test_odd_rows_and_columns(spark):
     texts = ["a\nb", "a\nb", "x\na\n\nb\n\ny\nb", "a\nb\nz", None]
     docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, 2, None, 3]))

@@ -8,12 +8,12 @@ and drops out of the work. Equal suffixes share a rank, and are counted before t
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.running import with_sums_before
 from touchline.operators.skew import broadcast_if_few, splittable_join
-from touchline.storage.scratch import checkpoint
+from touchline.storage.scratch import checkpoint, written_out
 
 # No window ever holds more than 2^16 consecutive ranks.
 BAND_BITS = 16
@@ -36,10 +36,11 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     for width in (2**step for step in count()):
         ahead = F.lead("rank", width).over(Window.partitionBy("owner").orderBy("place"))
         following = F.when(F.col("length") > width, ahead).otherwise(_ENDED)
-        suffixes = checkpoint(suffixes.withColumn("following", following))
-        splits = checkpoint(_splits(suffixes.where(F.col("length") >= width)))
+        suffixes = written_out(suffixes.withColumn("following", following))
+        splits = _splits(suffixes.where(F.col("length") >= width))
+        splits, split_count = _written_and_counted(splits, "shift")
         # If doubling the width splits no group, no further doubling will.
-        if not (split_count := splits.count()):
+        if not split_count:
             break
         settled.append(suffixes.where(F.col("stretch_length") < width))
         moved = splittable_join(
@@ -78,6 +79,12 @@ def distinct_suffixes(suffixes: DataFrame) -> DataFrame:
     return rows.join(common, "rank", "left").fillna(0, ["lcp", "next_lcp"])
 
 
+def _written_and_counted(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The rows written out, and in how many of them `column` is not null."""
+    seen = Observation()
+    return written_out(rows.observe(seen, F.count(column).alias("rows"))), seen.get["rows"]
+
+
 def _splits(suffixes: DataFrame) -> DataFrame:
     """For the pairs of `rank` and `following` rank that move up, by how much: their `shift`."""
     pairs = suffixes.groupBy("rank", "following").count()
@@ -92,15 +99,16 @@ def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
     Both cursors jump by the widest prefix that ranked them alike. That at least halves what is left
     to match, so there are no more steps than doublings, and few pairs take more than one.
     """
-    pairs = checkpoint(pairs.withColumn("lcp", F.lit(0)))
+    pairs, open_count = _written_and_counted(pairs.withColumn("lcp", F.lit(0)), "cursors")
     results = pairs.limit(0)
-    while open_count := pairs.where("cursors IS NOT NULL").count():
+    while open_count:
         cursors = pairs.select("rank", "previous", "lcp", F.inline("cursors"))
         found = suffixes.select("owner", "place", F.struct("*").alias("suffix")).join(
             broadcast_if_few(cursors, 2 * open_count), ["owner", "place"]
         )
         met = found.groupBy("rank", "previous", "lcp").agg(F.collect_list("suffix").alias("both"))
-        pairs = checkpoint(met.select("rank", "previous", *_jump(F.col("both"))))
+        jumped = met.select("rank", "previous", *_jump(F.col("both")))
+        pairs, open_count = _written_and_counted(jumped, "cursors")
         results = results.unionByName(pairs.where("cursors IS NULL"))
     return results.drop("cursors")
 
