@@ -24,7 +24,7 @@ def tokenizer():
 
 def test_a_sequence_of_class_k_takes_k_pieces_and_unfinished_ones_share():
     sequence, offset = harmonic_places(np.array([3, 4, 4, 4, 5, 6, 6, 7, 12]), 12)
-    assert sequence.tolist() == [3, 1, 1, 1, 2, 2, 3, 4, 5]
+    assert sequence.tolist() == [0, 1, 1, 1, 2, 2, 0, 4, 5]
     assert offset.tolist() == [6, 0, 4, 8, 0, 5, 0, 0, 0]
 
 

@@ -5,8 +5,8 @@ k takes exactly k pieces. A piece's place thus follows from its rank in its clas
 and nothing shared between workers: pieces are dealt into shards, and each fills its own sequences.
 
 Two additions keep the padding near one percent. A piece that would leave much of its slot empty is
-cut to fill the next smaller slot exactly, and a shard's unfinished sequences, at most one for each
-class, share sequences where they fit.
+cut to fill the next smaller slot exactly, and the pieces of a shard's unfinished sequences, at most
+one sequence for each class, are packed together, longest first.
 """
 
 from collections.abc import Iterator
@@ -123,13 +123,13 @@ def harmonic_places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
     rank = ranges(np.zeros_like(class_starts), np.diff(class_starts, append=len(kind)))
     sequence = np.cumsum(rank % kind == 0) - 1
     firsts = np.flatnonzero(rank % kind == 0)
-    before = bounds_of(lengths)
-    filled = np.diff(before[firsts], append=before[-1])
-
-    unfinished = np.flatnonzero(np.bincount(sequence) < kind[firsts])
-    home, shift, used = np.arange(len(firsts)), np.zeros_like(firsts), {}
-    for guest in unfinished[np.argsort(-filled[unfinished], kind="stable")]:
-        home[guest] = next((s for s, n in used.items() if n + filled[guest] <= capacity), guest)
-        shift[guest] = used.get(home[guest], 0)
-        used[home[guest]] = shift[guest] + filled[guest]
-    return home[sequence], before[:-1] - before[firsts][sequence] + shift[sequence]
+    before = bounds_of(lengths)[:-1]
+    offset = before - before[firsts][sequence]
+
+    unfinished = np.bincount(sequence) < kind[firsts]
+    homes, used = np.flatnonzero(unfinished), np.zeros(unfinished.sum(), np.int64)
+    for piece in np.flatnonzero(unfinished[sequence])[::-1]:
+        first_fit = np.argmax(used + lengths[piece] <= capacity)
+        sequence[piece], offset[piece] = homes[first_fit], used[first_fit]
+        used[first_fit] += lengths[piece]
+    return sequence, offset
