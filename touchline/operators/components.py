@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import splittable_join
-from touchline.storage.scratch import checkpoint
+from touchline.storage.scratch import written_out
+
+# Under a new hash a star only halves. Under the same one its centre is the least, and takes it all.
+STEPS_PER_HASH = 3
 
 
 def with_component(rows: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:
     """Add `component`, an arbitrary label shared by vertices that `edges(a, b)` connect."""
     merges = []
     for step in count():
-        edges = checkpoint(_simplified(edges))
+        edges = written_out(_simplified(edges))
         if edges.isEmpty():
             break
-        merges.append(checkpoint(_merge_targets(edges, step)))
+        merges.append(written_out(_merge_targets(edges, step // STEPS_PER_HASH)))
         edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
 
     # The later, smaller steps are folded first, so that `rows` is joined only once.
@@ -36,14 +39,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     """Per `vertex`, the `target` it merges into, which may be itself."""
-    a_wins = F.xxhash64("a", F.lit(step)) < F.xxhash64("b", F.lit(step))
+    a_wins = F.xxhash64("a", F.lit(salt)) < F.xxhash64("b", F.lit(salt))
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("vertex"),
         F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("winner"),
     )
-    target = F.min_by("winner", F.xxhash64("winner", F.lit(step)))
+    target = F.min_by("winner", F.xxhash64("winner", F.lit(salt)))
     return ends.groupBy("vertex").agg(target.alias("target"))
 
 
