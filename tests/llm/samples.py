@@ -12,8 +12,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "It's  two\n\n\n spaces   and a tab\t here ",
-    "no break    em 　wide \x85next \x1cfile \x00nul",
-    "É é ́ ΟΔΟΣ İstanbul 語彙 🙂👩‍👩‍👧 \U000e0041",
+    "no\u00a0break \u00a0 \u2003em \u3000wide \x85next \x1cfile \x00nul",
+    "É e\u0301 \u0301 ΟΔΟΣ İstanbul 語彙 🙂👩\u200d👩\u200d👧 \U000e0041",
     "a  <|endoftext|> b<|endoftext|><|startoftext|> <|ENDOFTEXT|> <",
     "we'll 'LL 12345 3.14 !!!??? ",
     "ab" * 3000,

@@ -16,7 +16,7 @@ from touchline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from touchline.llm.ragged import lists
 from touchline.llm.tokens import library_encoder, tokenizer_file
 
-PIECES = st.sampled_from([" ", "  ", "\n", " ", "'s", "the", "aaa", "1", "<|endoftext|>", "Σ"])
+PIECES = st.sampled_from([*" \n.,1", "  ", "\u00a0", "'s", "the", "aaa", "<|endoftext|>", "Σ"])
 BATCHES = st.lists(st.lists(PIECES | st.text(max_size=4)).map("".join), min_size=1, max_size=5)
 MANY = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 
@@ -69,9 +69,10 @@ def test_a_full_cache_changes_no_id(chunks_agree_with_whole_texts, monkeypatch):
     assert all(chunks_agree_with_whole_texts([prose(n % 3, 5 * n)]) for n in range(12))
 
 
-def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
-    joining = Tokenizer(models.BPE({" ": 0, "  ": 1, "t": 2}, [(" ", " ")]))
-    ids, _ = library_encoder(joining.to_str()).encode(pa.array(["t  t"]))
+@pytest.mark.parametrize("pair", ["  ", ".\n"])
+def test_a_tokenizer_is_not_cut_where_it_merges(pair):
+    joining = Tokenizer(models.BPE({" ": 0, pair: 1, "t": 2, ".": 3, "\n": 4}, [tuple(pair)]))
+    ids, _ = library_encoder(joining.to_str()).encode(pa.array([f"t{pair}t"]))
     assert ids.tolist() == [2, 1, 2]
 
 

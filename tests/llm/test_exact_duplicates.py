@@ -17,7 +17,8 @@ VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
 def test_the_longest_text_stays_and_then_the_least_id(spark):
     long = prose(1, 100_000)
-    texts = ["é b", "é\t\nb", " éb\r", "É b", "é b", None, "", " ", long, long + ".", long]
+    texts = ["é b", "é\t\nb", " éb\r", "É b", "é\u00a0b", None, "", " "]
+    texts += [long, long + ".", long]
     groups = exact_duplicate_groups(documents(spark, texts))
     assert values(groups, *VERDICT) == [
         (0, 1, 3, False),

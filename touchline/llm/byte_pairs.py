@@ -13,7 +13,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -21,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from touchline.llm.corpus import set_aside, texts_of
 from touchline.llm.ragged import binaries, bounds_of, bytes_of, lists, slices, text_slices
 from touchline.llm.rank_arrays import GONE, Merges
-from touchline.llm.tokens import TextEncoder, share_tokenizer
+from touchline.llm.tokens import SharedTokenizer, TextEncoder
 
 # A vocabulary spells these visible bytes as themselves, and the others as letters from U+0100 on.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -34,10 +33,10 @@ def encode(docs: DataFrame, tokenizer: str, with_decoded: bool = False) -> DataF
 
     A null or empty text has no ids. Rows are independent, so ids may be null or repeated.
     """
-    definition = _share(docs.sparkSession, tokenizer)
+    shared = _share(docs.sparkSession, tokenizer)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(definition.value)
+        codec = shared.encoder(BytePairCodec)
         for batch in text_slices(batches):
             columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
             if with_decoded:
@@ -53,10 +52,10 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     Null and unknown ids spell nothing, and bytes that aren't UTF-8 become U+FFFD.
     """
-    definition = _share(encoded.sparkSession, tokenizer)
+    shared = _share(encoded.sparkSession, tokenizer)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(definition.value)
+        codec = shared.encoder(BytePairCodec)
         for batch in batches:
             for run in slices(4 * pc.list_value_length(batch["ids"]).to_numpy()):
                 texts = codec.decode(batch["ids"][run])
@@ -120,10 +119,10 @@ class BytePairCodec:
         return lists(tokens[tokens != GONE], bounds_of(tokens != GONE)[bounds[first_words]])
 
 
-def _share(spark: SparkSession, path: str) -> Broadcast:
+def _share(spark: SparkSession, path: str) -> SharedTokenizer:
     """Share a tokenizer, after making sure that it asks for nothing that the codec would ignore."""
-    definition = share_tokenizer(spark, path)
-    tokenizer = json.loads(definition.value)
+    shared = SharedTokenizer(spark, path)
+    tokenizer = json.loads(shared.definition)
     model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     unsupported = [
@@ -134,4 +133,4 @@ def _share(spark: SparkSession, path: str) -> Broadcast:
     ]
     if any(unsupported):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return definition
+    return shared

@@ -4,7 +4,7 @@ A piece is of class k if k such pieces fit into a sequence but k + 1 don't, and
 k takes exactly k pieces. A piece's place thus follows from its rank in its class, with no search
 and nothing shared between workers: pieces are dealt into shards, and each fills its own sequences.
 
-Two additions keep the padding near one percent. A piece that would leave much of its slot empty is
+Two additions keep the padding below one percent. A piece that would leave much of its slot empty is
 cut to fill the next smaller slot exactly, and the pieces of a shard's unfinished sequences, at most
 one sequence for each class, are packed together, longest first.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import set_aside, shards_needed, texts_of
 from touchline.llm.ragged import binaries, bounds_of, owners, ranges, run_starts, text_slices
-from touchline.llm.tokens import library_encoder, share_tokenizer
+from touchline.llm.tokens import SharedTokenizer, library_encoder
 
 SHARD_BYTES = 8 << 20
 
@@ -45,12 +45,12 @@ def pack(
     """
     if capacity < 1 or slack < 0:
         raise ValueError("the capacity must be positive, and the slack not negative")
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    shared = SharedTokenizer(docs.sparkSession, tokenizer)
     texts = texts_of(docs)
     shards = shards_needed(texts, shard_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(definition.value)
+        encoder = shared.encoder(library_encoder)
         for batch in text_slices(batches):
             ids, doc_bounds = encoder.encode(batch["text"], end_id)
             bounds = piece_bounds(doc_bounds, capacity, slack)

@@ -23,7 +23,7 @@ from touchline.llm.bit_packing import BLOCK_IDS, PackedReader, PackedWriter
 from touchline.llm.corpus import shards_needed, texts_of
 from touchline.llm.ragged import binaries, bounds_of, run_starts, slices, text_slices
 from touchline.llm.running import with_sums_before
-from touchline.llm.tokens import largest_id, library_encoder, share_tokenizer
+from touchline.llm.tokens import SharedTokenizer, largest_id, library_encoder
 from touchline.operators.skew import spread_by
 from touchline.storage.filesystem import ArrowFiles, qualified
 
@@ -39,14 +39,14 @@ def write_token_files(
     and those that share one follow each other, in an order that their texts fix.
     """
     spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer)
-    width = max(largest_id(definition.value), end_id, 1).bit_length()
+    shared = SharedTokenizer(spark, tokenizer)
+    width = max(largest_id(shared.definition), end_id, 1).bit_length()
     address = qualified(spark, f"{folder}/ids")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder, part = library_encoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = shared.encoder(library_encoder), TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid4().hex}.bits"
         filesystem, path = ArrowFiles().locate(address)
         filesystem.create_dir(path)

@@ -1,18 +1,20 @@
 """Token ids for batches of texts, computed once for each distinct word.
 
-Tokenizers never merge across the space before a word, so a text can be cut there into chunks that
-are encoded on their own. Most chunks recur, and their ids are then copied rather than worked out.
+Usual tokenizers never merge across the space before a word, a word's end or a lone line break. So a
+text can be cut there into chunks that are encoded on their own. Most chunks recur, and their ids
+are then copied rather than worked out.
 """
 
 import os
 from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,8 +25,12 @@ LARGEST_TOKENIZER_BYTES = 64 << 20
 
 # Beyond ASCII, the UTF-8 of every whitespace character begins with one of these bytes.
 _WHITESPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's  two\n\n words, \t 12 34 \u00a0 É e\u0301 \u0301 'll ΟΔΟΣ Σ 語 ! "
+_PROBE = "It's  a\n\n b, \t 1 2 \u00a0 É e\u0301 \u0301 'll ΟΔΟΣ Σ 語 ! So..\nit\nis.\nA "
 
+# The roles that a byte can have at a cut, as bits.
+_OPENS, _LETTER, _MARK = 1, 2, 4
+
+T = TypeVar("T")
 ChunkEncoder = Callable[[Sequence[str]], pa.ListArray]
 
 
@@ -36,11 +42,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON to the executors, which need no copy of the file."""
-    if os.path.getsize(path) > LARGEST_TOKENIZER_BYTES:
-        raise ValueError(f"{path} is too large for a tokenizer")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+class SharedTokenizer:
+    """A tokenizer's JSON, sent to the executors, which need no copy of the file."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if os.path.getsize(path) > LARGEST_TOKENIZER_BYTES:
+            raise ValueError(f"{path} is too large for a tokenizer")
+        self._shared = spark.sparkContext.broadcast({"json": Path(path).read_text("utf-8")})
+
+    @property
+    def definition(self) -> str:
+        """The JSON."""
+        return self._shared.value["json"]
+
+    def encoder(self, build: Callable[[str], T]) -> T:
+        """`build(definition)`. It lives as long as its worker, so its cache serves many tasks."""
+        if "encoder" not in self._shared.value:
+            self._shared.value["encoder"] = build(self.definition)
+        return self._shared.value["encoder"]
 
 
 class TextEncoder:
@@ -49,22 +68,21 @@ class TextEncoder:
     def __init__(self, encode_chunks: ChunkEncoder, added_tokens: Sequence[str]):
         self._encode_chunks = encode_chunks
         self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-        self._opens_chunk = np.arange(256) > ord(" ")
-        self._opens_chunk[_WHITESPACE_LEADS + [token.encode()[0] for token in added_tokens]] = False
+        self._roles = np.where(np.arange(256) > ord(" "), _OPENS, 0).astype(np.uint8)
+        self._roles[list(ascii_letters.encode())] |= _LETTER
+        self._roles[list(b".,;:!?")] |= _MARK
+        self._roles[_WHITESPACE_LEADS + [token.encode()[0] for token in added_tokens]] = 0
 
-        # A tokenizer that does look across spaces gets each text as a single chunk.
+        # A tokenizer that looks across some cuts is cut only at spaces, or else not at all.
         probe = " ".join([_PROBE, *added_tokens, _PROBE])
-        if self.encode(pa.array([probe]))[0].tolist() != encode_chunks([probe])[0].as_py():
-            self._opens_chunk[:] = False
+        for fewer_roles in (_OPENS, 0):
+            if self.encode(pa.array([probe]))[0].tolist() != encode_chunks([probe])[0].as_py():
+                self._roles &= fewer_roles
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text's followed by any `end_id`, and the bounds of the texts."""
         data, text_bounds = bytes_of(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == ord(" ")) & self._opens_chunk[data[1:]]
-        cut[text_bounds - 1] = False
-        cut[text_bounds] = True
-        chunk_bounds = np.flatnonzero(cut)
+        chunk_bounds = self._cuts(data, text_bounds)
         chunks = binaries(data, chunk_bounds).dictionary_encode()
 
         encoded = self._look_up(chunks.dictionary).take(chunks.indices)
@@ -74,6 +92,20 @@ class TextEncoder:
             return ids, bounds.astype(np.int64)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        roles = self._roles[data]
+        opens, letter, mark = (roles & role > 0 for role in (_OPENS, _LETTER, _MARK))
+        lone_break = (letter | mark)[:-2] & (data[1:-1] == ord("\n")) & opens[2:]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (data[:-1] == ord(" ")) & opens[1:]
+        cut[1:-1] |= letter[:-1] & mark[1:]
+        cut[1:-2] |= lone_break
+        cut[2:-1] |= lone_break
+        # What follows a text's last byte belongs to the next text.
+        cut[text_bounds - 1] = False
+        cut[text_bounds] = True
+        return np.flatnonzero(cut)
+
     def _look_up(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of distinct chunks. A full cache starts again from the chunks now in use."""
         asked_as = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
