@@ -41,6 +41,14 @@ def test_the_trained_spans_are_the_assistants_messages_and_markers_are_defused(s
     assert chat.n_turns == chat.text.count("</s>") == 4
 
 
+def test_parts_follow_the_number_of_turns_whatever_they_are_numbered(spark):
+    rows = [(1, 0, "user", str(n)) for n in range(25)]
+    rows += [(2, n * 10**12, "user", "far apart") for n in range(10)]
+    result = format_chats(table(spark, rows, SCHEMA), turns_per_part=10)
+    sizes = [(1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 10)]
+    assert values(result, "conv_id", "part", "n_turns") == sizes
+
+
 def test_odd_rows_and_columns(spark):
     tied = [(0, "user", "p"), (0, "user", "q")]
     rows = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "b")]

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import set_aside, text_or_empty
 from touchline.llm.running import with_sums_before
+from touchline.operators.skew import broadcast_if_few, splittable_join
 from touchline.storage.scratch import checkpoint
 
 TURNS_PER_PART = 4096
+_TURN = ["conv_id", "turn", "digest"]
 _PREFIX = "struct<length: long, low: decimal(38, 0), high: decimal(38, 0)>"
 
 
@@ -41,18 +43,19 @@ def format_chats(
 
     Per row: `conv_id`, `part`, `n_turns`, `text`, and the `trained_spans`: the characters, ends
     excluded, of the trained role's messages with their closing markers. A conversation is one row,
-    unless its turn numbers pass a multiple of `turns_per_part`. Then it comes in parts, numbered
-    from 0, which no task has to hold together.
+    unless it has more than `turns_per_part` turns. Then it comes in parts, numbered from 0, which
+    no task has to hold together.
 
     Of identical conversations the least `conv_id` stays. Only the order of turns matters, not their
     numbers; null counts as -1, and ties go by a digest of role and text. Repeated rows count once.
     A null role is "unknown" and a null text empty. A row without `conv_id` is in no conversation.
     """
-    turns = _turns(conversations, turns_per_part)
-    prefixes = checkpoint(_prefixes(turns.drop("role", "text").distinct()))
-    part = F.row_number().over(Window.partitionBy("conv_id").orderBy("band")) - 1
-    bands = prefixes.select("conv_id", "band").distinct()
-    parts = bands.join(_maximal(prefixes), "conv_id", "semi").withColumn("part", part)
+    turns = _turns(conversations)
+    places = checkpoint(_places(turns.select(*_TURN).distinct(), turns_per_part))
+    maximal = _maximal(checkpoint(_prefixes(places)))
+    parts = places.select("conv_id", "part").distinct().join(maximal, "conv_id", "semi")
+    beyond = places.where("part > 0").select(*_TURN, "part")
+    turns = splittable_join(turns, broadcast_if_few(beyond, beyond.count()), _TURN, "left")
 
     head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit("\n"))
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
@@ -63,9 +66,10 @@ def format_chats(
         F.when(F.col("role") == template.trained_role, F.length(head)).alias("trained_from"),
     )
     gathered = (
-        turns.groupBy("conv_id", "band")
+        turns.fillna(0, ["part"])
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(rendered)).alias("turns"))
-        .join(parts.select("conv_id", "band", "part"), ["conv_id", "band"])
+        .join(parts, ["conv_id", "part"], "semi")
     )
     return gathered.select(
         "conv_id",
@@ -76,17 +80,27 @@ def format_chats(
     )
 
 
-def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
+def _turns(conversations: DataFrame) -> DataFrame:
     turns = set_aside(conversations, "conv_id", "turn", "role", "text").select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
     )
-    digest = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256).substr(1, 32)
-    return turns.where("conv_id IS NOT NULL").withColumns(
-        {"band": F.expr(f"turn DIV {int(turns_per_part)}"), "digest": digest}
-    )
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256).substr(1, 32))
+    return turns.where("conv_id IS NOT NULL").withColumn("digest", digest)
+
+
+def _places(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn's `position` and `part`. Neither many turns nor many ties meet in one task."""
+    orderings = {
+        "stretch": F.expr(f"turn DIV {turns_per_part:d}"),
+        "tie": F.struct("turn", F.hex("digest").substr(1, 3)),
+        "order": F.struct("turn", "digest"),
+    }
+    turns = turns.withColumns(orderings)
+    turns = with_sums_before(turns, ["conv_id"], ["stretch", "tie"], "order", position=F.lit(1))
+    return turns.selectExpr(*_TURN, "position", f"position DIV {turns_per_part:d} AS part")
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
@@ -94,16 +108,13 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 
     The hash is the running sum of terms that depend on a turn's digest and on its position.
     """
-    in_order = (["conv_id"], "band", ["turn", "digest"])
-    turns = with_sums_before(turns, *in_order, position=F.lit(1))
     terms = {
         half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20, 0)")
         for half in ("low", "high")
     }
     prefix = F.struct(F.col("position") + 1, *(F.col(half) + term for half, term in terms.items()))
-    return with_sums_before(turns, *in_order, **terms).select(
+    return with_sums_before(turns, ["conv_id"], ["part"], "position", **terms).select(
         "conv_id",
-        "band",
         F.struct("position", *terms).cast(_PREFIX).alias("before"),
         prefix.cast(_PREFIX).alias("prefix"),
     )

@@ -77,7 +77,7 @@ def _repeats(array: DataFrame, min_lines: int) -> DataFrame:
     array = array.withColumn("longest", longest).where(F.col("longest") >= min_lines)
     array = array.withColumn("band", F.shiftright("rank", BAND_BITS))
     closes = (F.col("next_lcp") < min_lines).cast("int")
-    array = checkpoint(with_sums_before(array, ["initial"], "band", ["rank"], interval=closes))
+    array = checkpoint(with_sums_before(array, ["initial"], ["band"], "rank", interval=closes))
     originals = array.groupBy("initial", "interval").agg(F.min("earliest").alias("original"))
     joined = splittable_join(array, originals, ["initial", "interval"])
     return joined.select("rank", "longest", "original")

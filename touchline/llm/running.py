@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 
 def with_sums_before(
-    rows: DataFrame, group: Sequence[str], band: str, order: Sequence[str], **terms: Column
+    rows: DataFrame, group: Sequence[str], bands: Sequence[str], order: str, **terms: Column
 ) -> DataFrame:
     """Add, under each name in `terms`, the term's sum over the earlier rows of the group.
 
-    `band` names a column that cuts a group into stretches of bounded size and never falls as
-    `order` rises. Each band is summed on its own, and only the bands' totals meet in one task.
-    Neither `group` nor `band` may be null.
+    Each of the `bands` is a column that never falls as `order` rises, and cuts the group finer than
+    the one before. A band is summed on its own, and only its total meets those of its neighbours.
+    Neither the group nor a band may be null.
     """
-    keys = [*group, band]
-    earlier = (Window.unboundedPreceding, -1)
-    in_band = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*earlier)
-    in_group = Window.partitionBy(*group).orderBy(band).rowsBetween(*earlier)
+    keys = [*group, *bands]
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_band = {name: F.zeroifnull(F.sum(term).over(earlier)) for name, term in terms.items()}
+    if not bands:
+        return rows.withColumns(in_band)
 
     totals = rows.groupBy(*keys).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    carried = F.struct(*(F.zeroifnull(F.sum(name).over(in_group)).alias(name) for name in terms))
+    totals = with_sums_before(totals, group, bands[:-1], bands[-1], **{n: F.col(n) for n in terms})
     return (
-        rows.withColumns({name: F.sum(term).over(in_band) for name, term in terms.items()})
-        .join(totals.select(*keys, carried.alias("carried")), keys)
-        .withColumns({name: F.zeroifnull(name) + F.col("carried")[name] for name in terms})
+        rows.withColumns(in_band)
+        .join(totals.select(*keys, F.struct(*terms).alias("carried")), keys)
+        .withColumns({name: F.col(name) + F.col("carried")[name] for name in terms})
         .drop("carried")
     )

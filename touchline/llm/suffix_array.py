@@ -28,7 +28,7 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     and in `ranks` its rank by just the first 1, 2, 4, ... symbols.
     """
     counts = symbols.groupBy("symbol").count().withColumn("band", F.shiftright("symbol", 52))
-    alphabet = with_sums_before(counts, [], "band", ["symbol"], rank=F.col("count"))
+    alphabet = with_sums_before(counts, [], ["band"], "symbol", rank=F.col("count"))
     suffixes = splittable_join(symbols, alphabet.select("symbol", "rank"), ["symbol"])
     suffixes = suffixes.drop("symbol").withColumn("ranks", F.array("rank"))
 
@@ -89,7 +89,7 @@ def _splits(suffixes: DataFrame) -> DataFrame:
     """For the pairs of `rank` and `following` rank that move up, by how much: their `shift`."""
     pairs = suffixes.groupBy("rank", "following").count()
     pairs = pairs.withColumn("band", F.shiftright("following", BAND_BITS))
-    shifted = with_sums_before(pairs, ["rank"], "band", ["following"], shift=F.col("count"))
+    shifted = with_sums_before(pairs, ["rank"], ["band"], "following", shift=F.col("count"))
     return shifted.where("shift > 0").select("rank", "following", "shift")
 
 

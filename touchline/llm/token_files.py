@@ -76,7 +76,7 @@ def write_token_files(
 
     files = spark.read.parquet(f"{folder}/documents").groupBy("part", "file")
     files = files.agg(F.sum("n_tokens").alias("ids")).withColumn("band", F.expr("part DIV 1024"))
-    files = with_sums_before(files, [], "band", ["part"], ids_before=F.col("ids"))
+    files = with_sums_before(files, [], ["band"], "part", ids_before=F.col("ids"))
     files.select("file", "ids_before").write.parquet(f"{folder}/files")
 
 
