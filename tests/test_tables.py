@@ -97,7 +97,7 @@ def test_small_segments_are_merged_and_the_large_one_is_left_alone(table, monkey
     standing = sorted((*key, note) for key, note in expected.items() if note)
     assert content(table) == standing and table.segments()[:-1] == [large]
     table.compact()
-    assert content(table) == standing and [one.size for one in table.segments()] == [len(standing)]
+    assert content(table) == standing and [one.rows for one in table.segments()] == [len(standing)]
 
 
 def test_reading_some_seasons_opens_only_their_folders(table):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.skew import BROADCAST_ROWS
 from touchline.session import run_together
 from touchline.storage.filesystem import matching
 from touchline.storage.pointer import Pointer, folder_name
@@ -39,7 +40,8 @@ class Segment(NamedTuple):
 
     folder: str
     version: int
-    size: int
+    rows: int
+    keys: int
 
 
 @dataclass(frozen=True)
@@ -156,6 +158,9 @@ class KeyedTable:
             return rows
         later = self._scan(segments[1:], "keys", blocks)
         later = later.select(F.struct(*self.key, "version").alias("later"))
+        # Keys compress so well that the size of their files would be a poor guide.
+        few = sum(segment.keys for segment in segments[1:]) <= BROADCAST_ROWS
+        later = later.hint("broadcast" if few else "merge")
         same_key = [F.col(name).eqNullSafe(F.col(f"later.{name}")) for name in self.key]
         return rows.join(later, [*same_key, F.expr("version < later.version")], "anti")
 
@@ -171,7 +176,7 @@ class KeyedTable:
             lambda: self._write(keys, f"{folder}/keys") if kept else 0,
         )
         if sum(sizes) or not before or kept != before:
-            self._pointer.write(version, segments=[*kept, Segment(folder, version, sum(sizes))])
+            self._pointer.write(version, segments=[*kept, Segment(folder, version, *sizes)])
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         """Rebalancing gives a small block few files and spreads a large one over many tasks."""
@@ -196,6 +201,6 @@ def _settled(segments: list[Segment]) -> int:
 
     A row then moves only into a segment of twice the size, and so a logarithmic number of times.
     """
-    sizes = [segment.size for segment in segments]
+    sizes = [segment.rows + segment.keys for segment in segments]
     small = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
     return next(small, len(sizes) - 2)
