@@ -10,6 +10,8 @@ _ON_DISK = {
     f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Otherwise every partition reserves several megabytes of disk, however little it holds.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
