@@ -90,7 +90,8 @@ class DigestIndex:
             F.col("doc_id").cast("long").alias("doc_id"),
             "locator",
         )
-        digest = self.digest(_content()).alias("digest")
+        # Were the digest nullable, a join would compute it a second time to test it for null.
+        digest = F.coalesce(self.digest(_content()).cast("string"), F.lit("")).alias("digest")
         return _located(files).select(digest, "locator", claim.alias("claim"))
 
     def _entries(self, files: DataFrame) -> DataFrame:
