@@ -63,6 +63,14 @@ def test_different_texts_with_one_digest_are_told_apart(spark, tmp_path):
     ]
 
 
+def test_a_plain_scan_is_streamed_where_it_lies(spark, tmp_path):
+    documents(spark, ["a"]).coalesce(1).write.parquet(str(tmp_path / "my corpus"))
+    (file,) = (tmp_path / "my corpus").glob("*.parquet")
+    for path in (file, file.parent):
+        verdict = exact_duplicate_groups(spark.read.parquet(str(path))).first()
+        assert verdict.kept and verdict.locator.file.endswith(file.name)
+
+
 def test_only_the_rows_of_a_filtered_scan_count(spark, tmp_path):
     documents(spark, ["a", "a", "a"]).write.parquet(str(tmp_path / "corpus"))
     docs = spark.read.parquet(str(tmp_path / "corpus")).where("doc_id > 0")

@@ -140,14 +140,11 @@ def _new_index(docs: DataFrame) -> DigestIndex:
 
 def _landed(docs: DataFrame) -> str:
     """Where `docs` lie as Parquet: the place they are read from, or else a new scratch copy."""
-    spark = docs.sparkSession
-    for file in docs.inputFiles()[:1]:
-        if re.fullmatch(r"[\w:/.=@-]+\.parquet", file):
-            reader = spark.read.schema(spark.read.parquet(file).schema)
-            for path in (file, file.rpartition("/")[0]):
-                plain = reader.parquet(path)
-                if docs.columns == plain.columns and docs.sameSemantics(plain):
-                    return path
+    spark, plan = docs.sparkSession, docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet":
+        path = plan.relation().options().get("path")
+        if path.isDefined() and docs.sameSemantics(spark.read.parquet(path.get())):
+            return path.get()
     rows = set_aside(docs, "doc_id", "text")
     untyped = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "void"}
     rows.withColumns(untyped).write.parquet(copy := new_folder(spark, "documents"))
