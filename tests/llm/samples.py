@@ -1,6 +1,8 @@
 """Small corpora. All texts, odd characters included, are made up for the tests."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +61,13 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*extras, "*", F.lit(None).alias("a.b"))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def runs_python(rows: DataFrame) -> bool:
     """Whether the plan of `rows` has a step outside the JVM."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return bool(re.search("Python|Pandas|Arrow", plan))
+    return bool(re.search("Python|Pandas|Arrow", plan_of(rows)))

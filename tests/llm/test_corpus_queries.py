@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.comparing import assert_same_rows, values
 from tests.league import sample_tables
-from tests.llm.samples import edited, prose, table
+from tests.llm.samples import edited, plan_of, prose, table
 from touchline.llm import plain_sql, queries
 from touchline.llm.tokens import tokenizer_file
 
@@ -31,6 +31,22 @@ def test_a_query_returns_the_rows_of_its_sql(spark, query, statement):
         assert_same_rows(query(spark, folder), connection.sql(statement).to_arrow_table())
 
 
+@pytest.mark.parametrize(
+    "query, shuffles",
+    [
+        (queries.bpe_round_trip, 0),
+        (queries.pseudonymised_texts, 0),
+        (queries.packed_pieces, 1),
+        (queries.repeated_passages, 3),
+    ],
+)
+def test_a_query_reads_and_shuffles_no_more_than_it_must(spark, query, shuffles):
+    rows = query(spark, sample_tables("sf0.001"))
+    assert rows.collect()
+    final_plan = plan_of(rows).partition("Initial Plan")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("- Exchange")) == (1, shuffles)
+
+
 def packed_texts(spark, folder, ids_and_texts):
     rows = [(doc_id, text, None, "host", None, "a clash") for doc_id, text in ids_and_texts]
     table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")

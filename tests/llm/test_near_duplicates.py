@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import values
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
+from touchline.llm import near_duplicates
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicate_families
 from touchline.llm.sketches import Similarity, Tile
 
@@ -48,6 +49,21 @@ def test_families_match_all_pairs_however_small_the_tiles(spark, percent, tile_s
     assert values(found, *COLUMNS) == all_pairs(texts, percent)
 
 
+def test_texts_that_only_share_boilerplate_do_not_visit_other_tiles(spark, monkeypatch):
+    visitors, link_strays = set(), near_duplicates._link_strays
+
+    def spy(members, strays, *settings):
+        visitors.update(values(strays, "doc_id"))
+        return link_strays(members, strays, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_link_strays", spy)
+    texts = [f"{prose('footer', 100)} {prose(n, 30)}" for n in range(300)]
+    texts += [edited(text, 129) for text in texts[:20]]
+    found = near_duplicate_families(documents(spark, texts), tile_shingles=4_000)
+    assert values(found, *COLUMNS) == all_pairs(texts, 80)
+    assert visitors and not any(20 <= doc_id < 300 for (doc_id,) in visitors)
+
+
 @pytest.mark.parametrize("size", [20, 60, 100, 2000])
 def test_a_pair_at_the_threshold_is_linked_and_one_just_below_is_not(size):
     random = np.random.default_rng(size)
