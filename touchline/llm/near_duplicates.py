@@ -7,9 +7,11 @@
    union of two sketches filters pairs, and the Jaccard similarity of the full sets decides.
 4. A large block is dealt into tiles of bounded size, with a few anchor documents in every tile. A
    large family gathers around an anchor in linear time. Only the strays, which didn't join the
-   block's main family, then meet the other tiles. Nothing is capped, and no pairs are listed: a
-   tile returns one link for each document.
+   block's main family, then meet the other tiles, and only those with enough shingles in common
+   with the block to reach the threshold. That spares the documents that just share boilerplate.
 5. The connected components of the links are the families.
+
+Nothing is capped, and no pairs are listed: a tile returns one link for each document.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import set_aside, shaped_like, texts_of
-from touchline.llm.ragged import bounds_of, lists, text_slices
+from touchline.llm.ragged import bounds_of, lists, occurs_twice, text_slices
 from touchline.llm.sketches import Similarity, Tile, shingle_sets
 from touchline.operators.components import with_component
 from touchline.operators.skew import splittable_join, spread_groups
@@ -55,7 +57,11 @@ def near_duplicate_families(
     links = checkpoint(_link_within_tiles(members, similarity))
     strays = checkpoint(_strays(links, members))
     if not strays.isEmpty():
-        links = links.union(_link_strays(members, strays, similarity, tile_shingles))
+        blocks = strays.select("block").distinct()
+        unsettled = splittable_join(members.where("NOT anchor"), blocks, ["block"], "semi")
+        hopefuls = checkpoint(_without_loners(unsettled, similarity))
+        strays = strays.join(hopefuls, ["block", "doc_id"], "semi")
+        links = links.union(_link_strays(hopefuls, strays, similarity, tile_shingles))
 
     firsts = originals.selectExpr("digest", "doc_id AS original")
     rows = splittable_join(sketches.drop("sketch"), firsts, ["digest"], "left")
@@ -179,12 +185,55 @@ def _strays(links: DataFrame, members: DataFrame) -> DataFrame:
     return splittable_join(linked, mains, ["block"]).where("family <> main")
 
 
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the documents that have too many shingles all to themselves to resemble another.
+
+    A block gets as many buckets as tiles. Each tile sends its distinct shingles to their buckets,
+    naming the `holder` of those that it has just once.
+    """
+
+    def send(tile: pa.Table) -> pa.Table:
+        sets = shingle_sets(tile["text"], similarity.shingle_words)
+        holders = np.repeat(tile["holder"].to_numpy(), [len(values) for values in sets])
+        hashes, first, count = np.unique(np.hstack(sets), return_index=True, return_counts=True)
+        bucket = hashes % tile["tiles"][0].as_py()
+        order, (buckets, sizes) = np.argsort(bucket), np.unique(bucket, return_counts=True)
+        sole_holders = pa.array(holders[first], mask=count > 1).take(order)
+        return pa.table(
+            {
+                "block": pa.repeat(tile["block"][0], len(buckets)),
+                "bucket": buckets,
+                "hashes": lists(hashes[order], bounds_of(sizes)),
+                "holders": lists(sole_holders, bounds_of(sizes)),
+            }
+        )
+
+    members = members.withColumn("holder", F.xxhash64("doc_id", "text"))
+    packets = spread_groups(members, ["block", "tile"]).applyInArrow(
+        send, "block long, bucket long, hashes array<long>, holders array<long>"
+    )
+    counts = packets.groupBy("block", "bucket").applyInArrow(
+        _count_unshared, "block long, holder long, unshared long"
+    )
+    counts = counts.groupBy("block", "holder").agg(F.sum("unshared").alias("unshared"))
+    shared = F.col("n_shingles") - F.zeroifnull("unshared")
+    counted = members.join(counts, ["block", "holder"], "left")
+    return counted.where(similarity.reached(shared, F.col("n_shingles"))).drop("holder", "unshared")
+
+
+def _count_unshared(packets: pa.Table) -> pa.Table:
+    hashes, holders = (packets[name].combine_chunks().flatten() for name in ("hashes", "holders"))
+    holder, unshared = holders.filter(~occurs_twice(hashes.to_numpy())).value_counts().flatten()
+    block = pa.repeat(packets["block"][0], len(holder))
+    return pa.table({"block": block, "holder": holder, "unshared": unshared}).drop_null()
+
+
 def _link_strays(
     members: DataFrame, strays: DataFrame, similarity: Similarity, tile_shingles: int
 ) -> DataFrame:
     """Deal each block's strays into flocks of bounded size; every flock visits every tile."""
     layouts = strays.groupBy("block", "main").agg(_tiles_needed(tile_shingles).alias("flocks"))
-    rows = splittable_join(members.where("NOT anchor"), layouts, ["block"]).join(
+    rows = splittable_join(members, layouts, ["block"]).join(
         strays.select("block", "doc_id", "family"), ["block", "doc_id"], "left"
     )
     flock = F.when(F.col("family").isNotNull(), F.pmod(F.xxhash64("doc_id"), "flocks"))

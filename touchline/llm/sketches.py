@@ -1,17 +1,21 @@
 """Shingle sets, their bottom-k sketches, and the comparison of a tile of documents in one task."""
 
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import accumulate
 from math import comb
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from touchline.llm.ragged import bounds_of, ranges, run_starts, sums
 from touchline.llm.words import Words
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+_MILLION = 10**6
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -33,6 +37,10 @@ class Similarity:
         if self.least_agreement() < 1:
             raise ValueError("this threshold and miss chance need a larger sketch")
 
+    def reached(self, shared: Counts, union: Counts) -> Counts:
+        """Whether `shared` out of `union` meets the threshold, in exact integer arithmetic."""
+        return _MILLION * shared >= round(_MILLION * self.threshold) * union
+
     def least_agreement(self) -> int:
         """How many values of a pair's union sketch both must hold to be compared in full.
 
@@ -64,7 +72,7 @@ class Tile:
     def __init__(self, sets: list[np.ndarray], similarity: Similarity):
         self.size = similarity.sketch_size
         self.least_agreement = similarity.least_agreement()
-        self.threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+        self.reached = similarity.reached
         self.lengths = np.array([len(values) for values in sets])
         self.bounds = bounds_of(self.lengths)
         _, self.ranks, holders = np.unique(
@@ -100,8 +108,7 @@ class Tile:
         return groups
 
     def _similar(self, probe: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        union = self.lengths[probe] + self.lengths[others] - shared
-        return self.threshold.denominator * shared >= self.threshold.numerator * union
+        return self.reached(shared, self.lengths[probe] + self.lengths[others] - shared)
 
     def _estimate_passes(self, probe: int, others: np.ndarray, held: np.ndarray) -> np.ndarray:
         """Whether enough of the k least values of the two sketches together lie in both."""
