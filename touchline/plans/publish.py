@@ -18,7 +18,7 @@ GAMEWEEK_TOTALS = """
            count(team_to_play_1) AS rows_with_next_match,
            coalesce(sum(total_points), 0) AS total_points,
            coalesce(sum(expected_goals), 0) AS expected_goals
-    FROM IDENTIFIER(:season_table)
+    FROM {season_table}
     GROUP BY season_id, gameweek
 """
 
@@ -56,7 +56,7 @@ def published_summary(warehouse: Warehouse) -> DataFrame:
 
 def published_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals of each published gameweek."""
-    return warehouse.spark.sql(GAMEWEEK_TOTALS, {"season_table": warehouse.season_table})
+    return warehouse.spark.sql(GAMEWEEK_TOTALS.format(season_table=warehouse.season_table))
 
 
 def publish_season(spark: SparkSession, source: Source) -> DataFrame:
