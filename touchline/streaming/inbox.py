@@ -47,7 +47,7 @@ class Inbox:
             .option("checkpointLocation", progress_folder)
             .trigger(**trigger)
         )
-        return start_with_disk_state(self.spark, writer)
+        return start_with_disk_state(self.spark, writer, keep_loaded=bool(self.poll_every))
 
 
 def progress_folder(warehouse: Warehouse, stream: str) -> str:

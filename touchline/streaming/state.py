@@ -18,15 +18,19 @@ _ON_DISK = {
 _starting = Lock()
 
 
-def start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def start_with_disk_state(
+    spark: SparkSession, writer: DataStreamWriter, keep_loaded: bool = False
+) -> StreamingQuery:
     """Start a stream whose state is in RocksDB, and leave the session's settings as they were.
 
     A stream copies the settings when it starts, and its checkpoint remembers the kind of store.
+    Unless it is kept loaded for frequent batches, executors let go of the state after each.
     """
+    settings = {**_ON_DISK, f"{_STORE}.unloadOnCommit": not keep_loaded}
     with _starting:
-        before = {key: spark.conf.get(key, None) for key in _ON_DISK}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
-            for key, value in _ON_DISK.items():
+            for key, value in settings.items():
                 spark.conf.set(key, value)
             return writer.start()
         finally:
