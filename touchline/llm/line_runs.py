@@ -55,7 +55,7 @@ def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
     """The non-blank lines that lie in a stretch of at least `min_lines` recurring ones."""
     filled = F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
     ids = F.transform(filled, lambda line: F.xxhash64(line))
-    lines = texts.select("owner", F.posexplode(ids).alias("place", "symbol"))
+    lines = checkpoint(texts.select("owner", F.posexplode(ids).alias("place", "symbol")))
     recurring = lines.groupBy("symbol").count().where("count > 1").select("symbol")
 
     in_order = Window.partitionBy("owner").orderBy("place")
