@@ -70,6 +70,37 @@ class _Card(Format):
         return let(body, lambda b: F.concat(b, F.pmod(-_luhn_sum(F.concat(b, F.lit("0"))), 10)))
 
 
+class _BankAccount(Format):
+    """An IBAN. Its country stays, and its two check digits are worked out again."""
+
+    def valid(self, value: Column) -> Column:
+        return (_iban_remainder(value) == 1) & ~value.rlike("^..(00|01|99)")
+
+    def written(self, value: Column, digits: Column) -> Column:
+        def checked(account: Column) -> Column:
+            return F.overlay(account, F.format_string("%02d", 98 - _iban_remainder(account)), 3)
+
+        return let(F.overlay(super().written(value, digits), F.lit("00"), 3), checked)
+
+
+@dataclass(frozen=True)
+class _Hexadecimal(Format):
+    """Digits and letters trade places; letters are capitals if the value had any."""
+
+    secret: str = "[0-9A-Fa-f]"
+
+    def radices(self, value: Column) -> Column:
+        return F.array_repeat(F.lit(16), F.regexp_count(value, F.lit(self.secret)))
+
+    def digits(self, value: Column) -> Column:
+        characters = _matches(value, self.secret)
+        return F.transform(characters, lambda one: F.conv(one, 16, 10).cast("int"))
+
+    def written(self, value: Column, digits: Column) -> Column:
+        capitals = fill_in(value, self.secret, F.transform(digits, lambda digit: F.hex(digit)))
+        return F.when(value.rlike("[A-F]"), capitals).otherwise(F.lower(capitals))
+
+
 class _Address(Format):
     def valid(self, value: Column) -> Column:
         return F.array_max(_numbers(value)) < 256
@@ -119,15 +150,34 @@ class _Date(Format):
         return F.array(F.floor(day / 4297).cast("int"), day % 4297)
 
     def written(self, value: Column, digits: Column) -> Column:
-        date = F.date_add(F.lit("1900-01-01"), digits[0] * 4297 + digits[1])
+        return self._spelled(value, F.date_add(F.lit("1900-01-01"), digits[0] * 4297 + digits[1]))
+
+    def _spelled(self, value: Column, date: Column) -> Column:
         parts = F.split(date.cast("string"), "-")
         return fill_in(value, r"\d+", F.array(*(parts[self.order.index(n)] for n in range(3))))
 
+    def _year_month_day(self, value: Column) -> list[Column]:
+        return [_matches(value, r"\d+")[place] for place in self.order]
+
     def _day(self, value: Column) -> Column:
-        spelled = F.concat_ws("-", *(_matches(value, r"\d+")[place] for place in self.order))
+        spelled = F.concat_ws("-", *self._year_month_day(value))
         return F.datediff(spelled.try_cast("date"), F.lit("1900-01-01"))
 
 
+class _DateInWords(_Date):
+    """A date with the English name of its month, and the day somewhere before the year."""
+
+    def _spelled(self, value: Column, date: Column) -> Column:
+        numbers = F.array(F.dayofmonth(date), F.year(date)).cast("array<string>")
+        month = F.date_format(date, "MMMM")
+        return F.regexp_replace(fill_in(value, r"\d+", numbers), _MONTH, month)
+
+    def _year_month_day(self, value: Column) -> list[Column]:
+        month = F.array_position(F.lit(_MONTHS), F.regexp_extract(value, _MONTH, 0))
+        numbers = _matches(value, r"\d+")
+        return [numbers[1], month.cast("string"), numbers[0]]
+
+
 def _zero_of(character: Column) -> Column:
     return F.when(character <= "9", ord("0")).when(character <= "Z", ord("A")).otherwise(ord("a"))
 
@@ -137,6 +187,49 @@ def _luhn_sum(value: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int"))
 
 
+def _iban_remainder(value: Column) -> Column:
+    """Modulo 97, with the first four characters moved to the end and A to Z read as 10 to 35."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    turned = F.regexp_replace(value, "^(.{4})(.*)", "$2$1")
+    return F.aggregate(_matches(turned, "[0-9A-Z]"), F.lit(0), append)
+
+
+def _iban_pattern() -> str:
+    """An account of its country's length, in one piece or in groups of four."""
+    shapes = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        tail = f" ?[0-9A-Z]{{{rest}}}" if rest else ""
+        country = "|".join(countries.split())
+        shapes.append(rf"(?:{country})\d\d(?: ?[0-9A-Z]{{4}}){{{groups}}}{tail}")
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(shapes)})"
+
+
+# The European countries by the number of characters in their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG DE GB GE IE ME RS VA",
+    23: "GI",
+    24: "AD CZ ES MD RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL BY CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
 _YEAR = r"(?:19|20)\d\d"
 _NO_DECIMAL_BEFORE, _NO_DECIMAL_AFTER = r"(?<!\d\.)", r"(?!\.\d)"
 
@@ -153,6 +246,9 @@ FORMATS = (
         _NO_DECIMAL_BEFORE + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
         secret=r"(?<=.)\d(?=.)",
     ),
+    _BankAccount("iban", _iban_pattern(), secret=r"(?<=....)[0-9A-Z]"),
+    _Hexadecimal("ipv6", r"[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+){7}"),
+    _Hexadecimal("mac", r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
     _Address("ipv4", _NO_DECIMAL_BEFORE + r"\d{1,3}(?:\.\d{1,3}){3}" + _NO_DECIMAL_AFTER),
     _SocialSecurity("ssn", r"\d{3}-\d\d-\d{4}"),
     _Phone(
@@ -164,6 +260,7 @@ FORMATS = (
     _Date("date", _YEAR + r"(?:-\d\d-|/\d\d/)\d\d"),
     _Date("date", r"\d\d?\.\d\d?\." + _YEAR, order=(2, 1, 0)),
     _Date("date", r"(?:0?\d|1[0-2])/\d\d?/" + _YEAR, order=(2, 0, 1)),
+    _DateInWords("date", rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,?) {_YEAR}"),
     Format("access_key", r"A[KS]IA[0-9A-Z]{16}", secret=r"(?<=....)."),
     Format(
         "password",

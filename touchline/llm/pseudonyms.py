@@ -1,10 +1,10 @@
 """Pseudonyms for personal data that keep its format, and keep equal values equal.
 
-Card, phone and social security numbers, IPv4 addresses, dates, the names in e-mail addresses and
-credentials are validated, and then permuted within their format under a key. A pseudonym depends on
-nothing but the value and the key, so there is no lookup table and no shuffle, and whoever has the
-key can undo it. The whole step is one SQL expression. A hash of the key is part of that expression,
-so guard the query plans and event logs like the key.
+Card, bank account, phone and social security numbers, network addresses, dates, the names in e-mail
+addresses and credentials are validated, and then permuted within their format under a key. A
+pseudonym depends on nothing but the value and the key, so there is no lookup table and no shuffle,
+and whoever has the key can undo it. The whole step is one SQL expression. A hash of the key is part
+of that expression, so guard the query plans and event logs like the key.
 """
 
 import logging
@@ -42,7 +42,8 @@ def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
 
     A candidate that fails validation, such as a number with a wrong check digit or 30 February,
     stays as it is. A null text stays null, with nothing replaced. Rows are independent, so ids may
-    be null or repeated. `undo` restores the values, up to leading zeros in dates and addresses.
+    be null or repeated. `undo` restores the values, up to leading zeros in dates and addresses, and
+    the letter case of hexadecimal digits.
     """
     rows = set_aside(docs, "doc_id", "text").select("doc_id", F.col("text").cast("string"))
     rows = rows.withColumn("found", _replacements(F.col("text"), key, undo))
