@@ -49,6 +49,16 @@ def test_parts_follow_the_number_of_turns_whatever_they_are_numbered(spark):
     assert values(result, "conv_id", "part", "n_turns") == sizes
 
 
+def test_a_snapshot_collapses_across_the_end_of_a_part_however_often_its_rows_repeat(spark):
+    turns = [(at, "user", f"turn {at}") for at in range(9)]
+    rows = [(length, *turn) for length in range(1, 10) for turn in turns[:length]]
+    rows += [(3, *turns[0])] * 500 + [(20, 0, "user", "alone")] * 500
+    rows += [(21, 0, "user", "another opening")] + [(21, *turn) for turn in turns[1:8]]
+    result = format_chats(table(spark, rows, SCHEMA), turns_per_part=4)
+    sizes = [(9, 0, 4), (9, 1, 4), (9, 2, 1), (20, 0, 1), (21, 0, 4), (21, 1, 4)]
+    assert values(result, "conv_id", "part", "n_turns") == sizes
+
+
 def test_odd_rows_and_columns(spark):
     tied = [(0, "user", "p"), (0, "user", "q")]
     rows = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "b")]

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from touchline.llm.corpus import set_aside, text_or_empty
 from touchline.llm.running import with_sums_before
 from touchline.operators.skew import broadcast_if_few, splittable_join
-from touchline.storage.scratch import checkpoint
+from touchline.storage.scratch import written_out
 
 TURNS_PER_PART = 4096
 _TURN = ["conv_id", "turn", "digest"]
-_PREFIX = "struct<length: long, low: decimal(38, 0), high: decimal(38, 0)>"
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,10 @@ def format_chats(
     numbers; null counts as -1, and ties go by a digest of role and text. Repeated rows count once.
     A null role is "unknown" and a null text empty. A row without `conv_id` is in no conversation.
     """
-    turns = _turns(conversations)
-    places = checkpoint(_places(turns.select(*_TURN).distinct(), turns_per_part))
-    maximal = _maximal(checkpoint(_prefixes(places)))
-    parts = places.select("conv_id", "part").distinct().join(maximal, "conv_id", "semi")
-    beyond = places.where("part > 0").select(*_TURN, "part")
-    turns = splittable_join(turns, broadcast_if_few(beyond, beyond.count()), _TURN, "left")
+    turns = _with_parts(_turns(conversations), turns_per_part)
+    prefixes = written_out(_prefixes(turns, turns_per_part))
+    openings = prefixes.where(F.col("before.length") % turns_per_part == 0)
+    parts = splittable_join(openings.select(*_PART), _maximal(prefixes), ["conv_id"], "semi")
 
     head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit("\n"))
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
@@ -65,15 +63,9 @@ def format_chats(
         F.concat(head, body, F.lit("\n")).alias("text"),
         F.when(F.col("role") == template.trained_role, F.length(head)).alias("trained_from"),
     )
-    gathered = (
-        turns.fillna(0, ["part"])
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(rendered)).alias("turns"))
-        .join(parts, ["conv_id", "part"], "semi")
-    )
-    return gathered.select(
-        "conv_id",
-        "part",
+    gathered = turns.groupBy(*_PART).agg(F.sort_array(F.collect_set(rendered)).alias("turns"))
+    return gathered.join(parts, _PART, "semi").select(
+        *_PART,
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join("turns.text", "").alias("text"),
         _trained_spans(F.col("turns")).alias("trained_spans"),
@@ -91,8 +83,19 @@ def _turns(conversations: DataFrame) -> DataFrame:
     return turns.where("conv_id IS NOT NULL").withColumn("digest", digest)
 
 
-def _places(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each turn's `position` and `part`. Neither many turns nor many ties meet in one task."""
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part`. Only conversations with more rows than fit into one need sorting."""
+    sizes = turns.groupBy("conv_id").count()
+    long = written_out(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    long = broadcast_if_few(long, long.count())
+    sortable = splittable_join(turns.select(*_TURN), long, ["conv_id"], "semi").distinct()
+    beyond = written_out(_numbered_parts(written_out(sortable), turns_per_part).where("part > 0"))
+    beyond = broadcast_if_few(beyond, beyond.count())
+    return splittable_join(turns, beyond, _TURN, "left").fillna(0, ["part"])
+
+
+def _numbered_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The `part` of each distinct turn. Neither many turns nor many ties meet in one task."""
     orderings = {
         "stretch": F.expr(f"turn DIV {turns_per_part:d}"),
         "tie": F.struct("turn", F.hex("digest").substr(1, 3)),
@@ -100,24 +103,30 @@ def _places(turns: DataFrame, turns_per_part: int) -> DataFrame:
     }
     turns = turns.withColumns(orderings)
     turns = with_sums_before(turns, ["conv_id"], ["stretch", "tie"], "order", position=F.lit(1))
-    return turns.selectExpr(*_TURN, "position", f"position DIV {turns_per_part:d} AS part")
+    return turns.selectExpr(*_TURN, f"position DIV {turns_per_part:d} AS part")
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
+def _prefixes(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Per turn, the length and hash of the conversation `before` it and of the `prefix` it ends.
 
-    The hash is the running sum of terms that depend on a turn's digest and on its position.
+    What rolls on is two running sums, of terms that depend on a turn's digest and its position.
     """
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest")))["digest"]
+    parts = turns.groupBy(*_PART).agg(in_order.alias("digests"))
+    placed = parts.select(*_PART, F.posexplode("digests").alias("place", "digest"))
+    position = F.col("part") * turns_per_part + F.col("place")
     terms = {
-        half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20, 0)")
+        half: F.xxhash64(F.lit(half), position, "digest").cast("decimal(20, 0)")
         for half in ("low", "high")
     }
-    prefix = F.struct(F.col("position") + 1, *(F.col(half) + term for half, term in terms.items()))
-    return with_sums_before(turns, ["conv_id"], ["part"], "position", **terms).select(
-        "conv_id",
-        F.struct("position", *terms).cast(_PREFIX).alias("before"),
-        prefix.cast(_PREFIX).alias("prefix"),
-    )
+
+    def prefix(further_turns: int) -> Column:
+        sums = {half: F.col(half) + further_turns * term for half, term in terms.items()}
+        hashes = (F.xxhash64(total).alias(half) for half, total in sums.items())
+        return F.struct((position + further_turns).alias("length"), *hashes)
+
+    summed = with_sums_before(placed, ["conv_id"], ["part"], "place", **terms)
+    return summed.select(*_PART, prefix(0).alias("before"), prefix(1).alias("prefix"))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
