@@ -4,28 +4,37 @@ Two sets with Jaccard similarity s share a bucket with probability 1 - (1 - s**1
 99.7 percent at 0.8, but 3 in 10,000 at 0.3, so unrelated sets are almost never compared.
 """
 
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BANDS = 50
 HASHES_PER_BAND = 10
 _SEED = 38
+# Sets are hashed in runs of about this many tokens, which stay in the processor's cache.
+_RUN_TOKENS = 1 << 16
 
 
 def band_buckets(tokens: Column | str) -> Column:
     """The buckets of a non-empty array of tokens, one per band."""
-    return F.pandas_udf(_buckets, "array<bigint>")(F.transform(tokens, lambda t: F.xxhash64(t)))
+    return F.arrow_udf(_buckets, "array<bigint>")(F.transform(tokens, lambda t: F.xxhash64(t)))
+
+
+def _buckets(sets: pa.Array) -> pa.Array:
+    _, firsts = np.unique(sets.offsets.to_numpy()[:-1] // _RUN_TOKENS, return_index=True)
+    runs = [_buckets_of_run(sets[start:end]) for start, end in pairwise([*firsts, len(sets)])]
+    buckets = np.concatenate([np.empty(0, np.int64), *runs])
+    return pa.ListArray.from_arrays(BANDS * np.arange(len(sets) + 1, dtype=np.int32), buckets)
 
 
-def _buckets(token_hashes: pd.Series) -> pd.Series:
+def _buckets_of_run(sets: pa.Array) -> np.ndarray:
     """Multiplying by an odd number permutes 64-bit integers; each multiplier is one ordering."""
     shape = (2, BANDS * HASHES_PER_BAND)
     multipliers, mixers = np.random.default_rng(_SEED).integers(0, 2**64, shape, np.uint64) | 1
-
-    def buckets(hashes: np.ndarray) -> np.ndarray:
-        signature = np.multiply.outer(hashes.view(np.uint64), multipliers).min(axis=0)
-        return (signature * mixers).reshape(BANDS, -1).sum(axis=1).view(np.int64)
-
-    return token_hashes.map(buckets)
+    hashes, starts = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()[:-1]
+    least = [np.minimum.reduceat(hashes * factor, starts - starts[0]) for factor in multipliers]
+    mixed = np.column_stack(least) * mixers
+    return mixed.reshape(-1, HASHES_PER_BAND).sum(axis=1).view(np.int64)
