@@ -4,6 +4,7 @@ from random import Random
 
 from tests.comparing import values
 from tests.llm.samples import runs_python, table, with_clashing_columns
+from tests.settings import many_tasks
 from touchline.llm.chats import Template, format_chats
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -59,6 +60,18 @@ def test_a_snapshot_collapses_across_the_end_of_a_part_however_often_its_rows_re
     assert values(result, "conv_id", "part", "n_turns") == sizes
 
 
+def test_a_conversation_with_a_third_of_all_turns_comes_whole_in_bounded_parts(spark):
+    def turns(count, conv_id, turn):
+        columns = (f"{conv_id} AS conv_id", f"{turn} AS turn", "'user' AS role", "id AS text")
+        return spark.range(count).selectExpr(*columns)
+
+    long, snapshot = turns(120_000, -1, "id"), turns(119_999, -2, "id")
+    short = turns(120_000, "id DIV 4", "id % 4")
+    with many_tasks(spark):
+        found = values(format_chats(long.union(snapshot).union(short)), "conv_id", "n_turns")
+    assert found == [(-1, 1216)] + [(-1, 4096)] * 29 + [(n, 4) for n in range(1, 30_000)]
+
+
 def test_odd_rows_and_columns(spark):
     tied = [(0, "user", "p"), (0, "user", "q")]
     rows = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "b")]
