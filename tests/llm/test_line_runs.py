@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import values
 from tests.llm.samples import ODD_TEXTS, documents, runs_python, table, with_clashing_columns
-from touchline.llm import line_runs, suffix_array
+from touchline.llm import line_runs, queries, suffix_array
 from touchline.llm.corpus import WHITESPACE
 from touchline.llm.line_runs import remove_repeated_line_runs
 from touchline.llm.suffix_array import distinct_suffixes, rank_suffixes
@@ -78,19 +78,37 @@ def test_removals_match_a_plain_search(spark, min_lines):
     assert not runs_python(cut)
 
 
-def test_one_line_over_and_over_takes_many_doublings(spark):
-    cut = remove_repeated_line_runs(documents(spark, ["again\n" * 1100]))
+def test_the_query_deletes_a_line_that_repeats_without_its_neighbours(spark, tmp_path):
+    texts = ["a\nshared\nb", "c\nshared\nd", "alone", "alone", "e\nf\ne"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    cut = queries.repeated_line_runs(spark, str(tmp_path))
+    assert values(cut, "doc_id", "text", "removed", "longest_repeat") == [
+        (0, "a\nshared\nb", [], 1),
+        (1, "c\nd", [(1, 2)], 1),
+        (2, "alone", [], 1),
+        (3, "", [(0, 1)], 1),
+        (4, "e\nf", [(2, 3)], 1),
+    ]
+
+
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_one_line_over_and_over_takes_many_doublings(spark, min_lines):
+    cut = remove_repeated_line_runs(documents(spark, ["again\n" * 1100]), min_lines)
     assert values(cut, "text", "n_removed", "longest_repeat") == [("again\n", 1099, 1099)]
 
 
-def test_odd_rows_and_columns(spark):
+@pytest.mark.parametrize(
+    "options, kept, removed",
+    [({}, "x\n\ny", [(1, 4), (6, 7)]), ({"min_lines": 2}, "x\n\ny\nb", [(1, 4)])],
+)
+def test_odd_rows_and_columns(spark, options, kept, removed):
     texts = ["a\nb", "a\nb", "x\na\n\nb\n\ny\nb", "a\nb\nz", None]
     docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, 2, None, 3]))
-    assert values(remove_repeated_line_runs(docs), "doc_id", "text", "removed") == [
+    assert values(remove_repeated_line_runs(docs, **options), "doc_id", "text", "removed") == [
         (None, "z", [(0, 2)]),
         (1, "a\nb", []),
         (1, "a\nb", []),
-        (2, "x\n\ny\nb", [(1, 4)]),
+        (2, kept, removed),
         (3, "", []),
     ]
 

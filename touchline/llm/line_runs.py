@@ -19,7 +19,7 @@ from touchline.storage.scratch import checkpoint
 _AFTER_ALL_IDS = 2**63 - 1
 
 
-def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete every run of `min_lines` or more lines that also starts at an earlier place.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines are compared

@@ -89,5 +89,5 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that occurred before."""
-    return remove_repeated_line_runs(read_table(spark, sf_dir, "documents"), min_lines=2)
+    """Each document without the lines, alone or in runs, that occurred before."""
+    return remove_repeated_line_runs(read_table(spark, sf_dir, "documents"), min_lines=1)
