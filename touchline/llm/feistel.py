@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from touchline.llm.corpus import let
 
 STEPS = 10
+# Each digit hashes its step's message, which grows with the vector. Beyond this many digits, the
+# message is hashed once and its digest stands in for it, so any length takes linear time.
+LONGEST_SHORT_VECTOR = 256
 
 
 def permute(digits: Column, radices: Column, tweak: Column, key: str, undo: bool = False) -> Column:
@@ -24,6 +27,7 @@ def permute(digits: Column, radices: Column, tweak: Column, key: str, undo: bool
     def step(state: Column, number: Column) -> Column:
         resting = F.filter(state, lambda _, place: (place + number) % 2 == 1)
         parts = (secret, tweak, radices, number, resting)
+        whole = F.concat_ws("|", *(part.cast("string") for part in parts))
 
         def shifted(message: Column, digit: Column, place: Column) -> Column:
             noise = F.sha2(F.concat_ws("|", message, place.cast("string")), 256).substr(1, 15)
@@ -31,7 +35,7 @@ def permute(digits: Column, radices: Column, tweak: Column, key: str, undo: bool
             return F.when((place + number) % 2 == 0, moved.cast("int")).otherwise(digit)
 
         return let(
-            F.concat_ws("|", *(part.cast("string") for part in parts)),
+            F.when(F.size(state) > LONGEST_SHORT_VECTOR, F.sha2(whole, 256)).otherwise(whole),
             lambda message: F.transform(state, lambda digit, place: shifted(message, digit, place)),
         )
 

@@ -233,8 +233,8 @@ _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _YEAR = r"(?:19|20)\d\d"
 _NO_DECIMAL_BEFORE, _NO_DECIMAL_AFTER = r"(?<!\d\.)", r"(?!\.\d)"
 
-# Where several patterns match at one place, the first counts. Every repetition is bounded, so the
-# search takes linear time on any text.
+# Where several patterns match at one place, the first counts. Every repetition is bounded, except a
+# credential's, which takes its whole word and never backtracks. So the search takes linear time.
 FORMATS = (
     Format(
         "email",
@@ -264,7 +264,8 @@ FORMATS = (
     Format("access_key", r"A[KS]IA[0-9A-Z]{16}", secret=r"(?<=....)."),
     Format(
         "password",
-        r"(?i:password|secret|token|api_key) ?= ?[\"']?[0-9A-Za-z]{12,256}",
-        secret=r"[0-9A-Za-z](?!.*=)",
+        r"(?i:password|secret|token|api_key) ?= ?[\"']?[0-9A-Za-z]{12,}+",
+        # Looking just past the longest name for its "=" keeps a long value linear.
+        secret=r"[0-9A-Za-z](?!.{0,8}=)",
     ),
 )
