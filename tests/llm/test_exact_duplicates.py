@@ -1,5 +1,6 @@
 """Which of some equal texts stays, also across batches, restarts and colliding digests."""
 
+import os
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -51,6 +52,24 @@ def test_the_state_lasts_over_batches_and_restarts_and_lies_on_disk(spark, tmp_p
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_file_added_with_an_old_modification_time_counts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "corpus"), str(tmp_path / "state"))
+    documents(spark, ["a"]).coalesce(1).write.parquet(index.corpus)
+    index.catch_up()
+    seen = set(Path(index.corpus).glob("*.parquet"))
+    added = documents(spark, ["a", "b", "b"], ids=[1, 2, 3])
+    added.coalesce(1).write.mode("append").parquet(index.corpus)
+    (late,) = set(Path(index.corpus).glob("*.parquet")) - seen
+    os.utime(late, (1, 1))
+    assert values(index.verdicts(), *VERDICT) == [
+        (0, 0, 2, True),
+        (1, 0, 2, False),
+        (2, 2, 2, True),
+        (3, 2, 2, False),
+    ]
+    assert values(index.survivors(), "doc_id") == [(0,), (2,)]
+
+
 def test_different_texts_with_one_digest_are_told_apart(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path / "corpus"), str(tmp_path / "state"), digest=F.length)
     documents(spark, ["ab", "a  b", "cd", "c d", "ef"]).write.parquet(index.corpus)

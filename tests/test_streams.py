@@ -1,5 +1,6 @@
 """Streams end up with the batch jobs' rows, whatever the order of arrival and despite stops."""
 
+import os
 from collections import defaultdict
 from datetime import timedelta
 from functools import partial
@@ -83,6 +84,15 @@ def test_stat_lines(messy, inbox, warehouse, monkeypatch):
     )
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_read(league, inbox, warehouse):
+    deliver(inbox, LIVE, [league.live(1, numbers({1: 0}))])
+    follow_stat_lines(inbox, warehouse).awaitTermination()
+    deliver(inbox, LIVE, [league.live(2, numbers({1: 0}))])
+    os.utime(Path(inbox.folder, f"{LIVE.table}.parquet", "1.parquet"), (1, 1))
+    follow_stat_lines(inbox, warehouse).awaitTermination()
+    assert values(stat_lines_table(warehouse).read(), "gameweek") == [(1,), (2,)]
+
+
 def test_summary(messy, inbox, warehouse, monkeypatch):
     start = partial(follow_summary, inbox, messy.save(), warehouse)
     run_with_a_stop(start, shuffled_deliveries(messy, inbox, LIVE), monkeypatch)

@@ -18,7 +18,7 @@ from touchline.llm.corpus import WHITESPACE, set_aside, text_or_empty
 from touchline.operators.skew import splittable_join
 from touchline.storage.filesystem import exists
 from touchline.storage.scratch import checkpoint, new_folder
-from touchline.streaming.state import start_with_disk_state
+from touchline.streaming.state import ANY_FILE_AGE, start_with_disk_state
 
 
 def sha256(content: Column) -> Column:
@@ -45,7 +45,7 @@ class DigestIndex:
     def catch_up(self) -> None:
         """Stream the files that the state hasn't seen. After a stop, this resumes."""
         files = self.spark.readStream.schema(self._files().schema)
-        files = files.option("maxFilesPerTrigger", self.files_per_batch)
+        files = files.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
         # A stream accepts a single file only if it is named by a pattern.
         pattern = re.sub(r"([^/]+)/*$", r"{\1}", self.corpus)
         writer = (

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.sources.feeds import Feed
 from touchline.sources.landing import Landing
 from touchline.storage.warehouse import Warehouse
-from touchline.streaming.state import start_with_disk_state
+from touchline.streaming.state import ANY_FILE_AGE, start_with_disk_state
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Inbox:
 
     def responses(self, feed: Feed) -> DataFrame:
         """The feed's rows as a stream."""
-        reader = self.spark.readStream.schema(feed.schema)
+        reader = self.spark.readStream.schema(feed.schema).option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.folder}/{feed.table}.parquet")

@@ -5,6 +5,10 @@ from threading import Lock
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# The `maxFileAge` of a file stream. By default it would skip a file dated a week before the newest
+# one seen, such as one that was moved in or copied with its modification time.
+ANY_FILE_AGE = f"{2**63 - 1}ms"
+
 _STORE = "spark.sql.streaming.stateStore"
 _ON_DISK = {
     f"{_STORE}.providerClass": (
