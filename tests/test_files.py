@@ -14,7 +14,7 @@ from tests.messy import fill_with_mess
 from touchline.plans.intake import REJECTED_RESPONSES
 from touchline.plans.publish import publish_drifted
 from touchline.plans.summary import rebuild_summary
-from touchline.sources.feeds import FEEDS
+from touchline.sources.feeds import FEEDS, PICKS
 from touchline.sources.files import landing_from_files, read_landed_files, write_bundles
 
 
@@ -25,6 +25,13 @@ def test_bundles_return_every_response_unchanged(spark, league, tmp_path):
         assert_same_rows(read_landed_files(spark, folder, feed), landing.responses(feed))
 
 
+def test_bundles_take_a_fraction_of_the_room_of_their_bodies(league, tmp_path):
+    sent = [league.picks(manager, 1, squad(*range(manager, manager + 15))) for manager in range(99)]
+    write_bundles(league.landing().responses(PICKS), str(tmp_path / "files"), PICKS)
+    stored = sum(path.stat().st_size for path in (tmp_path / "files").rglob("part-*"))
+    assert 0 < stored < sum(len(row["body"]) for row in sent) / 5
+
+
 def test_the_summary_from_one_file_per_response(league, warehouse, tmp_path):
     files = {
         "bootstrap/season_id=1/response.json": roster(player(1, first="Åsa")),

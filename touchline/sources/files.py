@@ -55,9 +55,9 @@ def read_landed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame
 
 
 def write_bundles(responses: DataFrame, folder: str, feed: Feed) -> None:
-    """Add responses to a landing folder as bundles."""
+    """Add responses to a landing folder as bundles, compressed because bodies are repetitive."""
     responses.write.mode("append").json(
-        f"{folder}/{feed.name}/bundles", timestampFormat=_INSTANT_IN_BUNDLE
+        f"{folder}/{feed.name}/bundles", compression="gzip", timestampFormat=_INSTANT_IN_BUNDLE
     )
 
 
