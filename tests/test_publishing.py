@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import values
 from tests.league import day, matches, numbers, player, roster, squad
+from tests.settings import settings
 from touchline.environments import Environment
 from touchline.plans import incremental
 from touchline.plans.archive import import_archive
@@ -160,3 +161,11 @@ def test_the_store_is_not_taken_for_plain_files(two_seasons, warehouse):
     rebuild_summary(two_seasons.landing(), warehouse)
     with pytest.raises(ValueError, match="superseded rows"):
         publish_drifted(warehouse.summary.path, warehouse)
+
+
+def test_a_large_load_gives_each_season_one_file(spark, warehouse):
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("id % 20 AS season_id", "xxhash64(id) AS id")
+    with settings(spark, adaptive_advisoryPartitionSizeInBytes="2k"):
+        warehouse.published.replace_all(rows)
+    table = spark.table(warehouse.season_table)
+    assert (len(table.inputFiles()), table.count()) == (20, 20_000)

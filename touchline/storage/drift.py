@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructField, StructType
 
 from touchline.operators.unions import union_by_name
-from touchline.storage.filesystem import ArrowFiles
+from touchline.storage.filesystem import ArrowFiles, list_folders_in_batches
 from touchline.storage.scratch import checkpoint
 
 
@@ -31,6 +31,7 @@ def read_drifted(
     values always count, and files in whose path one isn't found are left out.
     """
     types = {field.name: field.dataType for field in StructType.fromDDL(declared)}
+    list_folders_in_batches(spark)
     files = spark.read.load(
         folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
     ).select("path")

@@ -21,7 +21,7 @@ from touchline.operators.stat_columns import (
     with_stat_columns,
 )
 from touchline.operators.unions import union_by_name
-from touchline.storage.filesystem import matching, qualified
+from touchline.storage.filesystem import list_folders_in_batches, matching, qualified
 
 _STATS = "touchline.statColumns"
 _STORE_VERSION = "touchline.storeVersion"
@@ -105,13 +105,19 @@ class SeasonTable:
                 self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {_literal(path)}")
 
     def _load(self, rows: DataFrame) -> str:
-        """Write the rows to a new folder, and make sure that they all arrived."""
+        """Write the rows to a new folder, and make sure that they all arrived.
+
+        A season is at most 38 responses, so it goes to one task and one file. Rebalancing would
+        cut every season of a large shuffle partition into as many files as the partition has parts.
+        """
         location = qualified(self.spark, f"{self.folder}/season_summary/{uuid4().hex}")
         by_season = [name for name in ["season_id"] if name in rows.columns]
-        arranged = rows.hint("rebalance", *by_season)
-        arranged = arranged.observe(sent := Observation(), F.count("*").alias("rows"))
-        arranged.write.partitionBy(*by_season).parquet(location)
-        arrived = self.spark.read.schema(rows.schema).parquet(location).count()
+        rows = rows.repartition(*by_season) if by_season else rows.hint("rebalance")
+        rows = rows.observe(sent := Observation(), F.count("*").alias("rows"))
+        rows.write.partitionBy(*by_season).parquet(location)
+        list_folders_in_batches(self.spark)
+        reader = self.spark.read.schema(rows.schema)
+        arrived = reader.parquet(location, recursiveFileLookup=True).count()
         if arrived != sent.get["rows"]:
             raise RuntimeError(f"{location} has {arrived} rows instead of {sent.get['rows']}")
         return location
