@@ -1,5 +1,7 @@
 """The season table: safe loads, loads of single seasons, catching up, and archives."""
 
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +19,7 @@ from touchline.plans.open_stats import store_open_lines
 from touchline.plans.publish import publish, publish_changes, publish_drifted
 from touchline.plans.refresh import refresh_seasons
 from touchline.plans.summary import REFUSED_GAMEWEEKS, rebuild_summary
+from touchline.storage.warehouse import Warehouse
 
 
 def published(warehouse, *columns):
@@ -169,3 +172,24 @@ def test_a_large_load_gives_each_season_one_file(spark, warehouse):
         warehouse.published.replace_all(rows)
     table = spark.table(warehouse.season_table)
     assert (len(table.inputFiles()), table.count()) == (20, 20_000)
+
+
+def test_many_seasons_are_switched_in_a_few_catalog_calls(spark, warehouse, monkeypatch):
+    warehouse = Warehouse(spark, f"{warehouse.root}/a b", warehouse.database)
+    table = warehouse.published
+    table.replace_all(spark.range(40).selectExpr("nullif(id, 0) AS season_id", "1 AS load"))
+    table.note_store_version(7)
+    before = files_by_season(warehouse)
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", sql := Mock(wraps=spark.sql))
+        table.replace_seasons(spark.range(2, 42).selectExpr("id AS season_id", "2 AS load", "id"))
+    assert sql.call_count < 20
+    expected = [(None, 1, None), (1, 1, None), *((season, 2, season) for season in range(2, 42))]
+    assert published(warehouse, "season_id", "load", "id") == expected
+    assert files_by_season(warehouse)[1] == before[1] and table.store_version() == 7
+
+
+def test_bodies_are_not_compared_in_new_or_quiet_seasons(two_seasons, warehouse, monkeypatch):
+    monkeypatch.delattr(incremental, "stale_since")
+    assert [catch_up(two_seasons.landing(), warehouse) for _ in range(2)] == [1, 2]
+    assert values(published_with_runs(warehouse), "total_points", "stored_run") == [(1, 1), (2, 1)]

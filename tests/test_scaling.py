@@ -59,6 +59,16 @@ def test_chosen_gameweeks_are_broadcast_only_while_few(spark, league, monkeypatc
     assert {row.event for row in fixtures.collect()} == {4, 5, 6, 7, 8}
 
 
+def test_all_gameweeks_of_a_season_are_broadcast_as_one_row(spark, league, monkeypatch):
+    monkeypatch.setattr("touchline.sources.landing.MOST_BROADCAST_GAMEWEEKS", 2)
+    chosen = spark.createDataFrame([(1, 1), (1, 3), (2, 2)], "season_id bigint, gameweek int")
+    for gameweek in (1, 2, 3):
+        league.live(gameweek, {})
+    live = league.landing().for_gameweeks(chosen).responses(LIVE)
+    assert "SortMergeJoin" not in plan(live)
+    assert sorted(row.gameweek for row in live.collect()) == [1, 3]
+
+
 def test_other_managers_picks_are_dropped_before_parsing(landing):
     text = plan(landing.only_my_picks().current(PICKS))
     assert text.index("LeftSemi") > text.rindex("from_json")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.game import GAMEWEEK_KEY
+from touchline.operators.skew import broadcast_if_few
 from touchline.operators.unions import union_by_name
 from touchline.plans.publish import publish_changes, published_summary
 from touchline.plans.summary import rebuild_summary
 from touchline.quality.worklists import stale_since
-from touchline.sources.feeds import FEEDS
+from touchline.sources.feeds import FEEDS, LIVE
 from touchline.sources.landing import Landing
 from touchline.storage.scratch import checkpoint, checkpoint_all
 from touchline.storage.tables import KeyedTable
@@ -44,10 +45,11 @@ def catch_up(landing: Landing, warehouse: Warehouse, cut: datetime | None = None
     run = (log.read().agg(F.max("run")).first()[0] or 0) + 1
     landed = union_by_name(landing.responses(f).select("season_id", "landed_at") for f in FEEDS)
     own_cut = F.lit(cut) if cut else F.expr("max(landed_at) + INTERVAL 1 MICROSECOND")
-    cuts, stale = checkpoint_all(
-        landed.groupBy("season_id").agg(own_cut.alias("cut")),
-        stale_since(landing, checkpoint(last_cuts(warehouse))).select(*GAMEWEEK_KEY),
+    last_landed = F.when(F.every(F.isnotnull("landed_at")), F.max("landed_at")).alias("last_landed")
+    cuts, earlier_cuts = checkpoint_all(
+        landed.groupBy("season_id").agg(own_cut.alias("cut"), last_landed), last_cuts(warehouse)
     )
+    stale = checkpoint(_to_rebuild(landing, earlier_cuts, cuts.drop("cut")))
 
     stored = rebuild_summary(landing.for_gameweeks(stale), warehouse)
     publish_changes(warehouse)
@@ -59,6 +61,21 @@ def catch_up(landing: Landing, warehouse: Warehouse, cut: datetime | None = None
     return run
 
 
+def _to_rebuild(landing: Landing, cuts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stale gameweeks of the seasons that have a cut, and all gameweeks of the others.
+
+    Bodies are parsed and compared only for the seasons in which something landed since their cut.
+    """
+    requested = landing.responses(LIVE).select(*GAMEWEEK_KEY).distinct()
+    never_run = requested.join(cuts, "season_id", "anti")
+    touched = cuts.join(arrivals, "season_id").where("(last_landed < cut) IS NOT TRUE")
+    if not (count := touched.count()):
+        return never_run
+    touched = broadcast_if_few(touched.select("season_id", "cut"), count)
+    stale = stale_since(landing.only(touched.select("season_id")), touched)
+    return never_run.unionByName(stale.select(*GAMEWEEK_KEY))
+
+
 def published_with_runs(warehouse: Warehouse) -> DataFrame:
     """The season table, with the runs that last stored each gameweek and published each season."""
     logged = run_log(warehouse).read()

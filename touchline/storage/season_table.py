@@ -7,6 +7,7 @@ load leaves the earlier rows readable, and loading some seasons touches no file
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,10 @@ from touchline.storage.filesystem import list_folders_in_batches, matching, qual
 _STATS = "touchline.statColumns"
 _STORE_VERSION = "touchline.storeVersion"
 
+# The catalog moves one partition per call. More seasons than this are switched by a new table.
+MOST_SINGLE_SWITCHES = 32
+_PARTITIONS_PER_CALL = 500
+
 
 @dataclass(frozen=True)
 class SeasonTable:
@@ -68,9 +73,7 @@ class SeasonTable:
         if by_season:
             self.spark.catalog.recoverPartitions(loaded)
         self._note_stats(loaded, types, column_names(types, rows.columns))
-        # Both tables are external, so these two steps change names and leave all files alone.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {loaded} RENAME TO {self.name}")
+        self._take_over(loaded)
 
     def replace_seasons(self, rows: DataFrame) -> None:
         """Replace each season that occurs in `rows`, and add any new columns.
@@ -99,11 +102,35 @@ class SeasonTable:
         if added := [field for field in wide.schema if field.name not in published.columns]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(added)})")
         self._note_stats(self.name, types, names)
-        for path in matching(self.spark, f"{location}/season_id=*"):
-            partition = f"PARTITION ({path.rpartition('/')[2]})"
+        folders = {_partition(path): path for path in matching(self.spark, f"{location}/*=*")}
+        if len(folders) > MOST_SINGLE_SWITCHES:
+            self._switch_together(folders, location)
+            return
+        for partition, path in folders.items():
             for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
                 self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {_literal(path)}")
 
+    def _switch_together(self, folders: Mapping[str, str], location: str) -> None:
+        """Switch to a table of these partitions' folders and the present ones of all others."""
+        published, loaded = self.spark.table(self.name), f"{self.name}_{uuid4().hex}"
+        present = {unquote(file).rpartition("/")[0] for file in published.inputFiles()}
+        folders = {**{_partition(path): path for path in present}, **folders}
+        layout = f"({_ddl(published.schema)}) USING parquet PARTITIONED BY (season_id)"
+        self.spark.sql(f"CREATE TABLE {loaded} {layout} LOCATION {_literal(location)}")
+        places = [f"{partition} LOCATION {_literal(path)}" for partition, path in folders.items()]
+        for start in range(0, len(places), _PARTITIONS_PER_CALL):
+            some = " ".join(places[start : start + _PARTITIONS_PER_CALL])
+            self.spark.sql(f"ALTER TABLE {loaded} ADD IF NOT EXISTS {some}")
+        for key, value in self._properties().items():
+            if key in (_STATS, _STORE_VERSION):
+                self._set_property(loaded, key, value)
+        self._take_over(loaded)
+
+    def _take_over(self, loaded: str) -> None:
+        """Both tables are external, so these two steps change names and leave all files alone."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"ALTER TABLE {loaded} RENAME TO {self.name}")
+
     def _load(self, rows: DataFrame) -> str:
         """Write the rows to a new folder, and make sure that they all arrived.
 
@@ -134,6 +161,10 @@ class SeasonTable:
         self._set_property(table, _STATS, columns.encode().hex())
 
 
+def _partition(folder: str) -> str:
+    return f"PARTITION ({folder.rpartition('/')[2]})".replace("__HIVE_DEFAULT_PARTITION__", "null")
+
+
 def _ddl(fields: Iterable[StructField]) -> str:
     return StructType(list(fields)).toNullable().toDDL()
 
