@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.league import day, sample_tables
+from tests.league import day, sample_tables, squad
 from tests.settings import many_tasks, settings
 from touchline.catalog import QUERIES
 from touchline.operators.skew import splittable_join, tiled_join
@@ -162,3 +162,17 @@ def test_decimal_results_survive_merging_the_sums_of_many_tasks(spark, landing,
     usual = QUERIES[name](spark, landing).toArrow()
     with many_tasks(spark):
         assert_same_rows(QUERIES[name](spark, landing), usual)
+
+
+@pytest.fixture
+def squads_for_twenty_tasks(league, monkeypatch):
+    monkeypatch.setattr("touchline.operators.skew.UNPACKED_ROWS_PER_TASK", 150, raising=False)
+    for manager in range(200):
+        league.picks(manager, 1, squad(*range(15)))
+    return league.landing()
+
+
+def test_more_spells_take_more_tasks_rather_than_larger_ones(spark, squads_for_twenty_tasks):
+    spells = QUERIES["holding_spells"](spark, squads_for_twenty_tasks)
+    loads = [row["count"] for row in spells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3000 and len(loads) == 20

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from touchline.functions.arrays import lookup
 from touchline.functions.gameweeks import span
 from touchline.functions.values import or_zero, total
-from touchline.game import HORIZON, LINE_KEY, MANAGER_KEY, SQUAD_KEY
+from touchline.game import HORIZON, LINE_KEY, MANAGER_KEY, SQUAD_KEY, SQUAD_SIZE
 from touchline.operators.scoring import scored_picks, with_live
-from touchline.operators.skew import splittable_join
+from touchline.operators.skew import splittable_join, spread_by
 from touchline.operators.squads import transfers, valid_squads, with_previous_squad
 from touchline.operators.stats import keep_stats, played_gameweeks, points_around
 from touchline.sources.feeds import LIVE, PICKS
@@ -49,6 +49,7 @@ def holding_spells(spark: SparkSession, source: Source) -> DataFrame:
     landing = Landing.of(spark, source)
     squads = valid_squads(landing.current(PICKS))
     picks = scored_picks(with_live(squads, landing.current(LIVE), keep_unplayed=True))
+    picks = spread_by(picks, MANAGER_KEY, SQUAD_SIZE * landing.responses(PICKS).count())
     manager = Window.partitionBy(*MANAGER_KEY)
     holding = Window.partitionBy(*MANAGER_KEY, "id")
     squad_number = F.dense_rank().over(manager.orderBy("gameweek"))
