@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.game import GAMEWEEK_KEY
+from touchline.functions.gameweeks import span
+from touchline.game import GAMEWEEK_KEY, HORIZON
 from touchline.operators.responses import current_and_unusable, usable
 from touchline.operators.stats import player_lines
 from touchline.plans.intake import screen, take_in
@@ -66,16 +67,28 @@ def follow_summary(inbox: Inbox, other_tables: Source, warehouse: Warehouse) ->
     def handle_batch(batch: DataFrame, _: int) -> None:
         (arrived,), broken = screen(as_landing(spark, {LIVE: batch}), OPEN_LIVE)
         live = newer_than_applied(arrived, applied)
-        seasons = live.select("season_id").distinct()
         standing = _standing_inputs(Landing.of(spark, other_tables), warehouse)
-        needed = (rows.join(seasons, "season_id", "semi") for rows in standing)
-        store_summary(SummaryInputs(live, *needed, broken), warehouse)
+        store_summary(SummaryInputs(live, *_needed_by(live, *standing), broken), warehouse)
         applied.replace(live, keys=live)
 
     progress = progress_folder(warehouse, "summary")
     return inbox.follow(inbox.responses(LIVE), handle_batch, progress)
 
 
+def _needed_by(
+    live: DataFrame, bootstrap: DataFrame, fixtures: DataFrame, picks: DataFrame
+) -> list[DataFrame]:
+    """Just the seasons, coming events and squads of the gameweeks in `live`."""
+    gameweeks = checkpoint(live.select(*GAMEWEEK_KEY))
+    ahead = span(F.col("gameweek") + 1, F.col("gameweek") + HORIZON)
+    events = gameweeks.select("season_id", F.explode(ahead).alias("event")).distinct()
+    return [
+        bootstrap.join(gameweeks.select("season_id").distinct(), "season_id", "semi"),
+        fixtures.join(events, FIXTURES.request, "semi"),
+        picks.join(gameweeks, GAMEWEEK_KEY, "semi"),
+    ]
+
+
 def _standing_inputs(landing: Landing, warehouse: Warehouse) -> list[DataFrame]:
     """The current bootstrap, fixtures and own picks responses, kept beside the stream's progress.
 
