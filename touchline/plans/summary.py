@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 
 from touchline.game import GAMEWEEK_KEY, LINE_KEY, STATS
 from touchline.operators.entries import packed
+from touchline.operators.sheets import (
+    DESCRIPTIONS,
+    described,
+    live_on_sheets,
+    looked_up,
+    season_map,
+    season_sheets,
+)
 from touchline.operators.skew import splittable_join
-from touchline.operators.squads import pick_rows
+from touchline.operators.squads import ROLE_COLUMNS, pick_rows
 from touchline.operators.stats import stat_entries
 from touchline.operators.summary import (
     WRITTEN,
     summary_opponents,
     with_players_and_opponents,
-    with_roles,
     with_status,
 )
 from touchline.plans.intake import REJECTED_RESPONSES, screen
@@ -83,7 +90,7 @@ def rebuild_manager_summary(landing: Landing, warehouse: Warehouse) -> None:
     cleared = _clear_beside_snapshot(inputs, warehouse)
     entries = _described_entries(inputs.live, stats, cleared, warehouse)
     picked = splittable_join(pick_rows(inputs.picks).drop("seq"), entries, LINE_KEY)
-    _write_and_report(picked, warehouse.manager_summary, cleared, warehouse)
+    _write_and_report(picked, warehouse.manager_summary, cleared, warehouse, arranged=False)
 
 
 class _Cleared(NamedTuple):
@@ -111,18 +118,28 @@ def _clear_beside_snapshot(inputs: SummaryInputs, warehouse: Warehouse) -> _Clea
 
 
 def _write_summary(inputs: SummaryInputs, cleared: _Cleared, warehouse: Warehouse) -> DataFrame:
-    rows = _described_entries(inputs.live, [*STATS, "other_stats"], cleared, warehouse)
+    picks = pick_rows(inputs.picks.repartition("season_id"))
+    roles = season_map(picks, "roles", ["gameweek", "id"], ROLE_COLUMNS)
+    live = live_on_sheets(inputs.live, _sheets(cleared, warehouse, roles))
+    live = live.withColumn("roles", F.try_element_at("roles", "gameweek"))
+    entries = stat_entries(live, [*STATS, "other_stats"], "roles", *DESCRIPTIONS)
+    rows = looked_up(described(entries), "roles", "id")
     rows = rows.withColumn("other_stats", F.coalesce("other_stats", F.create_map()))
-    rows = with_roles(rows, pick_rows(inputs.picks))
-    _write_and_report(rows, warehouse.summary, cleared, warehouse)
+    _write_and_report(rows, warehouse.summary, cleared, warehouse, arranged=True)
     return cleared.gameweeks
 
 
 def _write_and_report(
-    rows: DataFrame, table: KeyedTable, cleared: _Cleared, warehouse: Warehouse
+    rows: DataFrame, table: KeyedTable, cleared: _Cleared, warehouse: Warehouse, arranged: bool
 ) -> None:
     reports = (partial(warehouse.report, *report) for report in cleared.reports.items())
-    run_together(warehouse.spark, partial(table.replace, rows, cleared.gameweeks), *reports)
+    write = partial(table.replace, rows, cleared.gameweeks, arranged)
+    run_together(warehouse.spark, write, *reports)
+
+
+def _sheets(cleared: _Cleared, warehouse: Warehouse, further: DataFrame) -> DataFrame:
+    players = warehouse.player_info.read_near(cleared.gameweeks)
+    return season_sheets(cleared.gameweeks, players, cleared.opponents, further)
 
 
 def _described_entries(

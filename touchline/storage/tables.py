@@ -106,16 +106,17 @@ class KeyedTable:
         rows = self._scan([one for one in self.segments() if one.version > version], "rows")
         return rows.where(F.col("version") > version).select("season_id").distinct()
 
-    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame, arranged: bool = False) -> None:
         """Make `rows` the whole content of `keys`, all at once, and leave other keys as they are.
 
-        `keys` must cover `rows`. A key without rows is deleted.
+        `keys` must cover `rows`. A key without rows is deleted. Rows that are `arranged`, with
+        neighbouring seasons together in tasks of a fair size, are written without a shuffle.
         """
         segments = self.segments()
         version = F.lit(_next_version(segments)).cast("bigint").alias("version")
         casts = (F.col(field.name).cast(field.dataType) for field in self._fields)
         keys = keys.select(*self.key, version).distinct()
-        self._append(segments, segments, rows.select(*casts, version), keys)
+        self._append(segments, segments, rows.select(*casts, version), keys, arranged)
         if len(segments := self.segments()) > MOST_SEGMENTS:
             self.compact(keep=_settled(segments))
 
@@ -165,25 +166,30 @@ class KeyedTable:
         return rows.join(later, [*same_key, F.expr("version < later.version")], "anti")
 
     def _append(
-        self, before: list[Segment], kept: list[Segment], rows: DataFrame, keys: DataFrame
+        self,
+        before: list[Segment],
+        kept: list[Segment],
+        rows: DataFrame,
+        keys: DataFrame,
+        arranged: bool = False,
     ) -> None:
         """Commit `kept` and a new segment. The oldest segment replaces nothing, so has no keys."""
         version = _next_version(before)
         folder = folder_name(version)
         sizes = run_together(
             self.spark,
-            lambda: self._write(rows, f"{folder}/rows"),
+            lambda: self._write(rows, f"{folder}/rows", arranged),
             lambda: self._write(keys, f"{folder}/keys") if kept else 0,
         )
         if sum(sizes) or not before or kept != before:
             self._pointer.write(version, segments=[*kept, Segment(folder, version, *sizes)])
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
+    def _write(self, rows: DataFrame, folder: str, arranged: bool = False) -> int:
         """Rebalancing gives a small block few files and spreads a large one over many tasks."""
         layout = ["season_block", *self.cluster_by]
+        rows = rows.select("*", self._block())
         (
-            rows.select("*", self._block())
-            .hint("rebalance", *layout)
+            (rows if arranged else rows.hint("rebalance", *layout))
             .sortWithinPartitions(*dict.fromkeys([*layout, *self.key]))
             .observe(written := Observation(), F.count("*").alias("rows"))
             .write.partitionBy("season_block")
