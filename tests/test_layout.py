@@ -7,6 +7,7 @@ from tests.comparing import values
 from tests.league import ME, matches, numbers, player, roster, squad
 from tests.settings import many_tasks
 from tests.test_scaling import plan
+from touchline.plans.publish import publish
 from touchline.plans.summary import rebuild_summary
 
 
@@ -49,3 +50,11 @@ def test_the_summary_is_stored_by_the_tasks_that_make_it(landing, warehouse, wid
         (2, 1, None, "Cedar"),
         (2, 2, None, None),
     ]
+
+
+def test_publishing_shuffles_only_if_seasons_are_scattered(landing, warehouse, wide_writes):
+    for chosen, shuffled in ((landing, False), (landing.for_gameweek_numbers([2]), True)):
+        rebuild_summary(chosen, warehouse)
+        publish(warehouse)
+        table = warehouse.spark.table(warehouse.season_table)
+        assert (wide_writes[-1], len(table.inputFiles()), table.count()) == (shuffled, 1, 4)

@@ -26,7 +26,7 @@ GAMEWEEK_TOTALS = """
 def publish(warehouse: Warehouse) -> None:
     """Reload the season table from all stored gameweeks. Returns once loaded, raises otherwise."""
     version = warehouse.summary.version()
-    warehouse.published.replace_all(warehouse.summary.read())
+    warehouse.published.replace_all(warehouse.summary.read(), warehouse.summary.is_arranged())
     warehouse.published.note_store_version(version)
 
 

@@ -60,11 +60,14 @@ class SeasonTable:
         """Record that everything up to this version of the summary store is published."""
         self._set_property(self.name, _STORE_VERSION, str(version))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Create the table, or replace all that it holds, columns included."""
+    def replace_all(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Create the table, or replace all that it holds, columns included.
+
+        Rows that are `arranged`, with each season in one task, are loaded without a shuffle.
+        """
         types = stat_types(rows)
         wide = with_stat_columns(rows, types)
-        location, loaded = self._load(wide), f"{self.name}_{uuid4().hex}"
+        location, loaded = self._load(wide, arranged), f"{self.name}_{uuid4().hex}"
         home = _literal(qualified(self.spark, self.folder))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
         by_season = "PARTITIONED BY (season_id)" if "season_id" in rows.columns else ""
@@ -131,7 +134,7 @@ class SeasonTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(f"ALTER TABLE {loaded} RENAME TO {self.name}")
 
-    def _load(self, rows: DataFrame) -> str:
+    def _load(self, rows: DataFrame, arranged: bool = False) -> str:
         """Write the rows to a new folder, and make sure that they all arrived.
 
         A season is at most 38 responses, so it goes to one task and one file. Rebalancing would
@@ -139,7 +142,8 @@ class SeasonTable:
         """
         location = qualified(self.spark, f"{self.folder}/season_summary/{uuid4().hex}")
         by_season = [name for name in ["season_id"] if name in rows.columns]
-        rows = rows.repartition(*by_season) if by_season else rows.hint("rebalance")
+        if not arranged:
+            rows = rows.repartition(*by_season) if by_season else rows.hint("rebalance")
         rows = rows.observe(sent := Observation(), F.count("*").alias("rows"))
         rows.write.partitionBy(*by_season).parquet(location)
         list_folders_in_batches(self.spark)

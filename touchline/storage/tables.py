@@ -42,6 +42,7 @@ class Segment(NamedTuple):
     version: int
     rows: int
     keys: int
+    arranged: bool = False
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,10 @@ class KeyedTable:
         """Whether anything was ever written."""
         return self.version() > 0
 
+    def is_arranged(self) -> bool:
+        """Whether the table is one write of arranged rows, whose files keep seasons together."""
+        return [segment.arranged for segment in self.segments()] == [True]
+
     def read(self, seasons: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or those of some seasons, opening only their folders."""
         if seasons is None:
@@ -182,7 +187,8 @@ class KeyedTable:
             lambda: self._write(keys, f"{folder}/keys") if kept else 0,
         )
         if sum(sizes) or not before or kept != before:
-            self._pointer.write(version, segments=[*kept, Segment(folder, version, *sizes)])
+            segment = Segment(folder, version, *sizes, arranged)
+            self._pointer.write(version, segments=[*kept, segment])
 
     def _write(self, rows: DataFrame, folder: str, arranged: bool = False) -> int:
         """Rebalancing gives a small block few files and spreads a large one over many tasks."""
