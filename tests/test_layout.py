@@ -7,6 +7,7 @@ from tests.comparing import values
 from tests.league import ME, matches, numbers, player, roster, squad
 from tests.settings import many_tasks
 from tests.test_scaling import plan
+from touchline.plans.latest import update_latest
 from touchline.plans.publish import publish
 from touchline.plans.summary import rebuild_summary
 
@@ -58,3 +59,9 @@ def test_publishing_shuffles_only_if_seasons_are_scattered(landing, warehouse, w
         publish(warehouse)
         table = warehouse.spark.table(warehouse.season_table)
         assert (wide_writes[-1], len(table.inputFiles()), table.count()) == (shuffled, 1, 4)
+
+
+def test_the_latest_gameweek_is_picked_out_without_shuffling_the_table(landing, warehouse):
+    rows = update_latest(landing, warehouse)
+    assert not shuffles_opponents(rows)
+    assert values(rows, "gameweek", "id", "stored_gameweeks") == [(2, 1, 1), (2, 2, 1)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.values import or_zero
 from touchline.game import GAMEWEEK_KEY
 from touchline.operators.ranking import top_per_group
+from touchline.operators.skew import broadcast_if_few
 from touchline.plans.intake import take_in
 from touchline.plans.publish import publish_changes, published_summary
 from touchline.plans.snapshot import refresh_players
@@ -36,6 +37,7 @@ def update_latest(landing: Landing, warehouse: Warehouse) -> DataFrame:
     stored = F.count_distinct("gameweek").alias("stored_gameweeks")
     counts = published.groupBy("season_id").agg(stored)
     updated = latest.select(*GAMEWEEK_KEY).join(counts, "season_id")
+    updated = broadcast_if_few(updated, latest.count())
     return published.join(updated, GAMEWEEK_KEY).select(*published.columns, "stored_gameweeks")
 
 
