@@ -176,3 +176,9 @@ def test_more_spells_take_more_tasks_rather_than_larger_ones(spark, squads_for_t
     spells = QUERIES["holding_spells"](spark, squads_for_twenty_tasks)
     loads = [row["count"] for row in spells.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 3000 and len(loads) == 20
+
+
+def test_more_owners_are_counted_in_more_tasks(spark, squads_for_twenty_tasks):
+    shares = QUERIES["player_ownership"](spark, squads_for_twenty_tasks)
+    assert ", 20), REPARTITION_BY_NUM" in plan(shares).rpartition("partial_count")[2]
+    assert [(row.owners, row.squads) for row in shares.collect()] == [(200, 200)] * 15

@@ -107,9 +107,10 @@ def similar_players(spark: SparkSession, source: Source) -> DataFrame:
 def differential_players(spark: SparkSession, source: Source) -> DataFrame:
     """Each gameweek's ten players in the best form that under a tenth of squads hold."""
     landing = Landing.of(spark, source)
+    counts = owner_counts(valid_squads(landing.current(PICKS)), landing.responses(PICKS).count())
     live, counts = checkpoint_all(
         keep_stats(landing.current(LIVE), ["total_points"]),
-        owner_counts(valid_squads(landing.current(PICKS))).select(*LINE_KEY, "owners", "squads"),
+        counts.select(*LINE_KEY, "owners", "squads"),
     )
     gameweeks = counts.select(*GAMEWEEK_KEY, "squads").distinct().join(live, GAMEWEEK_KEY, "semi")
     candidates = (

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import distinct_ids, ids_where_positive
 from touchline.functions.values import total
-from touchline.game import GAMEWEEK_KEY, LINE_KEY, MANAGER_KEY, SQUAD_KEY
+from touchline.game import GAMEWEEK_KEY, LINE_KEY, MANAGER_KEY, SQUAD_KEY, SQUAD_SIZE
 from touchline.operators.entries import packed, unpack
 from touchline.operators.ranking import top_per_group
-from touchline.operators.skew import splittable_join
+from touchline.operators.skew import splittable_join, spread_by
 from touchline.sources.feeds import SQUAD_OK
 
 # What a pick says about a player's part in the squad.
@@ -68,12 +68,14 @@ def transfers(squads: DataFrame) -> DataFrame:
     )
 
 
-def owner_counts(squads: DataFrame) -> DataFrame:
+def owner_counts(squads: DataFrame, at_most: int = 0) -> DataFrame:
     """Per gameweek and held player: the gameweek's `squads`, and how many of them use the player.
 
     A squad counts once among `owners`, `starters` and `captains`; `multipliers` sums all its picks.
-    Picks without a player make a row with a null id and no owners.
+    Picks without a player make a row with a null id and no owners. Knowing that there are
+    `at_most` so many squads keeps down the counts that one task holds.
     """
+    squads = spread_by(squads, SQUAD_KEY, SQUAD_SIZE * at_most)
     marked = squads.withColumn("started", ids_where_positive("id_list", "multiplier_list"))
     picks = pick_entries(marked, ["multiplier"], ["started", "captained"])
     first = F.col("is_first")

@@ -24,7 +24,8 @@ _SKETCH_PRECISION = 14
 
 def player_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """How widely each player is owned, started and captained in each gameweek."""
-    counts = owner_counts(valid_squads(Landing.of(spark, source).current(PICKS)))
+    landing = Landing.of(spark, source)
+    counts = owner_counts(valid_squads(landing.current(PICKS)), landing.responses(PICKS).count())
     return counts.where(F.isnotnull("id")).select(
         *LINE_KEY,
         "squads",
