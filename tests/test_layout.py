@@ -9,7 +9,7 @@ from tests.settings import many_tasks
 from tests.test_scaling import plan
 from touchline.plans.latest import update_latest
 from touchline.plans.publish import publish
-from touchline.plans.summary import rebuild_summary
+from touchline.plans.summary import rebuild_manager_summary, rebuild_summary
 
 
 def shuffles_opponents(rows) -> bool:
@@ -65,3 +65,16 @@ def test_the_latest_gameweek_is_picked_out_without_shuffling_the_table(landing,
     rows = update_latest(landing, warehouse)
     assert not shuffles_opponents(rows)
     assert values(rows, "gameweek", "id", "stored_gameweeks") == [(2, 1, 1), (2, 2, 1)]
+
+
+def test_a_crowded_season_is_made_and_stored_in_tiles(league, warehouse, wide_writes, monkeypatch):
+    monkeypatch.setattr("touchline.operators.sheets.SQUADS_PER_TILE", 4)
+    league.bootstrap(roster(player(1)))
+    league.live(1, numbers({1: 3, 2: 5}))
+    for manager in range(40):
+        league.picks(manager, 1, squad(1, 2, 3))
+    rebuild_manager_summary(league.landing(), warehouse)
+    stored = warehouse.manager_summary.read()
+    assert wide_writes == [False] and len(stored.inputFiles()) > 2
+    expected = [(manager, *row) for manager in range(40) for row in ((3, "Alder"), (5, None))]
+    assert values(stored, "manager_id", "total_points", "team_name") == expected

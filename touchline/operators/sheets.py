@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import total
 from touchline.operators.schedule import team_schedules, with_opponents
-from touchline.operators.skew import spread_by
+from touchline.operators.skew import spread_by, tiled_join
 
 SEASONS_PER_GROUP = 8
+SQUADS_PER_TILE = 10_000
 
 # The maps that `described` needs beside each entry.
 DESCRIPTIONS = ["players", "schedules"]
@@ -55,6 +56,13 @@ def live_on_sheets(live: DataFrame, sheets: DataFrame) -> DataFrame:
     return dealt.join(sheets.hint("merge"), "season_group").where(_ON_OWN_SHEET)
 
 
+def squads_on_sheets(squads: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Like `live_on_sheets`, but a group with many managers is spread over many tasks."""
+    grouped, picks = _grouped(squads), _entry_count(squads)
+    tiles = tiled_join(grouped, sheets, ["season_group"], "manager_id", SQUADS_PER_TILE, picks)
+    return tiles.where(_ON_OWN_SHEET)
+
+
 def looked_up(rows: DataFrame, name: str, key: str) -> DataFrame:
     """Replace the map `name` by what it lists under each row's `key`, as a left join would."""
     return rows.select("*", F.inline_outer(F.try_element_at(name, key))).drop(name)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.game import GAMEWEEK_KEY, LINE_KEY, STATS
+from touchline.game import GAMEWEEK_KEY, STATS
 from touchline.operators.entries import packed
 from touchline.operators.sheets import (
     DESCRIPTIONS,
@@ -20,16 +20,11 @@ from touchline.operators.sheets import (
     looked_up,
     season_map,
     season_sheets,
+    squads_on_sheets,
 )
-from touchline.operators.skew import splittable_join
-from touchline.operators.squads import ROLE_COLUMNS, pick_rows
+from touchline.operators.squads import ROLE_COLUMNS, pick_entries, pick_rows, valid_squads
 from touchline.operators.stats import stat_entries
-from touchline.operators.summary import (
-    WRITTEN,
-    summary_opponents,
-    with_players_and_opponents,
-    with_status,
-)
+from touchline.operators.summary import WRITTEN, summary_opponents, with_status
 from touchline.plans.intake import REJECTED_RESPONSES, screen
 from touchline.plans.snapshot import store_players
 from touchline.session import run_together
@@ -88,9 +83,13 @@ def rebuild_manager_summary(landing: Landing, warehouse: Warehouse) -> None:
     current, broken = screen(landing, LIVE, BOOTSTRAP, FIXTURES, PICKS, unused=unused)
     inputs = SummaryInputs(*current, broken)
     cleared = _clear_beside_snapshot(inputs, warehouse)
-    entries = _described_entries(inputs.live, stats, cleared, warehouse)
-    picked = splittable_join(pick_rows(inputs.picks).drop("seq"), entries, LINE_KEY)
-    _write_and_report(picked, warehouse.manager_summary, cleared, warehouse, arranged=False)
+    entries = stat_entries(inputs.live.repartition("season_id"), stats)
+    numbers = season_map(entries, "numbers", ["gameweek", "id"], stats)
+    squads = squads_on_sheets(valid_squads(inputs.picks), _sheets(cleared, warehouse, numbers))
+    squads = squads.withColumn("numbers", F.try_element_at("numbers", "gameweek"))
+    picks = pick_entries(squads, keep=["numbers", *DESCRIPTIONS])
+    picked = picks.select("*", F.inline(F.try_element_at("numbers", "id")))
+    _write_and_report(described(picked), warehouse.manager_summary, cleared, warehouse)
 
 
 class _Cleared(NamedTuple):
@@ -125,15 +124,15 @@ def _write_summary(inputs: SummaryInputs, cleared: _Cleared, warehouse: Warehous
     entries = stat_entries(live, [*STATS, "other_stats"], "roles", *DESCRIPTIONS)
     rows = looked_up(described(entries), "roles", "id")
     rows = rows.withColumn("other_stats", F.coalesce("other_stats", F.create_map()))
-    _write_and_report(rows, warehouse.summary, cleared, warehouse, arranged=True)
+    _write_and_report(rows, warehouse.summary, cleared, warehouse)
     return cleared.gameweeks
 
 
 def _write_and_report(
-    rows: DataFrame, table: KeyedTable, cleared: _Cleared, warehouse: Warehouse, arranged: bool
+    rows: DataFrame, table: KeyedTable, cleared: _Cleared, warehouse: Warehouse
 ) -> None:
     reports = (partial(warehouse.report, *report) for report in cleared.reports.items())
-    write = partial(table.replace, rows, cleared.gameweeks, arranged)
+    write = partial(table.replace, rows, cleared.gameweeks, arranged=True)
     run_together(warehouse.spark, write, *reports)
 
 
@@ -142,14 +141,6 @@ def _sheets(cleared: _Cleared, warehouse: Warehouse, further: DataFrame) -> Data
     return season_sheets(cleared.gameweeks, players, cleared.opponents, further)
 
 
-def _described_entries(
-    live: DataFrame, stats: list[str], cleared: _Cleared, warehouse: Warehouse
-) -> DataFrame:
-    entries = stat_entries(live.join(cleared.gameweeks, GAMEWEEK_KEY, "semi"), stats)
-    players = warehouse.player_info.read_near(cleared.gameweeks)
-    return with_players_and_opponents(entries, players, cleared.opponents)
-
-
 def stored_summary(warehouse: Warehouse) -> DataFrame:
     """The declared columns of the stored summary."""
     return warehouse.summary.read().drop("other_stats")
