@@ -132,7 +132,7 @@ def _write_and_report(
     rows: DataFrame, table: KeyedTable, cleared: _Cleared, warehouse: Warehouse
 ) -> None:
     reports = (partial(warehouse.report, *report) for report in cleared.reports.items())
-    write = partial(table.replace, rows, cleared.gameweeks, arranged=True)
+    write = partial(table.replace_arranged, rows, cleared.gameweeks)
     run_together(warehouse.spark, write, *reports)
 
 

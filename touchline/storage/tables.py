@@ -111,12 +111,18 @@ class KeyedTable:
         rows = self._scan([one for one in self.segments() if one.version > version], "rows")
         return rows.where(F.col("version") > version).select("season_id").distinct()
 
-    def replace(self, rows: DataFrame, keys: DataFrame, arranged: bool = False) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make `rows` the whole content of `keys`, all at once, and leave other keys as they are.
 
-        `keys` must cover `rows`. A key without rows is deleted. Rows that are `arranged`, with
-        neighbouring seasons together in tasks of a fair size, are written without a shuffle.
+        `keys` must cover `rows`. A key without rows is deleted.
         """
+        self._replace(rows, keys, arranged=False)
+
+    def replace_arranged(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Like `replace`, without a shuffle, for rows whose tasks hold neighbouring seasons."""
+        self._replace(rows, keys, arranged=True)
+
+    def _replace(self, rows: DataFrame, keys: DataFrame, arranged: bool) -> None:
         segments = self.segments()
         version = F.lit(_next_version(segments)).cast("bigint").alias("version")
         casts = (F.col(field.name).cast(field.dataType) for field in self._fields)
