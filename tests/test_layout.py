@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparing import values
-from tests.league import ME, matches, numbers, player, roster, squad
+from tests.league import ME, matches, numbers, pick, player, roster, squad
 from tests.settings import many_tasks
 from tests.test_scaling import plan
+from touchline.operators.sheets import season_roles
 from touchline.plans.latest import update_latest
 from touchline.plans.publish import publish
 from touchline.plans.summary import rebuild_manager_summary, rebuild_summary
+from touchline.sources.feeds import PICKS
 
 
 def shuffles_opponents(rows) -> bool:
@@ -53,6 +55,13 @@ def test_the_summary_is_stored_by_the_tasks_that_make_it(landing, warehouse, wid
     ]
 
 
+def test_roles_are_gathered_from_packed_squads(league):
+    league.picks(ME, 1, {"picks": [pick(5, 1), pick(None, 2), pick(6, 3, 2, True), pick(5, 4, 0)]})
+    roles = season_roles(league.landing().current(PICKS))
+    assert "posexplode" not in plan(roles)
+    assert roles.first().roles == {1: {5: [(1, 1, 0, 0), (4, 0, 0, 0)], 6: [(3, 2, 1, 0)]}}
+
+
 def test_publishing_shuffles_only_if_seasons_are_scattered(landing, warehouse, wide_writes):
     for chosen, shuffled in ((landing, False), (landing.for_gameweek_numbers([2]), True)):
         rebuild_summary(chosen, warehouse)

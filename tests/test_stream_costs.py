@@ -4,9 +4,13 @@ from unittest.mock import Mock
 
 from tests.comparing import values
 from tests.league import ME, matches, numbers, player, roster, squad, write_table
-from touchline.sources.feeds import LIVE
+from tests.settings import many_tasks
+from touchline.plans.intake import REJECTED_RESPONSES
+from touchline.sources.feeds import LIVE, PICKS
+from touchline.storage.ledger import ledger
 from touchline.streaming import gameweeks
 from touchline.streaming.inbox import Inbox
+from touchline.streaming.scores import follow_scores, scores_table
 
 
 def test_a_batch_takes_only_its_own_fixtures_and_squads(league, warehouse, tmp_path, monkeypatch):
@@ -25,3 +29,36 @@ def test_a_batch_takes_only_its_own_fixtures_and_squads(league, warehouse, tmp_p
     assert values(inputs.fixtures, "event") == [(3,), (4,), (5,), (6,), (7,)]
     assert values(inputs.picks, "gameweek") == [(2,)]
     assert values(warehouse.summary.read(), "multiplier", "team_to_play_5") == [(1, "Birch")]
+
+
+def test_scoring_reads_a_response_once_and_notes_only_replaced_keys(league, warehouse, tmp_path):
+    inbox = Inbox(league.spark, str(tmp_path / "inbox"))
+
+    def rows_read(name: str, live: list[dict], picks: list[dict]) -> int:
+        for feed, rows in ((LIVE, live), (PICKS, picks)):
+            write_table(rows, feed.table, tmp_path / f"inbox/{feed.table}.parquet/{name}.parquet")
+        (stream := follow_scores(inbox, warehouse)).awaitTermination()
+        return sum(batch.numInputRows for batch in stream.recentProgress)
+
+    assert rows_read("a", [league.live(1, numbers({1: 4}))], [league.picks(7, 1, squad(1))]) == 2
+    # The junk metric and the broken body are made up.
+    live = [league.live(1, numbers({1: 5, 2: 3})), league.live(1, numbers({1: 9}, threat="n/a"))]
+    picks = [league.picks(7, 1, squad(2)), league.picks(8, 1, squad(1)), league.picks(8, 1, "<")]
+    assert rows_read("b", live, picks) == 5
+
+    assert values(scores_table(warehouse).read(), "manager_id", "score") == [(7, 3), (8, 5)]
+    assert values(warehouse.read_report(REJECTED_RESPONSES), "feed", "manager_id", "reason") == [
+        ("live", None, "bad_metric"),
+        ("picks", 8, "not_json"),
+    ]
+    segments = ledger(warehouse, "streams/scores/picks", PICKS).segments()
+    assert [(segment.rows, segment.keys) for segment in segments] == [(1, 0), (2, 1)]
+
+
+def test_a_small_block_of_scores_is_one_file_however_many_tasks_write(spark, warehouse):
+    key = ["id % 2 * 500 AS season_id", "id AS manager_id", "int(id % 37) AS gameweek"]
+    rest = ["id AS score", "id AS picks_fetch_id", "id AS live_fetch_id"]
+    scores, table = spark.range(1000).selectExpr(*key, *rest), scores_table(warehouse)
+    with many_tasks(spark):
+        table.replace(scores, keys=scores)
+    assert (len(table.read().inputFiles()), table.read().count()) == (2, 1000)

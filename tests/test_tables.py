@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import values
+from tests.test_scaling import plan
 from touchline.game import GAMEWEEK_KEY
 from touchline.storage import tables
 from touchline.storage.pointer import Pointer, Snapshot
@@ -100,6 +101,19 @@ def test_small_segments_are_merged_and_the_large_one_is_left_alone(table, monkey
     assert content(table) == standing and [one.rows for one in table.segments()] == [len(standing)]
 
 
+@pytest.mark.parametrize("lists, keys, shuffled", [(4, 6, False), (3, 6, True), (4, 5, True)])
+def test_many_replaced_gameweeks_of_few_seasons_need_no_shuffle(
+    table, monkeypatch, lists, keys, shuffled
+):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", lists)
+    monkeypatch.setattr(tables, "MOST_LISTED_KEYS", keys, raising=False)
+    put(table, [*FIRST, (1, None, "g"), (2, None, "h"), (None, 1, "i"), (1, 3, "j")])
+    put(table, [(1, 1, "k"), (1, None, "l"), (None, 1, "m")], also_clear=[(1, 2), (2, 1)])
+    put(table, [(1, 1, "n"), (1, 1, "n")])
+    assert "".join(note for (note,) in values(table.read(), "note")) == "afhjlmnn"
+    assert ("SortMergeJoin" in plan(table.read())) == shuffled
+
+
 def test_reading_some_seasons_opens_only_their_folders(table):
     put(table, FIRST)
     assert values(table.read(seasons=[-1, 2]), "note") == [("a",), ("e",)]

@@ -10,9 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import distinct_ids
 from touchline.functions.values import total
+from touchline.game import GAMEWEEK_KEY
+from touchline.operators.entries import packed
 from touchline.operators.schedule import team_schedules, with_opponents
 from touchline.operators.skew import spread_by, tiled_join
+from touchline.operators.squads import ROLE_COLUMNS
 
 SEASONS_PER_GROUP = 8
 SQUADS_PER_TILE = 10_000
@@ -34,6 +38,18 @@ def season_map(rows: DataFrame, name: str, keys: Sequence[str], values: Sequence
     return nested
 
 
+def season_roles(squads: DataFrame) -> DataFrame:
+    """The `season_map` of the picks' `roles` by gameweek and id, made without unpacking them."""
+    roles = (F.col(array).alias(name) for name, array in packed(*ROLE_COLUMNS).items())
+    picks = F.arrays_zip(F.col("id_list").alias("id"), F.arrays_zip(*roles).alias("role"))
+    gameweeks = squads.groupBy(*GAMEWEEK_KEY).agg(F.flatten(F.collect_list(picks)).alias("picks"))
+    held = distinct_ids("picks.id")
+    own = F.transform(held, lambda one: F.filter("picks", lambda pick: pick["id"] == one)["role"])
+    entry = F.struct("gameweek", F.map_from_arrays(held, own))
+    by_gameweek = F.map_from_entries(F.collect_list(entry))
+    return gameweeks.groupBy("season_id").agg(by_gameweek.alias("roles"))
+
+
 def season_sheets(
     gameweeks: DataFrame, players: DataFrame, opponents: DataFrame, further: DataFrame
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators.responses import current_and_unusable, faulty_rows, usable
+from touchline.operators.responses import current_and_unusable, faulty_rows, newest, usable
 from touchline.operators.squads import pick_rows
 from touchline.operators.stats import player_lines
 from touchline.operators.unions import union_by_name
@@ -33,6 +34,15 @@ def screen(
     return list(map(usable, screened)), union_by_name(map(faulty_rows, screened, feeds))
 
 
+def screen_mixed(decoded: DataFrame, *feeds: Feed) -> tuple[list[DataFrame], DataFrame]:
+    """Like `screen`, in one pass over decoded responses that each name their `feed`."""
+    request = dict.fromkeys(column for feed in feeds for column in feed.request)
+    unusable = F.when(F.isnotnull("fault"), F.col("fetch_id"))
+    mixed = checkpoint(newest(decoded, [*request, "feed", unusable]))
+    screened = [mixed.where(F.col("feed") == feed.name).drop("feed") for feed in feeds]
+    return list(map(usable, screened)), union_by_name(map(faulty_rows, screened, feeds))
+
+
 def take_in(landing: Landing, warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
     """Screen the feeds, report their broken responses, and return the current ones."""
     current, broken = screen(landing, *feeds)

@@ -19,10 +19,11 @@ from touchline.operators.sheets import (
     live_on_sheets,
     looked_up,
     season_map,
+    season_roles,
     season_sheets,
     squads_on_sheets,
 )
-from touchline.operators.squads import ROLE_COLUMNS, pick_entries, pick_rows, valid_squads
+from touchline.operators.squads import pick_entries, valid_squads
 from touchline.operators.stats import stat_entries
 from touchline.operators.summary import WRITTEN, summary_opponents, with_status
 from touchline.plans.intake import REJECTED_RESPONSES, screen
@@ -117,8 +118,7 @@ def _clear_beside_snapshot(inputs: SummaryInputs, warehouse: Warehouse) -> _Clea
 
 
 def _write_summary(inputs: SummaryInputs, cleared: _Cleared, warehouse: Warehouse) -> DataFrame:
-    picks = pick_rows(inputs.picks.repartition("season_id"))
-    roles = season_map(picks, "roles", ["gameweek", "id"], ROLE_COLUMNS)
+    roles = season_roles(valid_squads(inputs.picks).repartition("season_id"))
     live = live_on_sheets(inputs.live, _sheets(cleared, warehouse, roles))
     live = live.withColumn("roles", F.try_element_at("roles", "gameweek"))
     entries = stat_entries(live, [*STATS, "other_stats"], "roles", *DESCRIPTIONS)

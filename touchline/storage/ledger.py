@@ -4,6 +4,8 @@ A ledger is a `KeyedTable` with one row per request. Applying only what is newer
 a merge indifferent to arrival order, to repeats, and to being run twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,16 @@ def ledger(warehouse: Warehouse, name: str, feed: Feed, *contents: str) -> Keyed
     return warehouse.table(name, schema, feed.request, ["gameweek"])
 
 
-def newer_than_applied(responses: DataFrame, applied: KeyedTable) -> DataFrame:
+def newer_than_applied(
+    responses: DataFrame, applied: KeyedTable, unused: Sequence[str] = ()
+) -> DataFrame:
     """Of checkpointed current responses, those that outdo the ledger's row.
 
     That row comes along as the struct `applied`, null for a request that the ledger hasn't seen.
+    Its `unused` columns are never read.
     """
     key = list(applied.key)
-    rest = F.struct(*(column for column in applied.columns if column not in key))
+    rest = F.struct(*(column for column in applied.columns if column not in (*key, *unused)))
     before = applied.read_near(responses).select(*key, rest.alias("applied"))
     is_newer = response_order() > F.struct("applied.fetched_at", "applied.fetch_id")
     newer = responses.join(before, key, "left").where(F.isnull("applied") | is_newer)

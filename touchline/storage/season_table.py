@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from touchline.game import LINE_KEY
 from touchline.operators.stat_columns import (
     StatTypes,
     column_names,
@@ -23,6 +24,7 @@ from touchline.operators.stat_columns import (
 )
 from touchline.operators.unions import union_by_name
 from touchline.storage.filesystem import list_folders_in_batches, matching, qualified
+from touchline.storage.writing import statistics_only_for, without_checksum_files
 
 _STATS = "touchline.statColumns"
 _STORE_VERSION = "touchline.storeVersion"
@@ -145,7 +147,8 @@ class SeasonTable:
         if not arranged:
             rows = rows.repartition(*by_season) if by_season else rows.hint("rebalance")
         rows = rows.observe(sent := Observation(), F.count("*").alias("rows"))
-        rows.write.partitionBy(*by_season).parquet(location)
+        options = statistics_only_for(LINE_KEY) | without_checksum_files(self.spark)
+        rows.write.options(**options).partitionBy(*by_season).parquet(location)
         list_folders_in_batches(self.spark)
         reader = self.spark.read.schema(rows.schema)
         arrived = reader.parquet(location, recursiveFileLookup=True).count()

@@ -20,6 +20,7 @@ from touchline.operators.skew import BROADCAST_ROWS
 from touchline.session import run_together
 from touchline.storage.filesystem import matching
 from touchline.storage.pointer import Pointer, folder_name
+from touchline.storage.writing import statistics_only_for
 
 SEASONS_PER_FOLDER = 128
 
@@ -29,6 +30,9 @@ MOST_SEGMENTS = 16
 # A reader that needs more season blocks than this opens all of them instead of naming each.
 MOST_NAMED_BLOCKS = 1000
 
+# Replaced gameweeks are broadcast as one list per season and write. This many are about 50 MB.
+MOST_LISTED_KEYS = 2_000_000
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -114,7 +118,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make `rows` the whole content of `keys`, all at once, and leave other keys as they are.
 
-        `keys` must cover `rows`. A key without rows is deleted.
+        `keys` must cover the `rows` that replace stored ones. A key without rows is deleted.
         """
         self._replace(rows, keys, arranged=False)
 
@@ -169,13 +173,29 @@ class KeyedTable:
         if len(segments) < 2:
             return rows
         later = self._scan(segments[1:], "keys", blocks)
-        later = later.select(F.struct(*self.key, "version").alias("later"))
         # Keys compress so well that the size of their files would be a poor guide.
-        few = sum(segment.keys for segment in segments[1:]) <= BROADCAST_ROWS
-        later = later.hint("broadcast" if few else "merge")
+        count = sum(segment.keys for segment in segments[1:])
+        if BROADCAST_ROWS < count <= MOST_LISTED_KEYS and self._makes_few_lists(later):
+            return self._without_listed(rows, later)
+        later = later.select(F.struct(*self.key, "version").alias("later"))
+        later = later.hint("broadcast" if count <= BROADCAST_ROWS else "merge")
         same_key = [F.col(name).eqNullSafe(F.col(f"later.{name}")) for name in self.key]
         return rows.join(later, [*same_key, F.expr("version < later.version")], "anti")
 
+    def _makes_few_lists(self, keys: DataFrame) -> bool:
+        """Whether a season's keys differ only in `cluster_by`, and the seasons are few."""
+        if set(self.key) - set(self.cluster_by) != {"season_id"} or not self.cluster_by:
+            return False
+        return keys.select("season_id", "version").distinct().count() <= BROADCAST_ROWS
+
+    def _without_listed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Drop the rows that later `keys` replaced where they are read, without a shuffle."""
+        place = F.struct(*self.cluster_by)
+        lists = keys.groupBy("season_id", "version").agg(F.collect_list(place).alias("places"))
+        lists = F.broadcast(lists.select(F.struct("*").alias("later")))
+        rewritten = F.expr("season_id <=> later.season_id AND version < later.version")
+        return rows.join(lists, rewritten & F.array_contains("later.places", place), "anti")
+
     def _append(
         self,
         before: list[Segment],
@@ -197,14 +217,15 @@ class KeyedTable:
             self._pointer.write(version, segments=[*kept, segment])
 
     def _write(self, rows: DataFrame, folder: str, arranged: bool = False) -> int:
-        """Rebalancing gives a small block few files and spreads a large one over many tasks."""
+        """Rebalancing gives a small block one file and spreads a large one over many tasks."""
         layout = ["season_block", *self.cluster_by]
         rows = rows.select("*", self._block())
         (
-            (rows if arranged else rows.hint("rebalance", *layout))
+            (rows if arranged else rows.hint("rebalance", "season_block"))
             .sortWithinPartitions(*dict.fromkeys([*layout, *self.key]))
             .observe(written := Observation(), F.count("*").alias("rows"))
-            .write.partitionBy("season_block")
+            .write.options(**statistics_only_for([*self.key, "version"]))
+            .partitionBy("season_block")
             .parquet(f"{self.path}/{folder}")
         )
         return written.get["rows"]

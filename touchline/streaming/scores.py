@@ -8,13 +8,14 @@ from touchline.game import GAMEWEEK_KEY, SQUAD_KEY
 from touchline.operators.scoring import squad_scores, with_live
 from touchline.operators.skew import splittable_join
 from touchline.operators.unions import union_by_name
-from touchline.plans.intake import take_in
+from touchline.plans.intake import REJECTED_RESPONSES, screen_mixed
 from touchline.session import run_together
-from touchline.sources.feeds import LIVE, PICKS, SQUAD_OK
+from touchline.sources.feeds import LIVE, PICKS, SQUAD_OK, Feed
 from touchline.storage.ledger import ledger, newer_than_applied
+from touchline.storage.scratch import checkpoint
 from touchline.storage.tables import KeyedTable
 from touchline.storage.warehouse import Warehouse
-from touchline.streaming.inbox import Inbox, as_landing, progress_folder
+from touchline.streaming.inbox import Inbox, progress_folder
 
 _LIVE_CONTENTS = "id_list array<bigint>, total_points_list array<bigint>"
 _SQUAD_CONTENTS = "verdict string, id_list array<bigint>, multiplier_list array<int>"
@@ -31,17 +32,17 @@ def scores_table(warehouse: Warehouse) -> KeyedTable:
 
 def follow_scores(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Score a squad when it changes, and all squads of a gameweek when its numbers do."""
-    spark, feeds = warehouse.spark, (LIVE, PICKS)
+    spark = warehouse.spark
     applied_live = ledger(warehouse, "streams/scores/live", LIVE, _LIVE_CONTENTS)
     applied_picks = ledger(warehouse, "streams/scores/picks", PICKS, _SQUAD_CONTENTS)
 
     def handle_batch(batch: DataFrame, _: int) -> None:
-        landing = as_landing(spark, {f: batch.where(F.col("feed") == f.name) for f in feeds})
-        live, picks = take_in(landing, warehouse, *feeds)
-        new_live, new_picks = run_together(
+        (live, picks), broken = screen_mixed(batch, LIVE, PICKS)
+        new_live, new_picks, _ = run_together(
             spark,
-            lambda: newer_than_applied(live.select(*applied_live.columns), applied_live),
-            lambda: newer_than_applied(picks.select(*applied_picks.columns), applied_picks),
+            lambda: _new(live, applied_live),
+            lambda: _new(picks, applied_picks),
+            lambda: warehouse.report(REJECTED_RESPONSES, broken),
         )
         numbers, to_score = run_together(
             spark,
@@ -54,17 +55,35 @@ def follow_scores(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
         scores_table(warehouse).replace(scores, keys=to_score)
         run_together(
             spark,
-            lambda: applied_live.replace(new_live, keys=new_live),
-            lambda: applied_picks.replace(new_picks, keys=new_picks),
+            lambda: applied_live.replace(new_live, keys=new_live.where("applied IS NOT NULL")),
+            lambda: applied_picks.replace(new_picks, keys=new_picks.where("applied IS NOT NULL")),
         )
 
-    both = union_by_name(inbox.responses(f).withColumn("feed", F.lit(f.name)) for f in feeds)
+    sides = {LIVE: applied_live, PICKS: applied_picks}
+    both = union_by_name(_decoded(inbox, feed, applied) for feed, applied in sides.items())
     return inbox.follow(both, handle_batch, progress_folder(warehouse, "scores"))
 
 
+def _decoded(inbox: Inbox, feed: Feed, applied: KeyedTable) -> DataFrame:
+    """A feed's stream, cut down to what its ledger keeps.
+
+    No filter on a batch reaches its files, so taking raw feeds apart there would read both twice.
+    """
+    decoded = feed.decode(inbox.responses(feed))
+    return decoded.select(*applied.columns, "fault", F.lit(feed.name).alias("feed"))
+
+
+def _new(current: DataFrame, applied: KeyedTable) -> DataFrame:
+    """The responses that outdo the ledger's, found without reading the stored lists."""
+    lists = [column for column in applied.columns if column.endswith("_list")]
+    return newer_than_applied(current.select(*applied.columns), applied, unused=lists)
+
+
 def _new_or_needed(new: DataFrame, applied: KeyedTable, needed_by: DataFrame) -> DataFrame:
     """One side's new responses, plus its standing ones in gameweeks that the other side changed."""
+    if not applied.exists():
+        return new.select(*applied.columns)
     changed = needed_by.select(*GAMEWEEK_KEY).distinct()
     needed = splittable_join(applied.read_near(needed_by), changed, GAMEWEEK_KEY, "semi")
     standing = needed.join(new, list(applied.key), "anti")
-    return new.select(*applied.columns).unionByName(standing)
+    return new.select(*applied.columns).unionByName(checkpoint(standing))
