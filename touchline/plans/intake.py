@@ -11,6 +11,7 @@ from touchline.operators.squads import pick_rows
 from touchline.operators.stats import player_lines
 from touchline.operators.unions import union_by_name
 from touchline.session import run_together
+from touchline.sources.columnar import decode_in_batches
 from touchline.sources.feeds import LIVE, PICKS, Feed
 from touchline.sources.landing import Landing, Source
 from touchline.storage.scratch import checkpoint
@@ -28,7 +29,8 @@ def screen(
     """
 
     def screen_one(feed: Feed) -> DataFrame:
-        return checkpoint(current_and_unusable(landing.decoded(feed), feed).drop("body", *unused))
+        decoded = decode_in_batches(feed, landing.responses(feed), unused)
+        return checkpoint(current_and_unusable(decoded, feed))
 
     screened = run_together(landing.spark, *(partial(screen_one, feed) for feed in feeds))
     return list(map(usable, screened)), union_by_name(map(faulty_rows, screened, feeds))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.environments import Environment
 from touchline.game import GAMEWEEKS
+from touchline.operators.skew import broadcast_if_few
 from touchline.plans.publish import publish_changes
 from touchline.plans.snapshot import refresh_players
 from touchline.plans.summary import store_summary, summary_inputs
@@ -89,8 +90,9 @@ def refresh_seasons(
 def _choose(landing: Landing, seasons: list[int] | None, gameweeks: list[int]) -> Landing:
     if seasons is not None:
         landing = landing.where(F.col("season_id").isin(seasons))
+    known = landing.table("seasons").select("season_id")
     # Picks need no such filter: only a listed season has a manager whose picks are read.
-    listed = landing.only(landing.table("seasons").select("season_id"), BOOTSTRAP, LIVE, FIXTURES)
+    listed = landing.only(broadcast_if_few(known, known.count()), BOOTSTRAP, LIVE, FIXTURES)
     return listed.for_gameweek_numbers(gameweeks)
 
 
