@@ -74,6 +74,16 @@ def test_other_managers_picks_are_dropped_before_parsing(landing):
     assert text.index("LeftSemi") > text.rindex("from_json")
 
 
+def test_other_managers_picks_are_dropped_without_a_shuffle(league):
+    league.season(2, my_manager=8)
+    for manager in (7, 8):
+        league.picks(manager, 1, squad(1), season=2)
+    with many_tasks(league.spark):
+        mine = league.landing().only_my_picks().responses(PICKS)
+        assert "Exchange hashpartitioning" not in plan(mine)
+        assert [row.manager_id for row in mine.collect()] == [8]
+
+
 @pytest.mark.parametrize(
     "name, tables",
     [

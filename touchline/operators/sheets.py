@@ -45,6 +45,9 @@ def season_roles(squads: DataFrame) -> DataFrame:
     gameweeks = squads.groupBy(*GAMEWEEK_KEY).agg(F.flatten(F.collect_list(picks)).alias("picks"))
     held = distinct_ids("picks.id")
     own = F.transform(held, lambda one: F.filter("picks", lambda pick: pick["id"] == one)["role"])
+    # Only a squad with a null or repeated id has to be searched for each of its ids.
+    each_once = F.size(held) == F.size("picks")
+    own = F.when(each_once, F.transform("picks.role", lambda role: F.array(role))).otherwise(own)
     entry = F.struct("gameweek", F.map_from_arrays(held, own))
     by_gameweek = F.map_from_entries(F.collect_list(entry))
     return gameweeks.groupBy("season_id").agg(by_gameweek.alias("roles"))
