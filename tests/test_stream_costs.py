@@ -2,12 +2,17 @@
 
 from unittest.mock import Mock
 
+import pytest
+
 from tests.comparing import values
 from tests.league import ME, matches, numbers, player, roster, squad, write_table
 from tests.settings import many_tasks
+from tests.test_columnar import parse_alone_only
+from tests.test_scaling import plan
 from touchline.plans.intake import REJECTED_RESPONSES
 from touchline.sources.feeds import LIVE, PICKS
 from touchline.storage.ledger import ledger
+from touchline.storage.scratch import checkpoint
 from touchline.streaming import gameweeks
 from touchline.streaming.inbox import Inbox
 from touchline.streaming.scores import follow_scores, scores_table
@@ -55,6 +60,31 @@ def test_scoring_reads_a_response_once_and_notes_only_replaced_keys(league, ware
     assert [(segment.rows, segment.keys) for segment in segments] == [(1, 0), (2, 1)]
 
 
+@pytest.mark.parametrize("limit, join", [(1, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_a_correction_is_read_in_a_batch_and_finds_its_squads_where_they_lie(
+    league, warehouse, tmp_path, monkeypatch, limit, join
+):
+    inbox = Inbox(league.spark, str(tmp_path / "inbox"))
+
+    def deliver(name: str, live: list[dict], picks: list[dict]) -> None:
+        for feed, rows in ((LIVE, live), (PICKS, picks)):
+            write_table(rows, feed.table, tmp_path / f"inbox/{feed.table}.parquet/{name}.parquet")
+        with many_tasks(league.spark):
+            follow_scores(inbox, warehouse).awaitTermination()
+
+    parse_alone_only(monkeypatch, "")
+    monkeypatch.setattr("touchline.streaming.scores.checkpoint", kept := Mock(wraps=checkpoint))
+    monkeypatch.setattr("touchline.streaming.scores.MOST_BROADCAST_GAMEWEEKS", limit)
+    live = [league.live(gameweek, numbers({1: 4})) for gameweek in (1, 2)]
+    deliver("a", live, [league.picks(7, gameweek, squad(1)) for gameweek in (1, 2)])
+    deliver("b", [league.live(1, numbers({1: 6}))], [league.picks(8, 2, squad(1))])
+
+    stored = values(scores_table(warehouse).read(), "manager_id", "gameweek", "score")
+    assert stored == [(7, 1, 6), (7, 2, 4), (8, 2, 4)]
+    lines = [line for call in kept.call_args_list for line in plan(*call.args).splitlines()]
+    assert {join in line for line in lines if "LeftSemi" in line} == {True}
+
+
 def test_a_small_block_of_scores_is_one_file_however_many_tasks_write(spark, warehouse):
     key = ["id % 2 * 500 AS season_id", "id AS manager_id", "int(id % 37) AS gameweek"]
     rest = ["id AS score", "id AS picks_fetch_id", "id AS live_fetch_id"]

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.game import GAMEWEEK_KEY, SQUAD_KEY
+from touchline.game import GAMEWEEK_KEY, SQUAD_KEY, STATS
+from touchline.operators.entries import packed
 from touchline.operators.scoring import squad_scores, with_live
-from touchline.operators.skew import splittable_join
+from touchline.operators.skew import only_listed, splittable_join
+from touchline.operators.squads import ROLE_COLUMNS
 from touchline.operators.unions import union_by_name
 from touchline.plans.intake import REJECTED_RESPONSES, screen_mixed
 from touchline.session import run_together
+from touchline.sources.columnar import decode_in_batches
 from touchline.sources.feeds import LIVE, PICKS, SQUAD_OK, Feed
+from touchline.sources.landing import MOST_BROADCAST_GAMEWEEKS
 from touchline.storage.ledger import ledger, newer_than_applied
 from touchline.storage.scratch import checkpoint
 from touchline.storage.tables import KeyedTable
@@ -69,7 +73,9 @@ def _decoded(inbox: Inbox, feed: Feed, applied: KeyedTable) -> DataFrame:
 
     No filter on a batch reaches its files, so taking raw feeds apart there would read both twice.
     """
-    decoded = feed.decode(inbox.responses(feed))
+    lists = packed(*STATS, *ROLE_COLUMNS).values()
+    unused = [column for column in lists if column not in applied.columns]
+    decoded = decode_in_batches(feed, inbox.responses(feed), unused)
     return decoded.select(*applied.columns, "fault", F.lit(feed.name).alias("feed"))
 
 
@@ -83,7 +89,11 @@ def _new_or_needed(new: DataFrame, applied: KeyedTable, needed_by: DataFrame) ->
     """One side's new responses, plus its standing ones in gameweeks that the other side changed."""
     if not applied.exists():
         return new.select(*applied.columns)
-    changed = needed_by.select(*GAMEWEEK_KEY).distinct()
-    needed = splittable_join(applied.read_near(needed_by), changed, GAMEWEEK_KEY, "semi")
+    changed = checkpoint(needed_by.select(*GAMEWEEK_KEY).distinct())
+    near = applied.read_near(changed)
+    if changed.select("season_id").distinct().count() > MOST_BROADCAST_GAMEWEEKS:
+        needed = splittable_join(near, changed, GAMEWEEK_KEY, "semi")
+    else:
+        needed = only_listed(near, changed, "gameweek")
     standing = needed.join(new, list(applied.key), "anti")
     return new.select(*applied.columns).unionByName(checkpoint(standing))
